@@ -12,11 +12,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tillscope.sources.exports import ACTIONS, CITIES, ORDER_LINES, PAYMENT_UPDATES, PAYMENTS, Export
+from tillscope.sources.exports import ACTIONS, CITIES, EXPORTS, ORDER_LINES, PAYMENT_UPDATES, PAYMENTS, Export
 
-EXPORTS = (ACTIONS, PAYMENTS, PAYMENT_UPDATES, ORDER_LINES, CITIES)
-
-ODD_NUMBERS = ["0", "-0.0", "-12.50", " 7.25 ", "1.25e1", ".5", "3.", "+4", "12.345", "n/a", "1,50", "NaN", "1e999", "2d"]
+NOT_NUMBERS = ["n/a", "1,50", "NaN", "1e999", "2d"]
+ODD_NUMBERS = ["0", "-0.0", "-12.50", " 7.25 ", "1.25e1", ".5", "3.", "+4", "12.345", *NOT_NUMBERS]
 ODD_INTEGERS = ["-1", "0", "2.7", "-0.5", "+3", "007", "1e2", " 4", "two", "9999999999", "1.0"]
 ODD_TIMES = ["unknown", "2019-11-31 10:00:00", "12/11/2019 10:00", "1970-01-01 00:00:00 UTC", "0000-00-00 00:00:00"]
 BRANDS = ["acme", "acme", "acme", "Acme", "acme ", "bolt", "bolt", "core", "d,une", 'e"cho', "é", "é", "（华）", "😀"]

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import write_awkward_tables, write_empty_tables
+from tests.small_shop import write_small_shop
 from tillscope.operators.joins import HOT_KEY_ROWS_SETTING
 
 
@@ -36,6 +37,12 @@ def data_dirs(tmp_path_factory):
     return folders
 
 
+@pytest.fixture
+def shop(tmp_path):
+    """The paths of the small shop's raw files."""
+    return write_small_shop(tmp_path)
+
+
 @pytest.fixture
 def setting(spark):
     """Change session settings for the length of one test."""

@@ -2,12 +2,13 @@
 
 import math
 import re
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tests.awkward import EXPORTS
-from tillscope.sources.exports import Export
+from tillscope.sources.exports import EXPORTS, Export
 from tillscope.specification import with_typed_tables
 
 SPARK_TYPES = {
@@ -23,7 +24,9 @@ SPARK_TYPES = {
 
 def raw_table(spark: SparkSession, export: Export, columns: str, *rows) -> DataFrame:
     """A raw table with the given columns filled in and the others null. ``line_no`` counts from 1."""
-    records = [{"line_no": number, **dict(zip(columns.split(), row, strict=True))} for number, row in enumerate(rows, 1)]
+    records = [
+        {"line_no": number, **dict(zip(columns.split(), row, strict=True))} for number, row in enumerate(rows, 1)
+    ]
     return spark.createDataFrame([tuple(map(record.get, export.columns)) for record in records], export.schema)
 
 
@@ -41,6 +44,16 @@ def assert_rows(actual, expected, ordered: bool = False) -> None:
     assert len(actual) == len(expected)
 
 
+def files_in(folder) -> dict[str, int]:
+    """Every file below a local folder, with the time it was last changed."""
+    return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """The same table, except that computing it raises an error."""
+    return rows.where(F.raise_error("made-up failure").isNull())
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for export in EXPORTS:

@@ -10,8 +10,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NUMBER = r"^ *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
-_INTEGER = r"^[+-]?\d++(?:\.\d*+)?\z"
+_NUMBER_CHARACTERS = r"^[0-9.+\-eE ]++\z"
+_INTEGER = r"^[+-]?\d++\.?\d*+\z"
 _DATE = r"^(?!0000)\d{4}-\d\d?-\d\d?"
 _DAY = _DATE + r"(?:[ T]|\z)"
 _TIME = _DATE + r"(?:[ T]\d\d:\d\d:\d\d|\z)"
@@ -25,7 +25,7 @@ def blank_to_null(text: Column) -> Column:
 def parse_number(text: Column) -> Column:
     """A finite decimal with optional sign, fraction, exponent and outer spaces, as a double."""
     value = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER) & (F.abs(value) < math.inf), value)
+    return F.when(text.rlike(_NUMBER_CHARACTERS) & (F.abs(value) < math.inf), value)
 
 
 def parse_integer(text: Column) -> Column:

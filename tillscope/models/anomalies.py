@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.arithmetic import or_zero
 from tillscope.functions.masking import mask
-from tillscope.operators.joins import with_group_totals
+from tillscope.operators.joins import find_hot_keys, salted_join
 from tillscope.operators.ranking import largest_first
 from tillscope.operators.totals import running_totals
 from tillscope.payments.bands import NIGHT_SLOT, time_slot
@@ -29,7 +29,7 @@ def payment_anomaly_scores(payments: DataFrame) -> DataFrame:
         worst = F.greatest(*(F.struct(F.col(name).alias("size"), F.lit(name).alias("reason")) for name in surprises))
         scored = (
             _with_habits(payments, scratch)
-            .withColumns({name: F.round(or_zero(surprise), _SCORE_DIGITS) for name, surprise in surprises.items()})
+            .withColumns({name: or_zero(surprise) for name, surprise in surprises.items()})
             .select(
                 "line_no",
                 mask(F.col("customer_id")).alias("customer_mask"),
@@ -39,7 +39,9 @@ def payment_anomaly_scores(payments: DataFrame) -> DataFrame:
                 F.when(worst["size"] > 0, worst["reason"]).alias("main_reason"),
             )
         )
-        ranked = running_totals(scored.withColumn("rows", F.lit(1)), largest_first("anomaly_score", "line_no"), ["rows"])
+        ranked = running_totals(
+            scored.withColumn("rows", F.lit(1)), largest_first("anomaly_score", "line_no"), ["rows"]
+        )
     return ranked.select(*scored.columns, F.col("running_rows").alias("anomaly_rank"))
 
 
@@ -57,21 +59,32 @@ def _with_habits(payments: DataFrame, scratch: Scratch) -> DataFrame:
         F.when(F.col("transaction_hour").isNotNull(), time_slot() == NIGHT_SLOT).cast("int").alias("night"),
     )
     facts, count = scratch.store_and_measure(facts, F.count("*"))
-    of_category = {"usual_size": F.avg("size"), "spread": F.stddev_pop("size"), "night_share": F.avg("night")}
+
+    def attach(rows: DataFrame, lookup: DataFrame, *keys: str) -> DataFrame:
+        return salted_join(rows, lookup, keys, find_hot_keys(facts, keys, count), "left")
+
+    categories = facts.groupBy("peers").agg(
+        F.avg("size").alias("usual_size"), F.stddev_pop("size").alias("spread"), F.avg("night").alias("night_share")
+    )
     z = F.try_divide(F.col("size") - F.col("usual_size"), "spread")
-    facts = scratch.store(with_group_totals(facts, ["peers"], of_category, count).withColumn("z", z))
-    of_address = {"one_off_ip": (F.count("*") == 1).cast("int")}
-    facts = scratch.store(with_group_totals(facts, ["customer_id", "ip_address"], of_address, count))
-    of_customer = {
+    standardised = attach(facts, scratch.store(categories), "peers").withColumn("z", z)
+
+    has_ip = F.col("ip_address").isNotNull()
+    habits = {
         "amounts": F.count("z"),
         "z_sum": F.sum("z"),
         "z_squares": F.sum(F.col("z") ** 2),
         "timed": F.count("night"),
         "nights": F.sum("night"),
-        "located": F.count("one_off_ip"),
-        "one_off_ips": F.sum("one_off_ip"),
+        "located": F.when(has_ip, F.count("*")),
+        "one_off_ips": F.when(has_ip, F.count("*") == 1).cast("int"),
     }
-    return with_group_totals(facts, ["customer_id"], of_customer, count)
+    by_ip = scratch.store(
+        standardised.groupBy("customer_id", "ip_address").agg(*(v.alias(n) for n, v in habits.items()))
+    )
+    by_customer = by_ip.groupBy("customer_id").agg(*(F.sum(name).alias(name) for name in habits))
+    ips = by_ip.select("customer_id", "ip_address", F.col("one_off_ips").alias("one_off_ip"))
+    return attach(attach(standardised, ips, "customer_id", "ip_address"), by_customer, "customer_id")
 
 
 def _surprises() -> dict[str, Column]:

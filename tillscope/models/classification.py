@@ -16,7 +16,7 @@ def with_prior(examples: DataFrame) -> DataFrame:
 
 def area_under_roc(rows: DataFrame, score: str, label: str) -> float | None:
     """The exact area under the ROC curve of the labelled rows; None unless both labels occur."""
-    labelled = rows.select(F.col(score).cast("double").alias("score"), F.col(label).cast("double").alias("label")).dropna()
+    labelled = rows.select(F.col(score).cast("double"), F.col(label).cast("double")).toDF("score", "label").dropna()
     lowest, highest = labelled.agg(F.min("label"), F.max("label")).first()
     if lowest == highest:
         return None

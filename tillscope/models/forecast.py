@@ -47,7 +47,9 @@ def forecast_province_demand(
     error, baseline_error = rows.agg(
         *(or_zero(F.sum(F.abs(F.col(guess) - F.col("units")))) for guess in ("forecast_units", "mean_units"))
     ).first()
-    result = rows.select("province_id", F.col("day").alias("forecast_day"), F.col("units").alias("actual_units"), "forecast_units")
+    result = rows.select(
+        "province_id", F.col("day").alias("forecast_day"), F.col("units").alias("actual_units"), "forecast_units"
+    )
     return Forecast(result, error, baseline_error)
 
 

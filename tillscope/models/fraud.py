@@ -1,11 +1,11 @@
 """Fraud risk learned from labelled payments."""
 
 import math
+from collections.abc import Iterable
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -13,14 +13,18 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.bands import band_by_range
 from tillscope.models.classification import area_under_roc, with_prior
+from tillscope.operators.filters import readable
 from tillscope.payments.bands import AGE_BANDS, account_band, amount_band, time_slot
-from tillscope.sources.scratch import materialize
+from tillscope.sources.scratch import Scratch, materialize
 
 SCORING_START = date(2024, 3, 1)
 
 # Risk falls fastest in an account's first days, so the model's bands are finer there than the reports'.
 _ACCOUNT_AGE_EDGES = (7, 30, 100, 300)
 
+# Steps per unit of the amount's logarithm: amounts within about 10% of each other look alike.
+_AMOUNT_STEPS = 10
+
 # The bands whose odds are measured. The band left out of each list is what they are compared with.
 _FACTOR_BANDS = {
     "account": ("0-100", "101-300"),
@@ -39,22 +43,21 @@ class FraudScores(NamedTuple):
 def train_fraud_model(payments: DataFrame, model_path: str) -> None:
     """Fit a logistic regression to the labelled payments and save it at a new path.
 
-    Categories are hashed, so the model needs no vocabulary and accepts values that it has never seen.
+    Every feature has few values, so the payments are read once and shrink to one weighted example for
+    each combination. Categories are hashed, so the model accepts values that it has never seen.
     """
     features = _features()
-    examples = payments.withColumns({"label": _label(), **features}).select("label", *features).dropna(subset="label")
-    pipeline = Pipeline(
-        stages=[
-            FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=2**14),
-            LogisticRegression(family="binomial", regParam=0.005, tol=1e-5),
-        ]
-    )
-    pipeline.fit(with_prior(examples)).save(model_path)
+    labelled = payments.select(_label().alias("label"), *(value.alias(name) for name, value in features.items()))
+    examples = with_prior(readable(labelled, "label")).groupBy("label", *features).count()
+    regression = LogisticRegression(family="binomial", weightCol="count", regParam=0.005, tol=1e-4)
+    with Scratch(payments.sparkSession) as scratch:
+        regression.fit(_hashed(scratch.store(examples), features)).save(model_path)
 
 
 def score_payments(payments: DataFrame, model_path: str) -> DataFrame:
     """Give every payment a ``fraud_score`` from 0 to 1 with a saved model. Its ``label`` plays no part."""
-    scored = PipelineModel.load(model_path).transform(payments.withColumns(_features()))
+    features = _features()
+    scored = LogisticRegressionModel.load(model_path).transform(_hashed(payments.withColumns(features), features))
     return scored.select("line_no", _label().alias("label"), vector_to_array("probability")[1].alias("fraud_score"))
 
 
@@ -79,9 +82,9 @@ def fraud_risk_factors(payments: DataFrame, penalty: float = 0.001) -> DataFrame
         for label in labels
     }
     cells = materialize(
-        payments.withColumn("label", _label())
-        .dropna(subset=["label", "account_age_days", "transaction_hour", "transaction_amount"])
-        .groupBy("label", *(band.alias(kind) for kind, band in bands.items()))
+        readable(payments, "is_fraudulent", "account_age_days", "transaction_hour", "transaction_amount")
+        .where(_label().isNotNull())
+        .groupBy(_label().alias("label"), *(band.alias(kind) for kind, band in bands.items()))
         .count()
         .withColumns({**factors, "intercept": F.lit(1)})
     )
@@ -109,7 +112,7 @@ def _label() -> Column:
 def _features() -> dict[str, Column]:
     amount, account_age = F.col("transaction_amount"), F.col("account_age_days")
     return {
-        "log_amount": F.when(amount > 0, F.log1p(amount)),
+        "log_amount": F.when(amount > 0, F.floor(F.log1p(amount) * _AMOUNT_STEPS) / _AMOUNT_STEPS),
         "has_amount": amount > 0,
         "account_band": F.when(account_age >= 0, account_band(_ACCOUNT_AGE_EDGES)),
         "time_slot": time_slot(),
@@ -117,3 +120,7 @@ def _features() -> dict[str, Column]:
         "method": F.lower(F.trim("payment_method")),
         "category": F.lower(F.trim("product_category")),
     }
+
+
+def _hashed(rows: DataFrame, features: Iterable[str]) -> DataFrame:
+    return FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=2**14).transform(rows)

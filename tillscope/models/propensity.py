@@ -60,7 +60,12 @@ def purchase_propensity(actions: DataFrame, first_day: date = PREDICTION_START,
     scored = (
         users.select("user_id", "current.*")
         .withColumns(features)
-        .select("user_id", F.col("purchases").alias("past_purchases"), "bought", (1 / (1 + F.exp(-log_odds))).alias("propensity"))
+        .select(
+            "user_id",
+            F.col("purchases").alias("past_purchases"),
+            "bought",
+            (1 / (1 + F.exp(-log_odds))).alias("propensity"),
+        )
     )
     return Propensities(scored, area_under_roc(scored, "propensity", "bought"))
 

@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 
 from tillscope.shoppers.rfm import ANCHOR_DAY, rfm_scores
 from tillscope.sources.files import Folder
-from tillscope.sources.scratch import materialize
+from tillscope.sources.scratch import Scratch, materialize
 
 _MODEL_FILE = "segments.json"
 
+# In standard deviations.
+_CELL_WIDTH = 0.02
+
 
 @dataclass(frozen=True)
 class SegmentModel:
@@ -27,18 +30,22 @@ class SegmentModel:
 
     @classmethod
     def fit(cls, buyers: DataFrame, segments: int = 7, starts: int = 3) -> Self:
-        """Learn from buyers with ``R``, ``F`` and ``M``, keeping the tightest of several starts."""
+        """Learn from buyers with ``R``, ``F`` and ``M``, keeping the tightest of several starts.
+
+        Buyers are first pooled in the cells of a fine grid. The many passes of k-means then run over the
+        cells' weighted means, whose number stops growing with the number of buyers.
+        """
         coordinates = _coordinates()
-        count, means, deviations = buyers.agg(
-            F.count("*"), F.array(*map(F.avg, coordinates)), F.array(*map(F.stddev_pop, coordinates))
-        ).first()
-        if not count:
-            origin = [0.0] * len(coordinates)
-            return cls(origin, origin, [origin])
-        points = buyers.select(array_to_vector(F.array(*_scaled(means, deviations))).alias("features"))
-        fits = (KMeans(k=segments, seed=seed, maxIter=50, tol=0.02).fit(points) for seed in range(starts))
-        best = min(fits, key=lambda fit: fit.summary.trainingCost)
-        return cls(means, deviations, sorted((centre.tolist() for centre in best.clusterCenters()), key=lambda c: c[-1]))
+        statistics = F.array(*map(F.avg, coordinates)), F.array(*map(F.stddev_pop, coordinates))
+        means, deviations = buyers.agg(*statistics).first()
+        point = _scaled(means, deviations)
+        cells = (
+            buyers.groupBy(*(F.floor(x / _CELL_WIDTH) for x in point))
+            .agg(F.array(*map(F.avg, point)).alias("point"), F.count("*").alias("buyers"))
+            .select("point", "buyers")
+        )
+        centres = _find_centres(cells, segments, starts) or [[0.0] * len(point)]
+        return cls(means, deviations, sorted(centres, key=lambda centre: centre[-1]))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
@@ -63,6 +70,18 @@ def cluster_buyers(actions: DataFrame, model_path: str, segments: int = 7, as_of
     return SegmentModel.load(actions.sparkSession, model_path).assign(buyers)
 
 
+def _find_centres(cells: DataFrame, segments: int, starts: int) -> list[list[float]]:
+    with Scratch(cells.sparkSession) as scratch:
+        cells, cell_count = scratch.store_and_measure(cells, F.count("*"))
+        if cell_count <= segments:
+            return [cell.point for cell in cells.collect()]
+        vectors = cells.withColumn("features", array_to_vector("point"))
+        k_means = KMeans(k=segments, weightCol="buyers", maxIter=50, tol=_CELL_WIDTH)
+        fits = [k_means.setSeed(seed).fit(vectors) for seed in range(starts)]
+    tightest = min(fits, key=lambda fit: fit.summary.trainingCost)
+    return [centre.tolist() for centre in tightest.clusterCenters()]
+
+
 def _coordinates() -> list[Column]:
     """Frequency and spend are taken as logarithms, so that a few huge buyers do not set the scale."""
     return [F.col("R").cast("double"), F.log1p("F"), F.log1p(F.greatest("M", F.lit(0.0)))]

@@ -3,18 +3,28 @@
 One walker starts at every node. At each step a walker follows an outgoing edge with probability
 ``damping`` and otherwise stops. A node's expected number of visits, scaled to add up to 1, is its
 PageRank. Walkers may simply stop at dead ends: spreading them evenly would only scale all visits alike.
+
+Each node keeps its ``visits`` so far and its ``walkers`` still to be followed. Any multiple of the
+walkers, even a negative one, may be counted as visits and sent on a step. Choosing the multiples for
+several steps at once so that as few walkers as possible remain (GMRES; Saad and Schultz, 1986) takes
+about half the steps of plain iteration. Once no node has more than ``e`` walkers left, each node's visits
+are within ``e`` times their exact value, since the exact value is what one walker per node gives.
 """
 
-import math
+import functools
+from itertools import combinations_with_replacement
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillscope.functions.arithmetic import linear_score, or_zero
 from tillscope.operators.joins import find_hot_keys, salted_join
 from tillscope.sources.scratch import Scratch
 
-# The steps between two writes form one query, in which Spark shuffles the edges only once.
-_STEPS_PER_WRITE = 6
+# The steps between two writes form one query, in which Spark shuffles the edges at most once.
+_STEPS = 8
+_AFTER_STEP = [f"after_{step}" for step in range(_STEPS + 1)]
 
 
 def pagerank(edges: DataFrame, scratch: Scratch, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
@@ -27,63 +37,68 @@ def pagerank(edges: DataFrame, scratch: Scratch, damping: float = 0.85, toleranc
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("The damping must be from 0 to below 1, and the tolerance positive.")
     edges, edge_count = scratch.store_and_measure(edges.withColumnRenamed("source", "node"), F.count("*"))
-    nodes = edges.select(F.col("target").alias("node")).distinct()
-    edges = edges.where(F.col("node").isNotNull())
+    state = (
+        edges.select(F.col("target").alias("node"))
+        .distinct()
+        .withColumns({"visits": F.lit(0.0), "walkers": F.lit(1.0)})
+    )
+    edges = edges.dropna(subset="node")
     hubs = find_hot_keys(edges, ["node"], edge_count)
-    moves = scratch.store(_moves(edges, nodes, hubs, damping))
-
-    start = {"step": 0, "arrivals": 1.0, "visits": 1.0, "steps_walked": 0.0}
-    walk = nodes.withColumns({name: F.lit(value) for name, value in start.items()})
-    while True:
-        for _ in range(_STEPS_PER_WRITE):
-            walk = _advance(walk, moves, hubs)
-        walk, progress = scratch.store_and_measure(walk, _progress())
-        if not edge_count or _error_bound(progress.growth, progress.walk_length, progress.steps) <= tolerance:
-            return walk.select("node", (F.col("visits") / F.lit(progress.visits)).alias("score"))
-
-
-def _moves(edges: DataFrame, nodes: DataFrame, hubs: list[int], damping: float) -> DataFrame:
-    """The chance of taking each edge, plus one row per node on which its totals travel to the next step."""
     outgoing = edges.groupBy("node").agg(F.sum("weight").alias("outgoing"))
-    chance = damping * F.col("weight") / F.col("outgoing")
-    onward = salted_join(edges, outgoing, ["node"], hubs).select("node", "target", chance, F.lit(False))
-    home = nodes.select("node", "node", F.lit(0.0), F.lit(True))
-    return onward.union(home).toDF("node", "target", "chance", "is_home")
-
-
-def _advance(walk: DataFrame, moves: DataFrame, hubs: list[int]) -> DataFrame:
-    def own(column: str) -> Column:
-        return F.sum(F.when(F.col("is_home"), F.col(column)))
-
-    # The step number is a column, not a constant, so that every step runs the same generated code.
-    step = own("step") + 1
-    arrivals = F.sum(F.col("arrivals") * F.col("chance"))
-    return (
-        salted_join(moves, walk, ["node"], hubs)
-        .groupBy(F.col("target").alias("node"))
-        .agg(
-            step.alias("step"),
-            arrivals.alias("arrivals"),
-            (own("visits") + arrivals).alias("visits"),
-            (own("steps_walked") + step * arrivals).alias("steps_walked"),
+    chance = (damping * F.col("weight") / F.col("outgoing")).alias("chance")
+    moves = scratch.store(salted_join(edges, outgoing, ["node"], hubs).select("node", "target", chance))
+
+    # Both a node's visits and the total that they are divided by can be off.
+    few_enough = tolerance / (2 + tolerance)
+    most_walkers, all_visits, accelerate = 1.0, 1.0, True
+    while edge_count and most_walkers > few_enough:
+        walk, products = scratch.store_and_measure(_walk(state, moves, hubs), _inner_products())
+        multiples = _best_multiples(products) if accelerate else None
+        accelerate = multiples is not None
+        state = _send_on(walk, multiples if accelerate else np.ones(_STEPS))
+        most_walkers, all_visits = state.agg(F.max(F.abs("walkers")), F.sum("visits")).first()
+    return state.select("node", (F.col("visits") / all_visits).alias("score"))
+
+
+def _walk(state: DataFrame, moves: DataFrame, hubs: list[int]) -> DataFrame:
+    """Each node's ``visits``, and the walkers that would be on it after each step."""
+    positions = [state.select("node", "walkers")]
+    for _ in range(_STEPS):
+        moved = salted_join(moves, positions[-1].hint("shuffle_hash"), ["node"], hubs).groupBy(
+            F.col("target").alias("node")
         )
+        positions.append(moved.agg(F.sum(F.col("walkers") * F.col("chance")).alias("walkers")))
+    tables = {"visits": state.select("node", "visits"), **dict(zip(_AFTER_STEP, positions))}
+    stacked = functools.reduce(
+        DataFrame.union, (table.withColumn("name", F.lit(name)) for name, table in tables.items())
     )
+    columns = (or_zero(F.sum(F.when(F.col("name") == name, F.col("value")))).alias(name) for name in tables)
+    return stacked.toDF("node", "value", "name").groupBy("node").agg(*columns)
 
 
-def _progress() -> Column:
-    return F.struct(
-        F.max(F.col("arrivals") / F.col("visits")).alias("growth"),
-        F.max(F.col("steps_walked") / F.col("visits")).alias("walk_length"),
-        F.max("step").alias("steps"),
-        F.sum("visits").alias("visits"),
-    )
+def _inner_products() -> Column:
+    return F.array(*(F.sum(F.col(a) * F.col(b)) for a, b in combinations_with_replacement(_AFTER_STEP, 2)))
 
 
-def _error_bound(growth: float, walk_length: float, steps: int) -> float:
-    """The most that any node's visits can still grow, as a fraction of its visits so far.
+def _best_multiples(inner_products: list[float]) -> np.ndarray | None:
+    """The multiples that leave the least sum of squared walkers; None if that would not even halve it.
 
-    If the last step added at most ``growth`` of the visits everywhere, then following both sides along
-    the edges gives ``to_come <= growth * (steps_walked + (steps + 1) * to_come)`` for every node.
+    Plain steps, which are slower but never stall, then take over.
     """
-    slack = 1 - growth * (steps + 1)
-    return growth * walk_length / slack if slack > 0 else math.inf
+    gram = np.zeros((_STEPS + 1, _STEPS + 1))
+    gram[np.triu_indices(_STEPS + 1)] = inner_products
+    gram += np.triu(gram, 1).T
+    sent = np.eye(_STEPS, _STEPS + 1) - np.eye(_STEPS, _STEPS + 1, 1)
+    multiples = np.linalg.lstsq(sent @ gram @ sent.T, sent @ gram[:, 0], rcond=1e-13)[0]
+    left = _walkers_left(multiples)
+    return multiples if left @ gram @ left < gram[0, 0] / 2 else None
+
+
+def _walkers_left(multiples: np.ndarray) -> np.ndarray:
+    return np.append(1, multiples) - np.append(multiples, 0)
+
+
+def _send_on(walk: DataFrame, multiples: np.ndarray) -> DataFrame:
+    visits = F.col("visits") + linear_score(dict(zip(_AFTER_STEP, multiples.tolist())))
+    walkers = linear_score(dict(zip(_AFTER_STEP, _walkers_left(multiples).tolist())))
+    return walk.select("node", visits.alias("visits"), walkers.alias("walkers"))

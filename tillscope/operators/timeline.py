@@ -105,12 +105,11 @@ def trailing_sums(moments: DataFrame, keys: Sequence[str], span: int, columns: S
 def trailing_distinct_count(events: DataFrame, keys: Sequence[str], span: int, column: str) -> DataFrame:
     """For each key and ``second`` with an event, ``distinct_count`` over the last ``span`` seconds.
 
-    Both ends of the span count. The events must be framed with a reach of ``span``. No set of values is
-    ever built: a value adds 1 when it enters the span and takes 1 off when it leaves, and a repeat that
-    comes while the value still counts only takes over from then on.
+    Both ends of the span count. The events must be distinct, and framed with a reach of ``span``. No set
+    of values is ever built: a value adds 1 when it enters the span and takes 1 off when it leaves, and a
+    repeat that comes while the value still counts only takes over from then on.
     """
     second = F.col("second")
-    sightings = events.select(*keys, "frame", "is_copy", "second", column).distinct()
     seen_before = F.lag("second").over(Window.partitionBy(*keys, "frame", column).orderBy("second"))
 
     def change(at: Column, step: int, report: Column) -> Column:
@@ -122,7 +121,7 @@ def trailing_distinct_count(events: DataFrame, keys: Sequence[str], span: int, c
         change(second, 0, ~F.col("is_copy")),
     )
     return (
-        sightings.withColumn("_enters", F.greatest(second, seen_before + span + 1))
+        events.withColumn("_enters", F.greatest(second, seen_before + span + 1))
         .select(*keys, "frame", F.inline(changes))
         .groupBy(*keys, "frame", "second")
         .agg(F.sum("step").alias("step"), F.bool_or("report").alias("report"))

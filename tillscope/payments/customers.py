@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillscope.functions.arithmetic import round_total
 from tillscope.functions.clock import DAY, MINUTE, from_seconds, to_seconds
 from tillscope.functions.masking import MASK_LENGTH, mask
+from tillscope.operators.filters import readable
 from tillscope.operators.joins import find_hot_keys, salted_join
 from tillscope.operators.timeline import framed, trailing_distinct_count, trailing_sums, with_previous
 from tillscope.payments.fraud import fraud_counts
@@ -69,8 +70,8 @@ def payment_velocity(payments: DataFrame) -> DataFrame:
 
 
 def burst_events(payments: DataFrame) -> DataFrame:
-    """Distinct payments, reduced to customer, transaction and ``second``."""
-    return _timed(payments).select("customer_id", "transaction_id", "second").dropna(subset="transaction_id").distinct()
+    """Payments, reduced to customer, transaction and ``second``."""
+    return _timed(payments).select("customer_id", "transaction_id", "second").dropna(subset="transaction_id")
 
 
 def frame_burst_events(events: DataFrame, span: int = BURST_SPAN) -> DataFrame:
@@ -101,5 +102,5 @@ def mask_collisions(payments: DataFrame, length: int = MASK_LENGTH) -> DataFrame
 
 
 def _timed(payments: DataFrame) -> DataFrame:
-    dated = payments.dropna(subset=["customer_id", "transaction_date"])
+    dated = readable(payments.dropna(subset="customer_id"), "transaction_date")
     return dated.withColumn("second", to_seconds(F.col("transaction_date")))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.arithmetic import or_zero
 from tillscope.functions.clock import month_start
+from tillscope.operators.filters import readable
 from tillscope.operators.totals import running_totals
 from tillscope.payments.bands import account_band
 
@@ -42,7 +43,7 @@ def fraud_rate_cube(payments: DataFrame) -> DataFrame:
 
 def daily_fraud_trend(payments: DataFrame) -> DataFrame:
     """Each category's payments and frauds per day, and over that day and the six calendar days before."""
-    days = payments.dropna(subset="payment_day").groupBy("product_category", "payment_day").agg(*fraud_counts())
+    days = readable(payments, "payment_day").groupBy("product_category", "payment_day").agg(*fraud_counts())
     week = Window.partitionBy("product_category").orderBy(F.unix_date("payment_day")).rangeBetween(-6, 0)
     return days.withColumns(
         {"payments_7d": F.sum("payment_count").over(week), "frauds_7d": F.sum("frauds").over(week)}
@@ -52,8 +53,7 @@ def daily_fraud_trend(payments: DataFrame) -> DataFrame:
 def amount_threshold_curve(payments: DataFrame) -> DataFrame:
     """For every amount, how many labelled payments a rule "check from here up" flags, and the fraud it catches."""
     amounts = (
-        payments.where(F.col("is_fraudulent").isin(0, 1))
-        .dropna(subset="transaction_amount")
+        readable(payments.where(F.col("is_fraudulent").isin(0, 1)), "transaction_amount")
         .groupBy(F.col("transaction_amount").alias("threshold"))
         .agg(*fraud_counts())
     )
@@ -76,7 +76,7 @@ def amount_quantiles(
     """
     estimates = F.percentile_approx("transaction_amount", list(quantiles.values()), accuracy)
     return (
-        payments.dropna(subset="transaction_amount")
+        readable(payments, "transaction_amount")
         .groupBy("product_category", F.col("is_fraud").alias("fraud"))
         .agg(F.count("*").alias("payment_count"), *(estimates[i].alias(name) for i, name in enumerate(quantiles)))
     )

@@ -1,9 +1,11 @@
 """Compute a set of reports from raw files and write each to its result table."""
 
 import logging
+import operator
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +30,7 @@ _TYPING: dict[Export, Callable[[DataFrame], DataFrame]] = {
     CITIES: typed_cities,
 }
 _REPORT_COLUMNS = {
-    ACTIONS: (*ACTIONS.required, "event_day", "is_purchase"),
+    ACTIONS: ("event_time", "event_day", "event_type", "is_purchase", "brand", "paid", "user_id"),
     PAYMENTS: (*PAYMENTS.required, "transaction_hour", "is_fraud"),
     ORDER_LINES: ("brandname", "user_site_province_id", "quantity", "units", "unit_price"),
     CITIES: CITIES.required,
@@ -143,5 +145,7 @@ def _side_by_side(spark: SparkSession, work: Callable, items: Sequence, concurre
     """Run independent Spark jobs together, so that the small last stages of one leave no executors idle."""
     if min(concurrency, len(items)) == 1:
         return [work(item) for item in items]
+    # Each call is wrapped on its own, so that no two threads share one set of Spark's job properties.
+    calls = [partial(inheritable_thread_target(spark)(work), item) for item in items]
     with ThreadPoolExecutor(concurrency) as pool:
-        return list(pool.map(inheritable_thread_target(spark)(work), items))
+        return list(pool.map(operator.call, calls))

@@ -31,7 +31,8 @@ def actions_by_hour_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar day of every payment."""
-    return read_raw(spark, data_dir, PAYMENTS).select("line_no", parse_day(F.col("transaction_date")).alias("payment_day"))
+    day = parse_day(F.col("transaction_date"))
+    return read_raw(spark, data_dir, PAYMENTS).select("line_no", day.alias("payment_day"))
 
 
 def idle_days_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +49,8 @@ def discount_per_line(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def paid_ratio_per_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """The part of the list price paid on every order line; null if the list price is zero."""
-    return read_order_lines(spark, data_dir).select("line_no", F.try_divide("unit_price", "list_price").alias("paid_ratio"))
+    ratio = F.try_divide("unit_price", "list_price")
+    return read_order_lines(spark, data_dir).select("line_no", ratio.alias("paid_ratio"))
 
 
 def amounts_in_cents(spark: SparkSession, data_dir: str) -> DataFrame:

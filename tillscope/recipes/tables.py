@@ -24,7 +24,11 @@ def order_line_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_line_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order line with its revenue added."""
-    return read_order_lines(spark, data_dir).select("line_no", "units", "unit_price").withColumn("revenue", line_revenue())
+    return (
+        read_order_lines(spark, data_dir)
+        .select("line_no", "units", "unit_price")
+        .withColumn("revenue", line_revenue())
+    )
 
 
 def order_line_places(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,14 +87,22 @@ def resent_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_sales_and_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units sold next to payments and frauds, for the days that have both."""
-    sales = read_order_lines(spark, data_dir).groupBy(F.col("order_day").alias("day")).agg(F.sum("units").alias("units"))
+    sales = (
+        read_order_lines(spark, data_dir)
+        .groupBy(F.col("order_day").alias("day"))
+        .agg(F.sum("units").alias("units"))
+    )
     payments = read_payments(spark, data_dir).groupBy(F.col("payment_day").alias("day")).agg(*fraud_counts())
     return sales.join(payments, "day")
 
 
 def province_units_per_city_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row of the city file with the units of its whole province, which a join on the province id repeats."""
-    units = read_order_lines(spark, data_dir).groupBy("user_site_province_id").agg(F.sum("units").alias("province_units"))
+    units = (
+        read_order_lines(spark, data_dir)
+        .groupBy("user_site_province_id")
+        .agg(F.sum("units").alias("province_units"))
+    )
     matched = read_cities(spark, data_dir).join(units, F.col("dim_province_id") == F.col("user_site_province_id"))
     return matched.select("line_no", "dim_city_name", "dim_province_name", "province_units")
 
@@ -113,7 +125,11 @@ def units_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mean_amount_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean payment amount of each product category."""
-    return read_payments(spark, data_dir).groupBy("product_category").agg(F.avg("transaction_amount").alias("mean_amount"))
+    return (
+        read_payments(spark, data_dir)
+        .groupBy("product_category")
+        .agg(F.avg("transaction_amount").alias("mean_amount"))
+    )
 
 
 def frauds_by_method(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,7 +187,9 @@ def payments_by_amount_band(spark: SparkSession, data_dir: str) -> DataFrame:
 def largest_payments_by_method(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five largest payments made with each method."""
     amounts = read_payments(spark, data_dir).select("payment_method", "line_no", "transaction_amount")
-    return top_k_per_group(amounts, ["payment_method"], 5, largest_first("transaction_amount", "line_no"), "amount_rank")
+    return top_k_per_group(
+        amounts, ["payment_method"], 5, largest_first("transaction_amount", "line_no"), "amount_rank"
+    )
 
 
 def median_amount_by_method(spark: SparkSession, data_dir: str) -> DataFrame:

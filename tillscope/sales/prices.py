@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.arithmetic import round_total
 from tillscope.functions.clock import month_start
+from tillscope.operators.filters import readable
 from tillscope.operators.ranking import largest_first
 from tillscope.operators.totals import running_totals
 from tillscope.sales.reports import priced_lines
@@ -39,7 +40,8 @@ def brand_median_price(lines: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 def brand_weighted_price(lines: DataFrame) -> DataFrame:
     """Per brand and month: the price paid per unit, the part of the list price paid, and last month's price."""
-    sold = priced_lines(lines).where((F.col("units") > 0) & (F.col("list_price") > 0)).dropna(subset="order_day")
+    complete = readable(priced_lines(lines), "units", "list_price", "order_day")
+    sold = complete.where((F.col("units") > 0) & (F.col("list_price") > 0))
     paid = F.sum(line_revenue())
     months = sold.groupBy("brandname", month_start(F.col("order_day")).alias("month_start")).agg(
         F.sum("units").alias("units"),

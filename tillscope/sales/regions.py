@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.functions.arithmetic import or_zero, round_total
+from tillscope.operators.filters import readable
 from tillscope.operators.first_row import FIRST_ROW_COPY, without_first_row_copies
 from tillscope.operators.ranking import largest_first, top_k, top_k_per_group
 from tillscope.operators.totals import grand_total
@@ -41,7 +42,7 @@ def province_sales(lines: DataFrame, cities: DataFrame) -> DataFrame:
 def top_brands_by_province(lines: DataFrame, cities: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` best-selling brands of every province, with their share of its units and of the nation's."""
     units = F.sum("units").alias("units")
-    by_id = lines.dropna(subset=["brandname", "units"]).groupBy("user_site_province_id", "brandname").agg(units)
+    by_id = readable(lines.dropna(subset="brandname"), "units").groupBy("user_site_province_id", "brandname").agg(units)
     sales = with_province(by_id, cities).dropna(subset="province").groupBy("province", "brandname").agg(units)
     brand_units = F.sum("units").over(Window.partitionBy("brandname"))
     province_units = F.sum("units").over(Window.partitionBy("province"))

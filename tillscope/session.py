@@ -1,0 +1,21 @@
+"""The Spark session that the command line uses. Library functions take the caller's session instead."""
+
+from pyspark.sql import SparkSession
+
+# Streaming state can grow to one row per user, so it belongs on disk, with only its changes uploaded.
+_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def start_session(name: str) -> SparkSession:
+    """A session on whatever cluster ``spark-submit`` names. Settings given there win over the defaults."""
+    spark = SparkSession.builder.appName(name).getOrCreate()
+    submitted = spark.sparkContext.getConf()
+    for setting, value in _DEFAULTS.items():
+        if not submitted.contains(setting):
+            spark.conf.set(setting, value)
+    return spark

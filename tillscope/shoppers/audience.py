@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillscope.operators.filters import readable
 from tillscope.operators.frequent import frequent_values
 from tillscope.shoppers.reports import top_brands_by_purchases
 
@@ -17,7 +18,7 @@ def daily_user_sketches(actions: DataFrame) -> DataFrame:
     """One small row per day: its ``action_count`` and HyperLogLog sketches of its ``users`` and ``buyers``."""
     user = F.col("user_id")
     return (
-        actions.dropna(subset=["user_id", "event_day"])
+        readable(actions.dropna(subset="user_id"), "event_day")
         .groupBy("event_day")
         .agg(
             F.count("*").alias("action_count"),

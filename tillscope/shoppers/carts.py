@@ -1,13 +1,11 @@
 """What becomes of carted items, and which brands are bought together."""
 
-import math
-
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.functions.arithmetic import or_zero, round_total
 from tillscope.functions.clock import DAY, from_seconds
+from tillscope.operators.itemsets import frequent_sets
 from tillscope.operators.timeline import framed
 from tillscope.shoppers.journeys import timed_actions
 from tillscope.sources.scratch import Scratch, materialize
@@ -47,9 +45,9 @@ def brand_cart_abandonment(actions: DataFrame) -> DataFrame:
 
 
 def cart_events(actions: DataFrame) -> DataFrame:
-    """Distinct carts and purchases, reduced to user, product, ``second`` and ``is_purchase``."""
+    """Carts and purchases, reduced to user, product, ``second`` and ``is_purchase``."""
     events = timed_actions(actions.where(F.col("is_cart") | F.col("is_purchase")), *CART_KEY)
-    return events.select(*CART_KEY, "second", "is_purchase").distinct()
+    return events.select(*CART_KEY, "second", "is_purchase")
 
 
 def frame_cart_events(events: DataFrame, within: int = DAY) -> DataFrame:
@@ -60,7 +58,8 @@ def frame_cart_events(events: DataFrame, within: int = DAY) -> DataFrame:
 def match_carts(framed_events: DataFrame, within: int = DAY) -> DataFrame:
     """Give each cart the user's first purchase of that product from 0 to ``within`` seconds later.
 
-    A running minimum over the events, latest first, finds it without pairing carts with purchases.
+    The events must be distinct. A running minimum over them, latest first, finds the purchase without
+    pairing carts with purchases.
     """
     latest_first = Window.partitionBy(*CART_KEY, "frame").orderBy(F.desc("second"))
     next_purchase = F.min(F.when(F.col("is_purchase"), F.col("second"))).over(latest_first)
@@ -77,38 +76,11 @@ def match_carts(framed_events: DataFrame, within: int = DAY) -> DataFrame:
 
 
 def frequent_brand_sets(actions: DataFrame, one_in: int = 5000, least_baskets: int = 2) -> DataFrame:
-    """Sets of two or more brands that share at least one basket in ``one_in``, with support and lift.
+    """Sets of two or more brands that are bought together in at least one session in ``one_in``.
 
-    A basket is the brands bought in one session. FP-growth mines the sets from a prefix tree of the
-    baskets, so the subsets of a large basket are never listed.
+    ``lift`` is how many times more often that happens than if brands were chosen independently.
     """
-    bought = actions.where("is_purchase").dropna(subset=["user_session", "brand"])
-    # Each task removes repeats before the shuffle, so a basket is never larger than the brand catalogue.
-    baskets = bought.groupBy("user_session").agg(F.collect_set("brand").alias("items")).select("items")
+    bought = actions.where("is_purchase").select("user_session", "brand").dropna().toDF("basket", "item")
     with Scratch(actions.sparkSession) as scratch:
-        baskets, basket_count = scratch.store_and_measure(baskets, F.count("*"))
-        needed = max(least_baskets, math.ceil(basket_count / one_in))
-        sets = materialize(_sets_in_baskets(baskets, basket_count, needed))
-
-    sets = sets.withColumns({"set_size": F.size("brands"), "support": F.col("baskets") / max(basket_count, 1)})
-    singles = sets.where(F.col("set_size") == 1).select(
-        F.col("brands")[0].alias("brand"), F.col("support").alias("brand_support")
-    )
-    return (
-        sets.where(F.col("set_size") > 1)
-        .withColumn("brand", F.explode("brands"))
-        .join(singles, "brand")
-        .groupBy("brands", "set_size", "baskets", "support")
-        .agg((F.col("support") / F.product("brand_support")).alias("lift"))
-    )
-
-
-def _sets_in_baskets(baskets: DataFrame, basket_count: int, needed: int) -> DataFrame:
-    if basket_count < needed:
-        return baskets.limit(0).select(F.col("items").alias("brands"), F.lit(0).cast("long").alias("baskets"))
-    # Spark turns the support back into a count by rounding up; half a basket keeps that count exact.
-    miner = FPGrowth(
-        minSupport=(needed - 0.5) / basket_count,
-        numPartitions=int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-    )
-    return miner.fit(baskets).freqItemsets.select(F.sort_array("items"), "freq").toDF("brands", "baskets")
+        sets = frequent_sets(bought, scratch, one_in, least_baskets).withColumnRenamed("items", "brands")
+        return materialize(sets.select("brands", F.size("brands").alias("set_size"), "baskets", "support", "lift"))

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.arithmetic import or_zero, round_total
 from tillscope.functions.clock import HOUR, MINUTE, from_seconds, to_seconds
+from tillscope.operators.filters import readable
 from tillscope.operators.pagerank import pagerank
 from tillscope.operators.timeline import framed, sessions, with_previous
-from tillscope.shoppers.reports import purchase_price
 from tillscope.sources.scratch import Scratch, materialize
 
 VISIT_GAP = 30 * MINUTE
@@ -15,14 +15,14 @@ VISIT_GAP = 30 * MINUTE
 
 def timed_actions(actions: DataFrame, *needed: str) -> DataFrame:
     """The actions that have a time and all ``needed`` columns, with that time as ``second``."""
-    return actions.dropna(subset=[*needed, "event_ts"]).withColumn("second", to_seconds(F.col("event_ts")))
+    return readable(actions.dropna(subset=needed), "event_ts").withColumn("second", to_seconds(F.col("event_ts")))
 
 
 def latest_action_per_user(actions: DataFrame) -> DataFrame:
     """Each user's most recent action. The other columns settle a tie, so the answer is repeatable."""
     action = F.struct("event_ts", "event_type", "product_id", "brand", "price")
     return (
-        actions.dropna(subset=["user_id", "event_ts"])
+        readable(actions.dropna(subset="user_id"), "event_ts")
         .groupBy("user_id")
         .agg(F.max(action).alias("latest"))
         .select("user_id", "latest.*")
@@ -31,7 +31,7 @@ def latest_action_per_user(actions: DataFrame) -> DataFrame:
 
 def user_visits(actions: DataFrame, gap_seconds: int = VISIT_GAP) -> DataFrame:
     """Cut each user's actions into visits wherever they pause for more than ``gap_seconds``."""
-    sums = {"action_count": F.lit(1), "purchases": F.col("is_purchase").cast("int"), "revenue": purchase_price()}
+    sums = {"action_count": F.lit(1), "purchases": F.col("is_purchase").cast("int"), "revenue": F.col("paid")}
     return sessions(timed_actions(actions, "user_id"), ["user_id"], gap_seconds, sums).select(
         "user_id",
         from_seconds(F.col("first_second")).alias("visit_start"),

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.functions.arithmetic import round_total
@@ -15,11 +15,6 @@ SALE_WEEK_END = date(2019, 11, 17)
 CART_REMOVAL = "remove_from_cart"
 
 
-def purchase_price() -> Column:
-    """An action's price if it is a purchase, else null."""
-    return F.when(F.col("is_purchase"), F.col("price"))
-
-
 def top_brands_by_purchases(actions: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` brands with the most purchases, and their ``count``."""
     counts = actions.where("is_purchase").dropna(subset="brand").groupBy("brand").count()
@@ -34,7 +29,7 @@ def hourly_revenue(actions: DataFrame, day: date = SALE_DAY) -> DataFrame:
     return (
         actions.where(F.col("is_purchase") & F.col("event_time").contains(day.isoformat()))
         .groupBy(written_hour(F.col("event_time")).alias("event_hour"))
-        .agg(round_total(F.sum("price")).alias("revenue"))
+        .agg(round_total(F.sum("paid")).alias("revenue"))
         .orderBy("event_hour")
     )
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.arithmetic import or_zero, round_total
 from tillscope.functions.clock import week_start
-from tillscope.shoppers.reports import SALE_WEEK_START, purchase_price
+from tillscope.operators.filters import readable
+from tillscope.shoppers.reports import SALE_WEEK_START
 
 _WEEK_DAYS = 7
 _DAY_HOURS = 24
@@ -16,9 +17,9 @@ _DAY_HOURS = 24
 def daily_revenue_per_user(actions: DataFrame) -> DataFrame:
     """Each day's exact active, new and paying users, with revenue per active user and per buyer."""
     user_days = (
-        actions.dropna(subset=["user_id", "event_day"])
+        readable(actions.dropna(subset="user_id"), "event_day")
         .groupBy("user_id", "event_day")
-        .agg(F.bool_or("is_purchase").alias("bought"), F.sum(purchase_price()).alias("spend"))
+        .agg(F.bool_or("is_purchase").alias("bought"), F.sum("paid").alias("spend"))
         .withColumn("is_new", F.col("event_day") == F.min("event_day").over(Window.partitionBy("user_id")))
     )
     days = user_days.groupBy("event_day").agg(
@@ -38,8 +39,7 @@ def daily_revenue_per_user(actions: DataFrame) -> DataFrame:
 def weekly_buyer_retention(actions: DataFrame) -> DataFrame:
     """For the buyers who first bought in the same week, how many buy in each later week, and for how much."""
     user_weeks = (
-        actions.where("is_purchase")
-        .dropna(subset=["user_id", "event_day"])
+        readable(actions.where("is_purchase").dropna(subset="user_id"), "event_day")
         .groupBy("user_id", week_start(F.col("event_day")).alias("week"))
         .agg(F.sum("price").alias("spend"))
         .withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.operators.first_row import first_numbered_row
+from tillscope.operators.totals import running_totals
 from tillscope.sources.exports import BOOKKEEPING_TYPES, Export, TextFormat
 from tillscope.sources.files import escape_glob
+from tillscope.sources.scratch import Scratch
 
 _BUILT_IN_ENCODINGS = {"US-ASCII", "ISO-8859-1", "UTF-8", "UTF-16", "UTF-16BE", "UTF-16LE", "UTF-32"}
 
@@ -65,13 +67,29 @@ def first_data_row(raw: DataFrame, export: Export) -> Row | None:
     That is the one with the least ``line_no``. In files without record numbers it is the top record
     of the first file by name.
     """
-    any_row = raw.first()
-    if any_row is None or any_row.line_no is not None:
+    if _is_numbered(raw):
         return first_numbered_row(raw)
-    tops = (read_export(raw.sparkSession, escape_glob(unquote(uri)), export, ()).first() for uri in sorted(raw.inputFiles()))
+    files = (escape_glob(unquote(uri)) for uri in sorted(raw.inputFiles()))
+    tops = (read_export(raw.sparkSession, file, export, needed=()).first() for file in files)
     return next(top for top in tops if top is not None)
 
 
+def with_record_numbers(raw: DataFrame, scratch: Scratch) -> DataFrame:
+    """Fill in ``line_no`` if the files have none: from 1, down each file, taking the files by name.
+
+    Only the size of each input split is added up; the records themselves need no sorting.
+    """
+    if "line_no" not in raw.columns or _is_numbered(raw):
+        return raw
+    split = {"_file": F.col("_metadata.file_path"), "_offset": F.col("_metadata.file_block_start")}
+    placed = scratch.store(raw.withColumns({**split, "line_no": F.monotonically_increasing_id()}))
+    splits = placed.groupBy(*split).agg(F.count("*").alias("records"), F.max("line_no").alias("last_id"))
+    shift = (F.col("running_records") - F.col("last_id")).alias("_shift")
+    shifts = running_totals(splits, list(map(F.col, split)), ["records"]).select(*split, shift)
+    numbered = placed.join(shifts, list(split)).withColumn("line_no", F.col("line_no") + F.col("_shift"))
+    return numbered.drop(*split, "_shift")
+
+
 def bind_columns(
     rows: DataFrame,
     export: Export,
@@ -97,3 +115,8 @@ def bind_columns(
     added = {column: F.lit(None).cast("string") for column in export.columns if column not in found}
     bookkeeping = {c: F.col(c).try_cast(kind) for c, kind in BOOKKEEPING_TYPES.items() if c in export.columns}
     return rows.drop(*displaced).withColumnsRenamed(renames).withColumns(added).withColumns(bookkeeping)
+
+
+def _is_numbered(raw: DataFrame) -> bool:
+    any_record = raw.select("line_no").first()
+    return any_record is None or any_record.line_no is not None

@@ -1,0 +1,46 @@
+"""An append-only Parquet table with one folder per day."""
+
+import secrets
+from collections.abc import Iterable
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tillscope.sources.files import Folder
+
+_NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
+
+
+class EventLog:
+    """Rows stored by their ``event_day``. Reading a few days costs the same however long the log is."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._folder = Folder(spark, path)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows. If the job stops half-way some of them may be there, but none twice."""
+        (
+            rows.hint("rebalance", "event_day")
+            .write.mode("append")
+            # Under the default attempt id, this write would also commit what a killed one left behind.
+            .option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+            .parquet(self._folder.path, partitionBy="event_day")
+        )
+
+    def read(self, schema: StructType | str) -> DataFrame:
+        """The given columns of all rows."""
+        return self._scan(schema, [self._folder.path])
+
+    def read_days(self, schema: StructType | str, days: Iterable[date | None]) -> DataFrame:
+        """The given columns of the rows of some days. None stands for the rows without a day."""
+        names = {f"event_day={day or _NULL_DAY}" for day in days}
+        return self._scan(schema, [f"{self._folder.path}/{name}" for name in sorted(names) if self._folder.has(name)])
+
+    def _scan(self, schema: StructType | str, folders: list[str]) -> DataFrame:
+        nothing = self._spark.createDataFrame([], schema).limit(0)
+        if not folders:
+            return nothing
+        reader = self._spark.read.schema(schema).option("basePath", self._folder.path)
+        return reader.parquet(*folders).select(*nothing.columns)

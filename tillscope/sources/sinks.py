@@ -1,15 +1,18 @@
 """Places that reports are published to: a SQL database, or a folder that stands in for one."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from typing import Protocol
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors.exceptions.captured import CapturedException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.sources.scratch import Scratch
-from tillscope.sources.stored import StoredTable, conform
+from tillscope.sources.stored import StoredTable, conform, require_known_columns
+
+# The SQL states for "no such table" in MySQL, PostgreSQL and Derby, and for Derby's "no such schema".
+_MISSING_TABLE_STATES = {"42S02", "42P01", "42X05", "42Y07"}
 
 
 class TableExistsError(RuntimeError):
@@ -71,11 +74,11 @@ class JdbcSink:
         self._properties = {"numPartitions": str(self._MAX_CONNECTIONS), **(properties or {})}
 
     def exists(self, table: str) -> bool:
-        # Databases share no error for a missing table. If the probe failed for another reason, such as
-        # a wrong password, the write that follows fails too and reports it.
         try:
             self.read(table)
-        except (Py4JJavaError, PySparkException):
+        except (Py4JJavaError, CapturedException) as error:
+            if _MISSING_TABLE_STATES.isdisjoint(_sql_states(error)):
+                raise
             return False
         return True
 
@@ -85,6 +88,8 @@ class JdbcSink:
         self._fill(table, rows, "errorifexists")
 
     def replace(self, table: str, rows: DataFrame) -> None:
+        if self.exists(table):
+            require_known_columns(rows, self.read(table).schema)
         self._fill(table, rows, "overwrite")
 
     def read(self, table: str) -> DataFrame:
@@ -111,3 +116,11 @@ class JdbcSink:
 def open_sink(spark: SparkSession, address: str, credentials: Mapping[str, str] | None = None) -> Sink:
     """The database at a ``jdbc:`` URL, or else the folder at a path or URI."""
     return JdbcSink(spark, address, credentials) if address.startswith("jdbc:") else FolderSink(spark, address)
+
+
+def _sql_states(error: Py4JJavaError | CapturedException) -> Iterator[str]:
+    cause = error.java_exception if isinstance(error, Py4JJavaError) else error._origin
+    while cause is not None:
+        if "getSQLState" in dir(cause):
+            yield cause.getSQLState()
+        cause = cause.getCause()

@@ -76,13 +76,12 @@ class StoredTable:
         """Make ``rows`` the whole table."""
         self._write(rows, self._latest(), [], delivery, check)
 
-    def append(self, rows: DataFrame, delivery: str | None = None) -> DataFrame:
-        """Add rows to a table without a key, and return them as they were stored."""
+    def append(self, rows: DataFrame, delivery: str | None = None) -> None:
+        """Add rows to a table without a key."""
         if self.key:
             raise ValueError("A table with a key takes upserts, not appends.")
         previous = self._latest()
-        commit = self._write(rows, previous, previous.layers, delivery, None)
-        return self._scan(commit, commit.layers[-1:]).drop(_LAYER)
+        self._write(rows, previous, previous.layers, delivery, None)
 
     def upsert(self, rows: DataFrame, delivery: str | None = None, check: Check | None = None) -> None:
         """Insert rows, one per key, in place of the stored rows with the same key; null equals null.
@@ -138,7 +137,12 @@ class StoredTable:
 
 def conform(rows: DataFrame, definition: StructType) -> DataFrame:
     """Fit rows to a table's definition by column name, as an SQL ``INSERT`` does."""
+    require_known_columns(rows, definition)
+    return rows.to(definition.toNullable())
+
+
+def require_known_columns(rows: DataFrame, definition: StructType) -> None:
+    """Fail if the rows have a column that the table lacks."""
     unknown = {name.lower() for name in rows.columns} - {name.lower() for name in definition.names}
     if unknown:
         raise ValueError(f"The table has no columns {sorted(unknown)}; its columns are {definition.names}.")
-    return rows.to(definition.toNullable())

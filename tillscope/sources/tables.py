@@ -2,13 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillscope.sources.delimited import read_export, with_record_numbers
 from tillscope.sources.exports import ACTIONS, CITIES, ORDER_LINES, PAYMENT_UPDATES, PAYMENTS, Export
+from tillscope.sources.scratch import Scratch
 from tillscope.sources.typed import typed_actions, typed_cities, typed_order_lines, typed_payments
 
 
+def import_export(spark: SparkSession, input_path: str, data_dir: str, export: Export) -> None:
+    """Add an export's text files to a data folder as a new raw table."""
+    with Scratch(spark) as scratch:
+        with_record_numbers(read_export(spark, input_path, export), scratch).write.parquet(_path(data_dir, export))
+
+
 def read_raw(spark: SparkSession, data_dir: str, export: Export) -> DataFrame:
     """An export as it was delivered, with its values still text. Columns that it lacks are null."""
-    return spark.read.schema(export.schema).parquet(f"{data_dir}/{export.name}.parquet")
+    return spark.read.schema(export.schema).parquet(_path(data_dir, export))
 
 
 def read_actions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,3 +42,7 @@ def read_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cities of a data folder."""
     return typed_cities(read_raw(spark, data_dir, CITIES))
+
+
+def _path(data_dir: str, export: Export) -> str:
+    return f"{data_dir}/{export.name}.parquet"

@@ -20,7 +20,8 @@ def typed_actions(raw: DataFrame) -> DataFrame:
     """Shopper events with a numeric ``price``, ``event_ts``, ``event_day`` and a flag for each kind.
 
     Purchases and cart removals are matched by substring, so ``repurchase`` is a purchase; views and
-    carts must match exactly. ``bad_price`` marks a price that was given but could not be read.
+    carts must match exactly. ``paid`` is the price of a purchase, and null for other actions, whose
+    prices then need no parsing. ``bad_price`` marks a price that was given but could not be read.
     """
     return raw.withColumns(_action_columns())
 
@@ -54,6 +55,7 @@ def typed_cities(raw: DataFrame) -> DataFrame:
 @functools.cache
 def _action_columns() -> dict[str, Column]:
     event_type, price = F.col("event_type"), parse_number(F.col("price"))
+    is_purchase = event_type.contains("purchase")
     return {
         **_texts("event_time", "event_type", "product_id", "category_code", "brand", "user_id", "user_session"),
         "price": price,
@@ -61,7 +63,8 @@ def _action_columns() -> dict[str, Column]:
         "is_view": event_type == "view",
         "is_cart": event_type == "cart",
         "is_removal": event_type.contains("remove_from_cart"),
-        "is_purchase": event_type.contains("purchase"),
+        "is_purchase": is_purchase,
+        "paid": F.when(is_purchase, price),
         "event_ts": parse_time(F.col("event_time")),
         "event_day": parse_day(F.col("event_time")),
     }

@@ -5,8 +5,9 @@ events in a table stored by day instead, and each batch reads only the days that
 """
 
 from collections.abc import Callable, Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,37 +17,34 @@ from tillscope.functions.parsing import blank_to_null, parse_day
 from tillscope.payments.customers import burst_events, find_bursts, frame_burst_events
 from tillscope.shoppers.carts import CART_KEY, cart_events, frame_cart_events, match_carts
 from tillscope.shoppers.reports import conversion_counts
+from tillscope.sources.scratch import Scratch
 from tillscope.sources.typed import typed_actions, typed_payments
 from tillscope.streaming.live import LiveResult
 
-Transform = Callable[[DataFrame], DataFrame]
-
 
 def store_distinct_actions(raw_actions: DataFrame, live: LiveResult) -> StreamingQuery:
-    """Append each shopper event to ``live.events()`` once, however often it is delivered.
+    """Store each shopper event exactly once, however often it is delivered.
 
-    Rows are the same event if they have the same text in all columns but ``load_date``.
+    Rows are the same event if they have the same text in all columns but ``load_date``. A batch that
+    is repeated after a stop finds what it has stored before, and adds only the rest.
     """
     identity = [name for name in raw_actions.columns if name != "load_date"]
-    stored = live.events()
+    keys = {"event_key": fingerprint(*map(F.col, identity)), "event_day": parse_day(F.col("event_time"))}
+    log = live.events()
 
     def append_unseen(batch: DataFrame) -> None:
-        events = (
-            batch.groupBy(*(blank_to_null(F.col(name)).alias(name) for name in identity))
-            .agg(F.min("load_date").alias("load_date"))
-            .withColumns({"event_key": fingerprint(*map(F.col, identity)), "event_day": parse_day(F.col("event_time"))})
-        )
-        if stored.exists():
-            days = batch.select(parse_day(F.col("event_time")).alias("event_day"))
-            events = events.join(_days_around(stored.read(), days, 0).select("event_key"), "event_key", "left_anti")
-        stored.append(events)
+        copies = batch.groupBy(*(blank_to_null(F.col(name)).alias(name) for name in identity))
+        first_copies = copies.agg(F.min("load_date").alias("load_date"))
+        with Scratch(live.spark) as scratch:
+            events, days = _store_with_days(first_copies.withColumns(keys), scratch)
+            log.append(events.join(log.read_days("event_key binary", days), "event_key", "left_anti"))
 
     return live.start(raw_actions, append_unseen)
 
 
 def distinct_conversion_counts(live: LiveResult) -> DataFrame:
     """The ``event_count`` of each type, cart removals aside, among what :func:`store_distinct_actions` stored."""
-    return conversion_counts(live.events().read()).withColumnRenamed("count", "event_count")
+    return conversion_counts(live.events().read("event_type string")).withColumnRenamed("count", "event_count")
 
 
 def track_cart_conversions(raw_actions: DataFrame, live: LiveResult) -> StreamingQuery:
@@ -54,9 +52,10 @@ def track_cart_conversions(raw_actions: DataFrame, live: LiveResult) -> Streamin
     matches = live.table([*CART_KEY, "cart_ts"])
 
     def match(batch: DataFrame) -> None:
-        matches.upsert(match_carts(_touched_frames(live, cart_events(batch), CART_KEY, frame_cart_events)))
+        with Scratch(live.spark) as scratch:
+            matches.upsert(match_carts(_touched_frames(live, batch, CART_KEY, frame_cart_events, scratch)))
 
-    return live.start(typed_actions(raw_actions), match)
+    return live.start(cart_events(typed_actions(raw_actions)), match)
 
 
 def track_payment_bursts(raw_payments: DataFrame, live: LiveResult) -> StreamingQuery:
@@ -67,27 +66,39 @@ def track_payment_bursts(raw_payments: DataFrame, live: LiveResult) -> Streaming
     alerts = live.table(["customer_id", "alert_ts"])
 
     def alert(batch: DataFrame) -> None:
-        alerts.upsert(find_bursts(_touched_frames(live, burst_events(batch), ["customer_id"], frame_burst_events)))
+        with Scratch(live.spark) as scratch:
+            frames = _touched_frames(live, batch, ["customer_id"], frame_burst_events, scratch)
+            alerts.upsert(find_bursts(frames))
 
-    return live.start(typed_payments(raw_payments), alert)
+    return live.start(burst_events(typed_payments(raw_payments)), alert)
 
 
-def _touched_frames(live: LiveResult, events: DataFrame, keys: Sequence[str], frame: Transform) -> DataFrame:
-    """Store a batch's events, and return all events so far of each key and frame that they fall into.
+def _touched_frames(
+    live: LiveResult, events: DataFrame, keys: Sequence[str], frame: Callable[[DataFrame], DataFrame], scratch: Scratch
+) -> DataFrame:
+    """Log a batch's events, and return all events so far of each key and frame that they fall into.
 
-    Frames and their reach last a day at most. A batch that is repeated after a stop is stored twice,
+    Frames and their reach last a day at most. A batch that is repeated after a stop is logged twice,
     which does no harm, because repeated events change no result.
     """
-    stored = live.events()
-    day = F.date_from_unix_date(slot_of(F.col("second"), DAY).cast("int"))
-    arrived = stored.append(events.withColumn("event_day", day))
-    nearby = _days_around(stored.read(), arrived, 1)
-    return frame(nearby).join(frame(arrived), [*keys, "frame"], "left_semi").distinct()
-
-
-def _days_around(stored: DataFrame, arrived: DataFrame, margin: int) -> DataFrame:
-    """The stored rows within ``margin`` days of an arrived row. Listing the days prunes the other partitions."""
-    day = F.unix_date("event_day")
-    touched = [number for (number,) in arrived.select(day).distinct().collect()]
-    wanted = {number + step for number in touched if number is not None for step in range(-margin, margin + 1)}
-    return stored.where(day.isin(sorted(wanted)) | (day.isNull() & F.lit(None in touched)))
+    log = live.events()
+    arrived, days = _store_with_days(events.distinct().withColumn("event_day", _day_of_second()), scratch)
+    earlier = log.read_days(arrived.schema, {near for day in days for near in _with_neighbours(day)})
+    log.append(arrived)
+    context = frame(earlier).join(frame(arrived), [*keys, "frame"], "left_semi")
+    return frame(arrived).unionByName(context).distinct()
+
+
+def _store_with_days(events: DataFrame, scratch: Scratch) -> tuple[DataFrame, list[date | None]]:
+    """Compute a batch's events once, and learn which days they touch. The struct keeps a null day in the set."""
+    stored, days = scratch.store_and_measure(events, F.collect_set(F.struct("event_day")))
+    return stored, [row.event_day for row in days]
+
+
+def _day_of_second() -> Column:
+    return F.date_from_unix_date(slot_of(F.col("second"), DAY).cast("int"))
+
+
+def _with_neighbours(day: date) -> list[date]:
+    numbers = range(max(day.toordinal() - 1, 1), min(day.toordinal() + 1, date.max.toordinal()) + 1)
+    return list(map(date.fromordinal, numbers))

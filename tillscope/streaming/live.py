@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillscope.sources.delimited import csv_options
+from tillscope.sources.event_log import EventLog
 from tillscope.sources.exports import Export
 from tillscope.sources.stored import StoredTable
 
@@ -42,9 +43,9 @@ class LiveResult:
         """The result table."""
         return StoredTable(self.spark, f"{self.path}/result", key)
 
-    def events(self) -> StoredTable:
+    def events(self) -> EventLog:
         """The events seen so far, stored by ``event_day``, for jobs that must look back."""
-        return StoredTable(self.spark, f"{self.path}/events", partition_by="event_day")
+        return EventLog(self.spark, f"{self.path}/events")
 
     def start(self, changes: DataFrame, store: Callable[[DataFrame], None]) -> StreamingQuery:
         """Pass each batch of new or changed rows to ``store``.

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.arithmetic import round_total
 from tillscope.functions.parsing import blank_to_null
+from tillscope.operators.filters import readable
 from tillscope.operators.ranking import first_per_key
-from tillscope.shoppers.reports import purchase_price
 from tillscope.shoppers.rfm import user_totals
 from tillscope.sources.stored import StoredTable
 from tillscope.sources.typed import typed_payments
@@ -27,7 +27,9 @@ def merge_user_totals(actions: DataFrame, delivery: str, table_path: str) -> Dat
     """
     table = StoredTable(actions.sparkSession, table_path, key=["user_id"])
     arrived = user_totals(actions).withColumn("deliveries", F.lit(1))
-    _accumulate(table, arrived, delivery, {"last_day": F.greatest, "purchases": _add, "spend": _add, "deliveries": _add})
+    _accumulate(
+        table, arrived, delivery, {"last_day": F.greatest, "purchases": _add, "spend": _add, "deliveries": _add}
+    )
     return table.read().withColumn("spend", round_total(F.col("spend")))
 
 
@@ -39,12 +41,12 @@ def refresh_daily_summary(actions: DataFrame, delivery: str, table_path: str) ->
     """
     table = StoredTable(actions.sparkSession, table_path, key=["event_day"], partition_by="event_day")
     arrived = (
-        actions.dropna(subset="event_day")
+        readable(actions, "event_day")
         .groupBy("event_day")
         .agg(
             F.count("*").alias("action_count"),
             F.count_if("is_purchase").alias("purchases"),
-            F.sum(purchase_price()).alias("revenue"),
+            F.sum("paid").alias("revenue"),
             F.count("*").alias("added_rows"),
             F.lit(delivery).alias("last_delivery"),
         )

@@ -9,4 +9,5 @@ from tillscope.warehouse.quality import profile_inputs
 
 def input_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing and unreadable raw values that the reports would silently turn into null."""
-    return profile_inputs({export.name: read_raw(spark, data_dir, export) for export in (ACTIONS, PAYMENTS, ORDER_LINES)})
+    exports = ACTIONS, PAYMENTS, ORDER_LINES
+    return profile_inputs({export.name: read_raw(spark, data_dir, export) for export in exports})
