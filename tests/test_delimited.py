@@ -81,3 +81,8 @@ def test_importing_numbers_the_records_across_files_and_splits(spark, tmp_path,
     import_export(spark, f"{tmp_path}/text", f"{tmp_path}/data", CITIES)
     imported = read_raw(spark, f"{tmp_path}/data", CITIES).select("line_no", *CITIES.required)
     assert_rows(imported, [(number, str(number), "山东") for number in range(1, 600)])
+
+
+def test_a_character_that_gbk_lacks_becomes_a_question_mark(spark, tmp_path):
+    write_delimited(spark.createDataFrame([("山😀东",)], "name string"), f"{tmp_path}/text", GBK_CSV)
+    assert_rows(read_delimited(spark, f"{tmp_path}/text", GBK_CSV), [("山?东",)])

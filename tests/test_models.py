@@ -194,7 +194,7 @@ def test_returns_give_no_negative_forecast(spark):
 
 
 def test_planted_anomalies_rank_first_for_the_right_reason(spark, as_if_large):
-    # Made-up payments: forty regulars with steady habits, then three payments that each break one habit.
+    # Made-up payments: forty regulars with steady habits, two payments that break one, and a blank one.
     usual = [(f"c{c}", "toys", str(20 + c + n), "14", f"ip{c}") for c in range(40) for n in range(40)]
     odd = [("new", "toys", "90000", "14", "ip"), ("c20", "toys", "58", "3", "ip20"), (None, None, None, None, None)]
     columns = "customer_id product_category transaction_amount transaction_hour ip_address"

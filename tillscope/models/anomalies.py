@@ -7,7 +7,7 @@ from tillscope.functions.arithmetic import or_zero
 from tillscope.functions.masking import mask
 from tillscope.operators.joins import find_hot_keys, salted_join
 from tillscope.operators.ranking import largest_first
-from tillscope.operators.totals import running_totals
+from tillscope.operators.totals import with_global_rank
 from tillscope.payments.bands import NIGHT_SLOT, time_slot
 from tillscope.sources.scratch import Scratch
 
@@ -19,10 +19,10 @@ _SCORE_DIGITS = 6
 def payment_anomaly_scores(payments: DataFrame) -> DataFrame:
     """Score and rank every payment by how surprising it is, and name the ``main_reason``.
 
-    The score adds up four surprises, each a negative log-likelihood: an amount that is odd for the
-    category, one that is odd for the customer, a time of day that is rare for the customer, and an IP
-    address that is new for them. A payment is compared with the customer's *other* payments, so that it
-    cannot excuse itself. What is missing surprises nobody. Rank 1 is the most unusual payment.
+    The score adds up five surprises, each a negative log-likelihood: an amount that is odd for the
+    category, one that is odd for the customer, one that is not positive, a time of day that is rare for
+    the customer, and an IP address that is new for them. A payment is compared with the customer's
+    *other* payments, so that it cannot excuse itself. Missing values add nothing. Rank 1 is the most unusual.
     """
     with Scratch(payments.sparkSession) as scratch:
         surprises = _surprises()
@@ -39,10 +39,7 @@ def payment_anomaly_scores(payments: DataFrame) -> DataFrame:
                 F.when(worst["size"] > 0, worst["reason"]).alias("main_reason"),
             )
         )
-        ranked = running_totals(
-            scored.withColumn("rows", F.lit(1)), largest_first("anomaly_score", "line_no"), ["rows"]
-        )
-    return ranked.select(*scored.columns, F.col("running_rows").alias("anomaly_rank"))
+        return with_global_rank(scored, largest_first("anomaly_score", "line_no"), "anomaly_rank")
 
 
 def _with_habits(payments: DataFrame, scratch: Scratch) -> DataFrame:
@@ -55,7 +52,7 @@ def _with_habits(payments: DataFrame, scratch: Scratch) -> DataFrame:
         "product_category",
         amount,
         F.coalesce("product_category", F.lit("")).alias("peers"),
-        (F.signum(amount) * F.log1p(F.abs(amount))).alias("size"),
+        F.when(amount > 0, F.log1p(amount)).alias("size"),
         F.when(F.col("transaction_hour").isNotNull(), time_slot() == NIGHT_SLOT).cast("int").alias("night"),
     )
     facts, count = scratch.store_and_measure(facts, F.count("*"))
@@ -64,7 +61,10 @@ def _with_habits(payments: DataFrame, scratch: Scratch) -> DataFrame:
         return salted_join(rows, lookup, keys, find_hot_keys(facts, keys, count), "left")
 
     categories = facts.groupBy("peers").agg(
-        F.avg("size").alias("usual_size"), F.stddev_pop("size").alias("spread"), F.avg("night").alias("night_share")
+        F.avg("size").alias("usual_size"),
+        F.stddev_pop("size").alias("spread"),
+        F.avg((amount <= 0).cast("int")).alias("refund_share"),
+        F.avg("night").alias("night_share"),
     )
     z = F.try_divide(F.col("size") - F.col("usual_size"), "spread")
     standardised = attach(facts, scratch.store(categories), "peers").withColumn("z", z)
@@ -100,6 +100,7 @@ def _surprises() -> dict[str, Column]:
     return {
         "amount_for_category": z**2 / 2,
         "amount_for_customer": F.when(F.col("amounts") > 1, F.try_divide((z - usual_z) ** 2, 2 * z_variance)),
+        "refund_or_zero": F.when(F.col("transaction_amount") <= 0, -F.log("refund_share")),
         "time_of_day": -F.log(F.when(night == 1, night_chance).otherwise(1 - night_chance)),
         "new_ip_address": F.when((one_off_ip == 1) & (F.col("located") > 1), -F.log(new_ip_chance)),
     }

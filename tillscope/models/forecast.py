@@ -1,17 +1,20 @@
 """Daily demand per province, forecast from the top down.
 
-A province's own days are too few to show a pattern. So the national series supplies the weekly rhythm
-and the trend, and each province gets its historical share of the national forecast.
+A province's own days are too few to show a pattern. So the national number of order lines, which bulk
+orders do not distort, supplies the weekly rhythm and the trend. Each province contributes only its level:
+the median of its daily units once that pattern is taken out. The forecast is thus for a typical day,
+which is what keeps the absolute error low.
 """
 
 from datetime import date, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.functions.arithmetic import or_zero
-from tillscope.sources.scratch import materialize
+from tillscope.operators.filters import readable
+from tillscope.sources.scratch import Scratch, materialize
 
 HISTORY_START = date(2024, 1, 1)
 FORECAST_START = date(2024, 3, 18)
@@ -36,53 +39,64 @@ def forecast_province_demand(
     days: int = 14,
 ) -> Forecast:
     """Forecast the units of each known province for ``days`` days, from the lines before ``first_day`` alone."""
-    daily = materialize(_daily_units(lines, cities, history_start, first_day, first_day + timedelta(days - 1)))
-    history_units = F.when(F.col("is_history"), F.col("units"))
-    rows = (
-        daily.withColumn("mean_units", F.avg(history_units).over(Window.partitionBy("province_id")))
-        .where(~F.col("is_history"))
-        .join(_national_index(daily), "day")
-        .withColumn("forecast_units", F.greatest(F.col("mean_units") * F.col("index"), F.lit(0.0)))
-    )
-    error, baseline_error = rows.agg(
-        *(or_zero(F.sum(F.abs(F.col(guess) - F.col("units")))) for guess in ("forecast_units", "mean_units"))
-    ).first()
-    result = rows.select(
-        "province_id", F.col("day").alias("forecast_day"), F.col("units").alias("actual_units"), "forecast_units"
-    )
-    return Forecast(result, error, baseline_error)
+    province = Window.partitionBy("province_id")
+    level = F.median(F.try_divide(_in_history("units"), "index")).over(province)
+    with Scratch(lines.sparkSession) as scratch:
+        daily = scratch.store(_daily_sales(lines, cities, history_start, first_day, first_day + timedelta(days - 1)))
+        guesses = daily.join(_national_index(daily), "day").select(
+            "province_id",
+            F.col("day").alias("forecast_day"),
+            F.col("units").alias("actual_units"),
+            F.greatest(level * F.col("index"), F.lit(0.0)).alias("forecast_units"),
+            F.avg(_in_history("units")).over(province).alias("mean_units"),
+        )
+        rows = materialize(guesses.where(F.col("forecast_day") >= first_day))
+
+    def summed_error(guess: str) -> Column:
+        return or_zero(F.sum(F.abs(F.col(guess) - F.col("actual_units"))))
+
+    errors = rows.agg(summed_error("forecast_units"), summed_error("mean_units")).first()
+    return Forecast(rows.drop("mean_units"), *errors)
 
 
-def _daily_units(lines: DataFrame, cities: DataFrame, start: date, first_day: date, last_day: date) -> DataFrame:
-    """Units on every day of the period, 0 without sales, for the known provinces that have a history."""
+def _daily_sales(lines: DataFrame, cities: DataFrame, start: date, first_day: date, last_day: date) -> DataFrame:
+    """Lines and units on every day of the period, 0 without sales, for the known provinces that have a history."""
     provinces = (
-        lines.where(F.col("order_day").between(start, last_day) & F.col("units").isNotNull())
+        readable(lines.where(F.col("order_day").between(start, last_day)), "units")
         .groupBy(F.col("user_site_province_id").alias("province_id"), "order_day")
-        .agg(F.sum("units").alias("units"))
+        .agg(F.struct(F.count("*").alias("lines"), F.sum("units").alias("units")).alias("sales"))
         .groupBy("province_id")
         .agg(
             F.min("order_day").alias("first_sale"),
-            F.map_from_entries(F.collect_list(F.struct("order_day", "units"))).alias("units_by_day"),
+            F.map_from_entries(F.collect_list(F.struct("order_day", "sales"))).alias("sales_by_day"),
         )
         .where(F.col("first_sale") < first_day)
         .join(cities, F.col("province_id") == F.col("dim_province_id"), "left_semi")
     )
+    sales = F.try_element_at("sales_by_day", "day")
     return provinces.withColumn("day", F.explode(F.sequence(F.lit(start), F.lit(last_day)))).select(
         "province_id",
         "day",
         (F.col("day") < first_day).alias("is_history"),
-        or_zero(F.try_element_at("units_by_day", "day")).alias("units"),
+        or_zero(sales["lines"]).alias("lines"),
+        or_zero(sales["units"]).alias("units"),
     )
 
 
 def _national_index(daily: DataFrame) -> DataFrame:
-    """Each day's expected national units as a multiple of the historical mean. The windows see one row per day."""
-    national = daily.groupBy("day").agg(F.sum(F.when(F.col("is_history"), F.col("units"))).alias("units"))
-    national = national.withColumn("typical", F.median("units").over(Window.partitionBy(F.weekday("day"))))
-
-    swing = F.try_divide("units", "typical") - 1
+    """Each day's expected national lines as a multiple of the historical mean. The windows see one row per day."""
+    national = (
+        daily.groupBy("day")
+        .agg(F.sum(_in_history("lines")).alias("lines"))
+        .withColumn("typical", F.median("lines").over(Window.partitionBy(F.weekday("day"))))
+    )
+    swing = F.try_divide("lines", "typical") - 1
     damped = F.signum(swing) * F.least(F.abs(swing), F.lit(_LARGEST_SWING))
     period, time = Window.partitionBy(), F.unix_date("day")
     trend = F.regr_intercept(damped, time).over(period) + F.regr_slope(damped, time).over(period) * time
-    index = F.try_divide(F.col("typical") * (1 + or_zero(trend)), F.avg("units").over(period))
-    return national.select("day", F.coalesce(index, F.lit(1.0)).alias("index"))
+    index = F.try_divide(F.col("typical") * (1 + or_zero(trend)), F.avg("lines").over(period))
+    return national.select("day", index.alias("index"))
+
+
+def _in_history(column: str) -> Column:
+    return F.when(F.col("is_history"), F.col(column))

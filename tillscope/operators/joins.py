@@ -46,6 +46,8 @@ def salted_join(
         return rows.join(lookup, list(keys), how)
     salts = F.when(F.xxhash64(*keys).isin(list(hot_keys)), _SALTS).otherwise(1).cast("long")
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
+    # Equal keys hash alike only if they have the same type.
+    lookup = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 

@@ -45,3 +45,9 @@ def running_totals(rows: DataFrame, order: Sequence[Column], columns: Sequence[s
         .withColumns({f"running_{c}": F.col(f"running_{c}") + F.sum(c).over(so_far) for c in columns})
         .drop("_range")
     )
+
+
+def with_global_rank(rows: DataFrame, order: Sequence[Column], rank: str) -> DataFrame:
+    """Number all rows from 1 in an order that leaves no ties."""
+    counted = running_totals(rows.withColumn("row", F.lit(1)), order, ["row"])
+    return counted.select(*rows.columns, F.col("running_row").alias(rank))

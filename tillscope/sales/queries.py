@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.operators.first_row import mark_first_row_copies
-from tillscope.sales import prices, regions, views
+from tillscope.sales import orders, prices, regions, views
 from tillscope.sources.exports import CITIES, ORDER_LINES
 from tillscope.sources.tables import read_cities, read_order_lines, read_raw
 from tillscope.sources.typed import typed_cities, typed_order_lines
@@ -29,6 +29,16 @@ def sku_revenue_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.article_revenue_pareto(read_order_lines(spark, data_dir))
 
 
+def daily_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and revenue per day, with the mean size and value of an order."""
+    return orders.daily_order_value(read_order_lines(spark, data_dir))
+
+
+def brand_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each brand's units sold and returned, with the money refunded."""
+    return orders.brand_return_rates(read_order_lines(spark, data_dir))
+
+
 def province_sales_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Provinces ranked by true units, with every order line counted once."""
     return regions.province_sales(read_order_lines(spark, data_dir), read_cities(spark, data_dir))

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.shoppers import audience, carts, journeys, revenue, rfm
-from tillscope.sources.scratch import materialize
+from tillscope.sources.scratch import fresh_path
+from tillscope.sources.stored import StoredTable
 from tillscope.sources.tables import read_actions
 
 
@@ -47,6 +48,11 @@ def sale_day_hourly_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.sale_hourly_lift(read_actions(spark, data_dir))
 
 
+def category_tree_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views, carts, purchases and revenue at every level of the category tree."""
+    return revenue.category_tree_sales(read_actions(spark, data_dir))
+
+
 def latest_action_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shopper's most recent action."""
     return journeys.latest_action_per_user(read_actions(spark, data_dir))
@@ -77,9 +83,11 @@ def frequent_brand_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return carts.frequent_brand_sets(read_actions(spark, data_dir))
 
 
-def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_users(spark: SparkSession, data_dir: str, sketch_path: str | None = None) -> DataFrame:
     """Estimated daily and seven-day active users, answered from stored daily sketches."""
-    return audience.active_users_by_day(materialize(audience.daily_user_sketches(read_actions(spark, data_dir))))
+    sketches = StoredTable(spark, sketch_path or fresh_path(spark, "user-sketches"))
+    sketches.replace(audience.daily_user_sketches(read_actions(spark, data_dir)))
+    return audience.active_users_by_day(sketches.read())
 
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:

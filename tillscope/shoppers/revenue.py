@@ -105,3 +105,21 @@ def sale_hourly_lift(actions: DataFrame, first_day: date = SALE_WEEK_START, days
         .dropna(subset="sale_day")
         .withColumn("lift", F.try_divide("revenue", "usual_revenue"))
     )
+
+
+def category_tree_sales(actions: DataFrame) -> DataFrame:
+    """Views, carts, purchases and revenue of every category, each including those below it.
+
+    Categories are dotted paths such as ``home.kitchen``. Actions without one form a null row of depth 1.
+    """
+    counts = {"views": "is_view", "carts": "is_cart", "purchases": "is_purchase"}
+    # Only the totals of each full path are copied to its ancestors, not the actions themselves.
+    paths = actions.groupBy("category_code").agg(
+        *(F.count_if(flag).alias(name) for name, flag in counts.items()), F.sum("paid").alias("revenue")
+    )
+    depths = F.sequence(F.lit(1), 1 + or_zero(F.regexp_count("category_code", F.lit(r"\."))))
+    return (
+        paths.withColumn("depth", F.explode(depths))
+        .groupBy(F.expr("substring_index(category_code, '.', depth)").alias("category"), "depth")
+        .agg(*(F.sum(name).alias(name) for name in counts), or_zero(round_total(F.sum("revenue"))).alias("revenue"))
+    )

@@ -13,6 +13,7 @@ from tillscope.sources.files import escape_glob
 from tillscope.sources.scratch import Scratch
 
 _BUILT_IN_ENCODINGS = {"US-ASCII", "ISO-8859-1", "UTF-8", "UTF-16", "UTF-16BE", "UTF-16LE", "UTF-32"}
+_ABSENT = "absent_from_input"
 
 
 class MissingColumnsError(ValueError):
@@ -71,7 +72,7 @@ def first_data_row(raw: DataFrame, export: Export) -> Row | None:
         return first_numbered_row(raw)
     files = (escape_glob(unquote(uri)) for uri in sorted(raw.inputFiles()))
     tops = (read_export(raw.sparkSession, file, export, needed=()).first() for file in files)
-    return next(top for top in tops if top is not None)
+    return next((top for top in tops if top is not None), None)
 
 
 def with_record_numbers(raw: DataFrame, scratch: Scratch) -> DataFrame:
@@ -114,9 +115,9 @@ def bind_columns(
     displaced = [in_header[c] for c in renames.values() if c in in_header and in_header[c] not in renames]
     added = {column: F.lit(None).cast("string") for column in export.columns if column not in found}
     bookkeeping = {c: F.col(c).try_cast(kind) for c, kind in BOOKKEEPING_TYPES.items() if c in export.columns}
-    return rows.drop(*displaced).withColumnsRenamed(renames).withColumns(added).withColumns(bookkeeping)
+    bound = rows.drop(*displaced).withColumnsRenamed(renames).withColumns(added).withColumns(bookkeeping)
+    return bound.withMetadata("line_no", {_ABSENT: True}) if "line_no" in added else bound
 
 
 def _is_numbered(raw: DataFrame) -> bool:
-    any_record = raw.select("line_no").first()
-    return any_record is None or any_record.line_no is not None
+    return _ABSENT not in raw.schema["line_no"].metadata

@@ -85,7 +85,8 @@ def _touched_frames(
     arrived, days = _store_with_days(events.distinct().withColumn("event_day", _day_of_second()), scratch)
     earlier = log.read_days(arrived.schema, {near for day in days for near in _with_neighbours(day)})
     log.append(arrived)
-    context = frame(earlier).join(frame(arrived), [*keys, "frame"], "left_semi")
+    touched = frame(arrived).select(*keys, "frame").distinct()
+    context = frame(earlier).join(touched, touched.columns, "left_semi")
     return frame(arrived).unionByName(context).distinct()
 
 

@@ -1,5 +1,6 @@
 """Live aggregates. Spark keeps the running totals as state; each batch stores the rows that changed."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,8 @@ from tillscope.shoppers.rfm import ANCHOR_DAY, score_buyers, user_totals
 from tillscope.sources.typed import typed_actions, typed_order_lines, typed_payments
 from tillscope.streaming.live import LiveResult
 
+_FILES_PER_BATCH = 4
+
 
 def track_hourly_revenue(raw_actions: DataFrame, live: LiveResult) -> StreamingQuery:
     """Keep the purchases and revenue of every clock hour current."""
@@ -24,7 +27,7 @@ def track_hourly_revenue(raw_actions: DataFrame, live: LiveResult) -> StreamingQ
         .groupBy(F.window("event_ts", "1 hour")["start"].alias("hour_start"))
         .agg(F.count("*").alias("purchases"), round_total(F.sum("price")).alias("revenue"))
     )
-    return live.start(hours, live.table(["hour_start"]).upsert)
+    return live.start(hours, _compact_upsert(live, ["hour_start"]))
 
 
 def track_rfm_scores(raw_actions: DataFrame, live: LiveResult, as_of: date = ANCHOR_DAY) -> StreamingQuery:
@@ -60,14 +63,14 @@ def track_top_brands(raw_actions: DataFrame, live: LiveResult, k: int = 5) -> St
 def track_fraud_rate(
     raw_payments: DataFrame, live: LiveResult, length: str = "24 hours", slide: str = "6 hours"
 ) -> StreamingQuery:
-    """Keep each payment method's fraud rate current over sliding windows, which start at midnight as written."""
+    """Keep each payment method's fraud rate current over sliding windows of wall-clock time."""
     windows = (
         typed_payments(raw_payments)
         .groupBy(F.window("transaction_date", length, slide)["start"].alias("window_start"), "payment_method")
         .agg(*fraud_counts())
         .withColumn("fraud_rate", F.col("frauds") / F.col("payment_count"))
     )
-    return live.start(windows, live.table(["window_start", "payment_method"]).upsert)
+    return live.start(windows, _compact_upsert(live, ["window_start", "payment_method"]))
 
 
 def track_province_sales(raw_order_lines: DataFrame, live: LiveResult, cities: DataFrame) -> StreamingQuery:
@@ -81,4 +84,10 @@ def track_province_sales(raw_order_lines: DataFrame, live: LiveResult, cities: D
             or_zero(round_total(F.sum(line_revenue()))).alias("revenue"),
         )
     )
-    return live.start(sales, live.table(["order_day", "province"]).upsert)
+    return live.start(sales, _compact_upsert(live, ["order_day", "province"]))
+
+
+def _compact_upsert(live: LiveResult, key: list[str]) -> Callable[[DataFrame], None]:
+    """For results with a few rows per day, which would otherwise get a tiny file for every state partition."""
+    table = live.table(key)
+    return lambda changed: table.upsert(changed.repartition(_FILES_PER_BATCH, *key))

@@ -30,6 +30,26 @@ def profile_inputs(raw_tables: Mapping[str, DataFrame]) -> DataFrame:
     return functools.reduce(DataFrame.unionByName, (_profile(name, raw) for name, raw in raw_tables.items()))
 
 
+def delivery_lateness(actions: DataFrame) -> DataFrame:
+    """For each daily delivery of typed actions: how many rows belong to earlier days, and how far back.
+
+    ``days_reopened`` is the number of earlier days whose summaries the delivery makes out of date.
+    """
+    rows, lateness = F.col("count"), F.datediff("load_date", "event_day")
+    return (
+        actions.groupBy("load_date", "event_day")
+        .count()
+        .groupBy("load_date")
+        .agg(
+            F.sum(rows).alias("row_count"),
+            F.sum(F.when(F.isnull("event_day"), rows).otherwise(0)).alias("undated_rows"),
+            F.sum(F.when(lateness > 0, rows).otherwise(0)).alias("late_rows"),
+            F.count_if(lateness > 0).alias("days_reopened"),
+            F.greatest(F.max(lateness), F.lit(0)).alias("most_days_late"),
+        )
+    )
+
+
 def require_unique(rows: DataFrame, key: str) -> None:
     """Fail if a value of ``key`` comes twice."""
     if not rows.groupBy(key).count().where(F.col("count") > 1).isEmpty():

@@ -3,11 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.sources.exports import ACTIONS, ORDER_LINES, PAYMENTS
-from tillscope.sources.tables import read_raw
-from tillscope.warehouse.quality import profile_inputs
+from tillscope.sources.tables import read_actions, read_raw
+from tillscope.warehouse import quality
 
 
 def input_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing and unreadable raw values that the reports would silently turn into null."""
     exports = ACTIONS, PAYMENTS, ORDER_LINES
-    return profile_inputs({export.name: read_raw(spark, data_dir, export) for export in exports})
+    return quality.profile_inputs({export.name: read_raw(spark, data_dir, export) for export in exports})
+
+
+def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each daily delivery came late, and how many earlier days they reopen."""
+    return quality.delivery_lateness(read_actions(spark, data_dir))
