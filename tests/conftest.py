@@ -12,13 +12,17 @@ from tillscope.operators.joins import HOT_KEY_ROWS_SETTING
 def spark(tmp_path_factory):
     """A session in a zone with daylight saving, so that any hidden dependence on the zone shows."""
     scratch = tmp_path_factory.mktemp("spark")
+    # The tests run thousands of tiny jobs, on which the JVM's optimising compiler costs more than it saves.
+    jvm_options = f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={scratch}"
     session = (
         SparkSession.builder.master("local[*]")
         .appName("tillscope-tests")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", f"-Dderby.stream.error.file={scratch}/derby.log")
+        .config("spark.driver.extraJavaOptions", jvm_options)
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")

@@ -72,6 +72,12 @@ def test_replacing_a_table_deletes_nothing(spark, tmp_path, days):
     assert before.items() <= files_in(tmp_path).items()
 
 
+def test_a_writer_must_state_the_stored_key(spark, tmp_path, days):
+    StoredTable(spark, tmp_path, key=["event_day"]).upsert(days((MONDAY, 1)))
+    with pytest.raises(ValueError, match="event_day"):
+        StoredTable(spark, tmp_path).append(days((MONDAY, 2)))
+
+
 def test_an_unwritten_table_cannot_be_read(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         StoredTable(spark, tmp_path / "absent").read()

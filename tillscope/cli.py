@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from tillscope.plans import jobs
-from tillscope.plans.publication import InputPaths
+from tillscope.plans.inputs import HOUR_COLUMN, InputPaths
 from tillscope.queries import QUERIES
 from tillscope.sales.views import answer
 from tillscope.session import start_session
@@ -77,7 +77,7 @@ def _publish_all(
     order_lines: str,
     cities: str,
     sink: Sink,
-    hour_column: str = "transaction_hour",
+    hour_column: str = HOUR_COLUMN,
     with_time_slots: bool = False,
     drop_first_row: bool = True,
     journal_path: str | None = None,

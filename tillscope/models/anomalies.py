@@ -55,7 +55,7 @@ def _with_habits(payments: DataFrame, scratch: Scratch) -> DataFrame:
         F.when(amount > 0, F.log1p(amount)).alias("size"),
         F.when(F.col("transaction_hour").isNotNull(), time_slot() == NIGHT_SLOT).cast("int").alias("night"),
     )
-    facts, count = scratch.store_and_measure(facts, F.count("*"))
+    facts, count = scratch.store_and_count(facts)
 
     def attach(rows: DataFrame, lookup: DataFrame, *keys: str) -> DataFrame:
         return salted_join(rows, lookup, keys, find_hot_keys(facts, keys, count), "left")

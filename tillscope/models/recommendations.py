@@ -45,7 +45,7 @@ def recommend_brands(
     known = actions.dropna(subset=["user_id", "brand"])
     with Scratch(actions.sparkSession) as scratch:
         history = known.where(F.col("event_day") < first_day).groupBy("user_id", "brand").count()
-        met, met_count = scratch.store_and_measure(history, F.count("*"))
+        met, met_count = scratch.store_and_count(history)
         hot_brands = find_hot_keys(met, ["brand"], met_count)
 
         tastes = _tastes(met, _fans(met, groups), groups, scratch)

@@ -72,7 +72,7 @@ def cluster_buyers(actions: DataFrame, model_path: str, segments: int = 7, as_of
 
 def _find_centres(cells: DataFrame, segments: int, starts: int) -> list[list[float]]:
     with Scratch(cells.sparkSession) as scratch:
-        cells, cell_count = scratch.store_and_measure(cells, F.count("*"))
+        cells, cell_count = scratch.store_and_count(cells)
         if cell_count <= segments:
             return [cell.point for cell in cells.collect()]
         vectors = cells.withColumn("features", array_to_vector("point"))

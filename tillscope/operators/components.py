@@ -31,14 +31,14 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
         F.struct("node", "neighbour"),
         F.struct(F.col("neighbour").alias("node"), F.col("node").alias("neighbour")),
     )
-    arcs, arc_count = scratch.store_and_measure(edges.select(F.inline(both_ways)).distinct(), F.count("*"))
+    arcs, arc_count = scratch.store_and_count(edges.select(F.inline(both_ways)).distinct())
 
     steps: list[_Step] = []
     while arc_count:
         hubs = find_hot_keys(arcs, ["node"], arc_count)
         step = _Step(scratch.store(_pick_leaders(arcs, hubs, seed=len(steps))), hubs)
         steps.append(step)
-        arcs, arc_count = scratch.store_and_measure(_contract(arcs, step), F.count("*"))
+        arcs, arc_count = scratch.store_and_count(_contract(arcs, step))
 
     labels = arcs.toDF("node", "component").limit(0)
     for step in reversed(steps):

@@ -17,7 +17,7 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame, scratch: Scratch
     reached. A hop leads from members to their groups and on to the groups' members, so the pairs
     within a group are never formed. The result can be used until ``scratch`` is closed.
     """
-    memberships, size = scratch.store_and_measure(memberships, F.count("*"))
+    memberships, size = scratch.store_and_count(memberships)
     hot = {side: find_hot_keys(memberships, [side], size) for side in ("member", "group")}
 
     def cross(reached: DataFrame, start: str, end: str) -> DataFrame:
@@ -27,7 +27,7 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame, scratch: Scratch
     levels: list[DataFrame] = []
     reached = sources.select("member", F.col("member").alias("source"))
     while True:
-        level, level_size = scratch.store_and_measure(reached.withColumn("hops", F.lit(len(levels))), F.count("*"))
+        level, level_size = scratch.store_and_count(reached.withColumn("hops", F.lit(len(levels))))
         levels.append(level)
         if not level_size:
             return functools.reduce(DataFrame.unionByName, levels)

@@ -30,8 +30,8 @@ def frequent_sets(memberships: DataFrame, scratch: Scratch, one_in: int, least_b
     ``memberships`` has non-null ``basket`` and ``item``. Returns the sorted ``items``, their number of
     ``baskets``, ``support`` and ``lift``. The result can be used until ``scratch`` is closed.
     """
-    memberships, row_count = scratch.store_and_measure(memberships.distinct(), F.count("*"))
-    sizes, basket_count = scratch.store_and_measure(memberships.groupBy("basket").count(), F.count("*"))
+    memberships, row_count = scratch.store_and_count(memberships.distinct())
+    sizes, basket_count = scratch.store_and_count(memberships.groupBy("basket").count())
     needed = max(least_baskets, math.ceil(basket_count / one_in), 1)
 
     levels: list[DataFrame] = []

@@ -11,18 +11,17 @@ about half the steps of plain iteration. Once no node has more than ``e`` walker
 are within ``e`` times their exact value, since the exact value is what one walker per node gives.
 """
 
-import functools
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.functions.arithmetic import linear_score, or_zero
+from tillscope.functions.arithmetic import linear_score
 from tillscope.operators.joins import find_hot_keys, salted_join
 from tillscope.sources.scratch import Scratch
 
-# The steps between two writes form one query, in which Spark shuffles the edges at most once.
+# The steps between two writes form one query, in which Spark reuses the shuffled edges.
 _STEPS = 8
 _AFTER_STEP = [f"after_{step}" for step in range(_STEPS + 1)]
 
@@ -36,17 +35,12 @@ def pagerank(edges: DataFrame, scratch: Scratch, damping: float = 0.85, toleranc
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("The damping must be from 0 to below 1, and the tolerance positive.")
-    edges, edge_count = scratch.store_and_measure(edges.withColumnRenamed("source", "node"), F.count("*"))
-    state = (
-        edges.select(F.col("target").alias("node"))
-        .distinct()
-        .withColumns({"visits": F.lit(0.0), "walkers": F.lit(1.0)})
-    )
+    edges, edge_count = scratch.store_and_count(edges.withColumnRenamed("source", "node"))
+    nodes = edges.select(F.col("target").alias("node")).distinct()
     edges = edges.dropna(subset="node")
     hubs = find_hot_keys(edges, ["node"], edge_count)
-    outgoing = edges.groupBy("node").agg(F.sum("weight").alias("outgoing"))
-    chance = (damping * F.col("weight") / F.col("outgoing")).alias("chance")
-    moves = scratch.store(salted_join(edges, outgoing, ["node"], hubs).select("node", "target", chance))
+    moves = scratch.store(_moves(nodes, edges, hubs, damping))
+    state = nodes.withColumns({"visits": F.lit(0.0), "walkers": F.lit(1.0)})
 
     # Both a node's visits and the total that they are divided by can be off.
     few_enough = tolerance / (2 + tolerance)
@@ -60,20 +54,27 @@ def pagerank(edges: DataFrame, scratch: Scratch, damping: float = 0.85, toleranc
     return state.select("node", (F.col("visits") / all_visits).alias("score"))
 
 
+def _moves(nodes: DataFrame, edges: DataFrame, hubs: list[int], damping: float) -> DataFrame:
+    """The chance of taking each edge, plus a home row per node that carries its figures to the next step."""
+    outgoing = edges.groupBy("node").agg(F.sum("weight").alias("outgoing"))
+    chance = damping * F.col("weight") / F.col("outgoing")
+    onward = salted_join(edges, outgoing, ["node"], hubs).select("node", "target", chance, F.lit(False))
+    home = nodes.select("node", "node", F.lit(0.0), F.lit(True))
+    return onward.union(home).toDF("node", "target", "chance", "is_home")
+
+
 def _walk(state: DataFrame, moves: DataFrame, hubs: list[int]) -> DataFrame:
     """Each node's ``visits``, and the walkers that would be on it after each step."""
-    positions = [state.select("node", "walkers")]
-    for _ in range(_STEPS):
-        moved = salted_join(moves, positions[-1].hint("shuffle_hash"), ["node"], hubs).groupBy(
-            F.col("target").alias("node")
+    walk = state.withColumnRenamed("walkers", _AFTER_STEP[0])
+    carried = {name: F.sum(F.when(F.col("is_home"), F.col(name))).alias(name) for name in ["visits", *_AFTER_STEP]}
+    for before, after in pairwise(_AFTER_STEP):
+        # A hash join uses the shuffled edges as they are; a merge join would sort them again at every step.
+        walk = (
+            salted_join(moves, walk.hint("shuffle_hash"), ["node"], hubs)
+            .groupBy(F.col("target").alias("node"))
+            .agg(*map(carried.get, walk.columns[1:]), F.sum(F.col(before) * F.col("chance")).alias(after))
         )
-        positions.append(moved.agg(F.sum(F.col("walkers") * F.col("chance")).alias("walkers")))
-    tables = {"visits": state.select("node", "visits"), **dict(zip(_AFTER_STEP, positions))}
-    stacked = functools.reduce(
-        DataFrame.union, (table.withColumn("name", F.lit(name)) for name, table in tables.items())
-    )
-    columns = (or_zero(F.sum(F.when(F.col("name") == name, F.col("value")))).alias(name) for name in tables)
-    return stacked.toDF("node", "value", "name").groupBy("node").agg(*columns)
+    return walk
 
 
 def _inner_products() -> Column:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tillscope.functions.arithmetic import or_zero
@@ -27,7 +27,9 @@ def running_totals(rows: DataFrame, order: Sequence[Column], columns: Sequence[s
     added. ``order`` must leave no ties, and the columns must hold no nulls.
     """
     # Range bounds come from a random draw, so the ranges are written down before they are used twice.
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    ranges = Observation()
+    ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    ranged = materialize(ranged.observe(ranges, (or_zero(F.max("_range")) + 1).alias("count")))
 
     # One row per shuffle partition, however large the table: safe to order in one task and to broadcast.
     range_sums = ranged.groupBy("_range").agg(*(F.sum(c).alias(c) for c in columns))
@@ -39,9 +41,11 @@ def running_totals(rows: DataFrame, order: Sequence[Column], columns: Sequence[s
         *(F.sum(c).over(every).alias(f"total_{c}") for c in columns),
     )
 
+    # Each range gets a task of its own; hashing would put several ranges into some tasks and none into others.
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        ranged.join(F.broadcast(offsets), "_range")
+        ranged.repartitionById(ranges.get["count"], "_range")
+        .join(F.broadcast(offsets), "_range")
         .withColumns({f"running_{c}": F.col(f"running_{c}") + F.sum(c).over(so_far) for c in columns})
         .drop("_range")
     )

@@ -30,7 +30,7 @@ def linked_customer_groups(payments: DataFrame) -> DataFrame:
             .join(components, "customer_id", "left")
             .withColumn("component", F.coalesce("component", "customer_id"))
         )
-        members, member_count = scratch.store_and_measure(labelled, F.count("*"))
+        members, member_count = scratch.store_and_count(labelled)
         totals = {
             "group_id": F.min("customer_id"),
             "group_size": F.count("*"),
@@ -69,6 +69,6 @@ def _shared_addresses(payments: DataFrame, scratch: Scratch) -> DataFrame:
         .select("customer_id", fingerprint(F.col("kind"), F.col("text")).alias("address"))
         .distinct()
     )
-    uses, use_count = scratch.store_and_measure(uses, F.count("*"))
+    uses, use_count = scratch.store_and_count(uses)
     totals = {"first_customer": F.min("customer_id"), "customers": F.count("*")}
     return with_group_totals(uses, ["address"], totals, use_count).where(F.col("customers") > 1)

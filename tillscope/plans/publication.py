@@ -4,59 +4,28 @@ import logging
 import operator
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
 from functools import partial
+from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillscope.operators.first_row import FIRST_ROW_COPY, mark_copies, without_first_row_copies
+from tillscope.operators.first_row import without_first_row_copies
 from tillscope.plans.catalog import Report, WriteMode
+from tillscope.plans.inputs import Input, InputPaths, open_inputs
 from tillscope.plans.journal import Journal
-from tillscope.sources.delimited import first_data_row, read_export
-from tillscope.sources.exports import ACTIONS, CITIES, ORDER_LINES, PAYMENTS, Export
+from tillscope.sources.exports import Export
 from tillscope.sources.scratch import Scratch
 from tillscope.sources.sinks import Sink, TableExistsError
-from tillscope.sources.typed import masked_payments, typed_actions, typed_cities, typed_order_lines, typed_payments
 
 logger = logging.getLogger(__name__)
 
-# How each export is typed, and the typed columns that reports get to see.
-_TYPING: dict[Export, Callable[[DataFrame], DataFrame]] = {
-    ACTIONS: typed_actions,
-    PAYMENTS: lambda raw: masked_payments(typed_payments(raw)),
-    ORDER_LINES: typed_order_lines,
-    CITIES: typed_cities,
-}
-_REPORT_COLUMNS = {
-    ACTIONS: ("event_time", "event_day", "event_type", "is_purchase", "brand", "paid", "user_id"),
-    PAYMENTS: (*PAYMENTS.required, "transaction_hour", "is_fraud"),
-    ORDER_LINES: ("brandname", "user_site_province_id", "quantity", "units", "unit_price"),
-    CITIES: CITIES.required,
-}
-
-
-@dataclass(frozen=True)
-class InputPaths:
-    """The raw files or folders, as paths or URIs. Inputs that no chosen report reads may be left out.
-
-    ``hour_column`` is what the header of the payments calls the hour of the day.
-    """
-
-    actions: str | None = None
-    payments: str | None = None
-    order_lines: str | None = None
-    cities: str | None = None
-    hour_column: str = "transaction_hour"
-
 
-@dataclass(frozen=True)
-class Publication:
+class Publication(NamedTuple):
     """The reports that one run wrote, and the records in each input that several of them shared."""
 
-    written: list[str] = field(default_factory=list)
-    records_read: dict[str, int] = field(default_factory=dict)
+    written: list[str]
+    records_read: dict[str, int]
 
 
 def publish(
@@ -75,42 +44,28 @@ def publish(
     With a ``journal``, finished reports are left alone and a half-written one is redone.
     """
     pending = [report for report in reports if not (journal and journal.finished_in_run(report.name))]
-    if not pending:
-        return Publication()
-    readers = {export: [report for report in pending if export in report.needs] for export in _TYPING}
-    readers = {export: its_reports for export, its_reports in readers.items() if its_reports}
-    raw = {export: _open(spark, paths, export, readers[export]) for export in readers}
+    inputs = open_inputs(spark, paths, pending)
     modes = {report.name: _write_mode(report, sink, journal) for report in pending}
-    run = journal.begin_run() if journal else None
-    outcome = Publication()
+    run = journal.begin_run() if journal and pending else None
 
     with Scratch(spark) as scratch:
-
-        def prepare(export: Export) -> DataFrame:
-            rows = _typed(raw[export], export, drop_first_row and any(r.drops_first_row for r in readers[export]))
-            if len(readers[export]) > 1:
-                # Text that several reports need is parsed once, into a narrow Parquet table.
-                rows, outcome.records_read[export.name] = scratch.store_and_measure(rows, F.count("*"))
-                logger.info("Read %d records of %s.", outcome.records_read[export.name], export.name)
-            return rows
+        tables, records_read = _prepare(spark, inputs, drop_first_row, scratch, concurrency)
 
         def write(report: Report) -> None:
             if journal:
                 journal.mark_started(report.name)
-            write_report(report, inputs, sink, modes[report.name])
+            write_report(report, tables, sink, modes[report.name])
             if journal:
                 journal.mark_finished(report.name, run)
 
-        inputs = dict(zip(readers, _side_by_side(spark, prepare, list(readers), concurrency)))
         _side_by_side(spark, write, pending, concurrency)
-    outcome.written.extend(report.name for report in pending)
-    return outcome
+    return Publication([report.name for report in pending], records_read)
 
 
-def write_report(report: Report, inputs: Mapping[Export, DataFrame], sink: Sink, mode: WriteMode | None = None) -> None:
-    """Compute one report from typed inputs and write it, by default in the report's own mode."""
-    tables = [inputs[export] for export in report.needs]
-    rows = report.build(*(map(without_first_row_copies, tables) if report.drops_first_row else tables))
+def write_report(report: Report, tables: Mapping[Export, DataFrame], sink: Sink, mode: WriteMode | None = None) -> None:
+    """Compute one report from typed tables and write it, by default in the report's own mode."""
+    needed = [tables[export] for export in report.needs]
+    rows = report.build(*(map(without_first_row_copies, needed) if report.drops_first_row else needed))
     if (mode or report.mode) is WriteMode.CREATE:
         sink.create(report.table, rows)
     else:
@@ -118,20 +73,6 @@ def write_report(report: Report, inputs: Mapping[Export, DataFrame], sink: Sink,
     logger.info("Published %s to %s.", report.name, report.table)
 
 
-def _open(spark: SparkSession, paths: InputPaths, export: Export, reports: Sequence[Report]) -> DataFrame:
-    path = getattr(paths, export.name)
-    if path is None:
-        raise ValueError(f"Report {reports[0].name} needs the path of the {export.name} input.")
-    needed = {column for report in reports for column in report.needs[export]}
-    header_names = {"transaction_hour": paths.hour_column} if export is PAYMENTS else None
-    return read_export(spark, path, export, needed, header_names)
-
-
-def _typed(raw: DataFrame, export: Export, find_first_row: bool) -> DataFrame:
-    marked = mark_copies(raw, first_data_row(raw, export) if find_first_row else None)
-    return _TYPING[export](marked).select(*_REPORT_COLUMNS[export], FIRST_ROW_COPY)
-
-
 def _write_mode(report: Report, sink: Sink, journal: Journal | None) -> WriteMode:
     """A table that an earlier run left unfinished is ours to replace; any other existing table is not."""
     if report.mode is WriteMode.REPLACE or (journal and journal.was_started(report.name)):
@@ -141,11 +82,30 @@ def _write_mode(report: Report, sink: Sink, journal: Journal | None) -> WriteMod
     return WriteMode.CREATE
 
 
-def _side_by_side(spark: SparkSession, work: Callable, items: Sequence, concurrency: int) -> list:
+def _prepare(
+    spark: SparkSession, inputs: Sequence[Input], drop_first_row: bool, scratch: Scratch, concurrency: int
+) -> tuple[dict[Export, DataFrame], dict[str, int]]:
+    """Type every input. Text that several reports read is parsed and counted once, into a narrow Parquet table."""
+    tables, records_read = {}, {}
+
+    def prepare(source: Input) -> None:
+        rows, name = source.typed(drop_first_row), source.export.name
+        if len(source.reports) > 1:
+            rows, records_read[name] = scratch.store_and_count(rows)
+            logger.info("Read %d records of %s.", records_read[name], name)
+        tables[source.export] = rows
+
+    _side_by_side(spark, prepare, inputs, concurrency)
+    return tables, records_read
+
+
+def _side_by_side(spark: SparkSession, work: Callable, items: Sequence, concurrency: int) -> None:
     """Run independent Spark jobs together, so that the small last stages of one leave no executors idle."""
-    if min(concurrency, len(items)) == 1:
-        return [work(item) for item in items]
+    if min(concurrency, len(items)) <= 1:
+        for item in items:
+            work(item)
+        return
     # Each call is wrapped on its own, so that no two threads share one set of Spark's job properties.
     calls = [partial(inheritable_thread_target(spark)(work), item) for item in items]
     with ThreadPoolExecutor(concurrency) as pool:
-        return list(pool.map(operator.call, calls))
+        list(pool.map(operator.call, calls))

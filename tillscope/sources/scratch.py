@@ -10,6 +10,7 @@ import uuid
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tillscope.sources.files import OwnFolder
 
@@ -63,6 +64,10 @@ class Scratch:
         stored = self.store(rows.observe(observation, measure.alias("measure")))
         return stored, observation.get["measure"]
 
+    def store_and_count(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """Like :meth:`store`, and count the rows in the same pass."""
+        return self.store_and_measure(rows, F.count("*"))
+
 
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)

@@ -6,7 +6,6 @@ from typing import Protocol
 from py4j.protocol import Py4JJavaError
 from pyspark.errors.exceptions.captured import CapturedException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillscope.sources.scratch import Scratch
 from tillscope.sources.stored import StoredTable, conform, require_known_columns
@@ -102,7 +101,7 @@ class JdbcSink:
         rows a second time.
         """
         with Scratch(self._spark) as scratch:
-            rows, expected = scratch.store_and_measure(rows, F.count("*"))
+            rows, expected = scratch.store_and_count(rows)
             for attempt in range(self._ATTEMPTS):
                 self._insert(table, rows, "overwrite" if attempt else mode)
                 if self.read(table).count() == expected:

@@ -106,6 +106,8 @@ class StoredTable:
         version = previous.version + 1
         layer = f"{version:010d}-{uuid.uuid4().hex[:8]}"
         if kept_layers:
+            if self.key != previous.key:
+                raise ValueError(f"The table at {self.path} has the key {previous.key}, not {self.key}.")
             rows = conform(rows, StructType.fromJson(previous.schema))
         if self._partition_by:
             # Rebalancing gives few files per partition, yet splits a large partition over many tasks.
