@@ -25,6 +25,11 @@ def test_publish_with_options_and_refuse_a_second_time(spark, run, shop, tmp_pat
         run(command)
 
 
+def test_a_wrong_path_is_reported_without_a_traceback(run, tmp_path):
+    with pytest.raises(SystemExit, match="Path does not exist"):
+        run(f"publish top-brands --actions {tmp_path}/absent.csv --sink {tmp_path}/out")
+
+
 def test_credentials_come_from_the_environment(run, shop, tmp_path, monkeypatch):
     def open_sink(spark, address, credentials):
         opened.append((address, credentials))

@@ -1,6 +1,6 @@
 """The models against plain baselines on held-out rows, and against leaks from those rows."""
 
-from collections import Counter, defaultdict
+from collections import Counter, defaultdict, namedtuple
 from datetime import date, timedelta
 
 import numpy as np
@@ -47,7 +47,7 @@ def test_payments_are_scored_even_without_history(spark, tmp_path):
     assert 0 < fraud.backtest_fraud_model(payments, f"{tmp_path}/model").rows.first().fraud_score < 1
 
 
-@pytest.mark.parametrize("tables", ["sf0.001", "sf0.1"])
+@pytest.mark.parametrize("tables", ["sf0.001", "sf0.1", "awkward"])
 def test_risk_factors_are_the_penalised_optimum(spark, data_dirs, tables):
     rows = ask(
         data_dirs[tables],
@@ -102,7 +102,7 @@ def test_propensity_ignores_the_future(spark, data_dirs):
     assert_rows(scored.drop("bought"), propensity.purchase_propensity(history).rows.drop("bought"))
 
 
-@pytest.mark.parametrize("tables", ["sf0.01", "sf0.1"])
+@pytest.mark.parametrize("tables", ["sf0.01", "sf0.1", "awkward"])
 def test_segments_are_tight_and_the_saved_model_assigns_new_buyers(spark, data_dirs, tmp_path, tables):
     buyers = segments.cluster_buyers(read_actions(spark, data_dirs[tables]), str(tmp_path))
     assert_rows(
@@ -155,8 +155,9 @@ def test_recommendations_are_unmet_brands_that_beat_popularity(spark, data_dirs,
         assert hits > 1.25 * baseline_hits
 
 
-def test_the_forecast_beats_the_mean_and_ignores_the_future(spark, data_dirs):
-    lines, cities = read_order_lines(spark, data_dirs["sf0.1"]), read_cities(spark, data_dirs["sf0.1"])
+@pytest.mark.parametrize("tables", ["sf0.1", "awkward"])
+def test_the_forecast_beats_the_mean_and_ignores_the_future(spark, data_dirs, tables):
+    lines, cities = read_order_lines(spark, data_dirs[tables]), read_cities(spark, data_dirs[tables])
     daily = """
         SELECT user_site_province_id, order_day, sum(units) FROM typed_order_lines
         WHERE user_site_province_id IN (SELECT dim_province_id FROM cities)
@@ -164,7 +165,7 @@ def test_the_forecast_beats_the_mean_and_ignores_the_future(spark, data_dirs):
         GROUP BY ALL
     """
     units, history = Counter(), Counter()
-    for province, day, total in ask(data_dirs["sf0.1"], daily):
+    for province, day, total in ask(data_dirs[tables], daily):
         units[province, day] = total
         if day < forecast.FORECAST_START:
             history[province] += total
@@ -179,7 +180,9 @@ def test_the_forecast_beats_the_mean_and_ignores_the_future(spark, data_dirs):
     assert result.baseline_error == pytest.approx(
         sum(abs(history[province] / 77 - actual) for province, _, actual, _ in rows)
     )
-    assert result.error < 0.9 * result.baseline_error
+    assert all(guess >= 0 for *_, guess in rows)
+    if tables == "sf0.1":
+        assert result.error < 0.9 * result.baseline_error
 
     blind = forecast.forecast_province_demand(lines.where(F.col("order_day") < forecast.FORECAST_START), cities)
     assert_rows(blind.rows.drop("actual_units"), result.rows.drop("actual_units"))
@@ -205,6 +208,43 @@ def test_planted_anomalies_rank_first_for_the_right_reason(spark, as_if_large):
     assert ranked[-1][1:] == (3, None, 0.0)
 
 
+def test_anomaly_scores_equal_a_payment_by_payment_computation(spark, data_dirs, as_if_large):
+    statement = """
+        WITH sized AS (
+            SELECT *, CASE WHEN transaction_amount > 0 THEN ln(1 + transaction_amount) END AS size,
+                   CASE WHEN transaction_hour IS NOT NULL THEN (time_slot = '23-5')::INTEGER END AS night
+            FROM typed_payments
+        )
+        SELECT line_no, customer_id, ip_address, (size - avg(size) OVER peers) / stddev_pop(size) OVER peers,
+               night, avg(night) OVER peers,
+               CASE WHEN transaction_amount <= 0 THEN avg((transaction_amount <= 0)::INTEGER) OVER peers ELSE 1 END
+        FROM sized WINDOW peers AS (PARTITION BY product_category)
+    """
+    Payment = namedtuple("Payment", "line customer ip z night night_share refund_chance")
+    payments = [Payment(*row) for row in ask(data_dirs["awkward"], statement)]
+
+    def smoothed(values, prior):
+        return np.mean([prior] * 3 + [value for value in values if value is not None])
+
+    def score(payment):
+        others = [p for p in payments if payment.customer and p.customer == payment.customer and p is not payment]
+        amounts, ips = [p.z for p in others if p.z is not None], [p.ip for p in others if p.ip]
+        total = -np.log(payment.refund_chance) + (payment.z or 0) ** 2 / 2
+        if payment.z is not None and amounts:
+            usual = smoothed(amounts, 0)
+            total += (payment.z - usual) ** 2 / (2 * (smoothed(np.square(amounts), 1) - usual**2))
+        if payment.night is not None and payment.customer:
+            chance = smoothed([p.night for p in others], payment.night_share)
+            total -= np.log(chance if payment.night else 1 - chance)
+        if payment.ip and ips and payment.ip not in ips:
+            total -= np.log(smoothed([ips.count(ip) == 1 for ip in ips], 0.5))
+        return total
+
+    scored = anomalies.payment_anomaly_scores(read_payments(spark, data_dirs["awkward"]))
+    expected = {payment.line: score(payment) for payment in payments}
+    assert dict(rows_of(scored, "line_no", "anomaly_score")) == pytest.approx(expected, abs=1e-5)
+
+
 def test_anomalies_hold_more_than_their_share_of_fraud(spark, data_dirs):
     payments = read_payments(spark, data_dirs["sf0.1"])
     scored = anomalies.payment_anomaly_scores(payments.drop("is_fraud", "is_fraudulent"))

@@ -1,0 +1,64 @@
+"""Reading multi-line files in splits of a few dozen bytes, so that records straddle them in every way."""
+
+import csv
+import random
+
+import pytest
+
+from tests import small_shop
+from tests.support import assert_rows
+from tillscope.plans import catalog, jobs
+from tillscope.sources.delimited import read_delimited
+from tillscope.sources.exports import CSV, MULTILINE_CSV
+from tillscope.sources.multiline import LARGEST_WHOLE_FILE_SETTING, needs_splitting, read_in_splits
+from tillscope.sources.scratch import Scratch
+from tillscope.sources.sinks import FolderSink
+
+
+@pytest.fixture
+def read(spark, tmp_path, setting):
+    setting("spark.sql.files.maxPartitionBytes", "97")
+
+    def in_splits():
+        schema = read_delimited(spark, str(tmp_path), MULTILINE_CSV).schema
+        with Scratch(spark) as scratch:
+            return read_in_splits(spark, str(tmp_path), MULTILINE_CSV, schema, scratch).collect()
+
+    return in_splits
+
+
+def test_every_record_comes_back_whole(read, tmp_path):
+    # The fields are made-up jumbles of everything that has a meaning in the format.
+    dice, pieces = random.Random(5), ["a", "山", " ", ",", '"', "\n", "\r\n", "\\", '"\n"']
+    rows = [[str(n), *("".join(dice.choices(pieces, k=dice.randrange(6))) for _ in "ab")] for n in range(400)]
+    files = {"unix.csv": ("\n", "utf-8", rows[:200]), "windows.csv": ("\r\n", "utf-8-sig", rows[200:])}
+    for name, (line_end, encoding, part) in files.items():
+        with open(tmp_path / name, "w", newline="", encoding=encoding) as file:
+            csv.writer(file, lineterminator=line_end).writerows([["id", "first note", "b.c"], *part, []])
+    assert_rows(read(), [[field or None for field in row] for row in rows])
+
+
+@pytest.mark.parametrize("records", ['1,27" screen\n2,24" screen\n', '1,"never closed\n2,b\n'])
+def test_a_stray_quote_fails_instead_of_merging_records(read, tmp_path, records):
+    (tmp_path / "a.csv").write_text(f"id,note\n{records}")
+    with pytest.raises(Exception, match="quote is out of place"):
+        read()
+
+
+def test_different_headers_fail(read, tmp_path):
+    (tmp_path / "a.csv").write_text("id,note\n1,a\n")
+    (tmp_path / "b.csv").write_text("note,id\nb,2\n")
+    with pytest.raises(Exception, match="headers differ"):
+        read()
+
+
+def test_only_huge_multi_line_files_are_split_and_give_the_same_reports(spark, shop, tmp_path, setting):
+    assert not needs_splitting(spark, shop.payments, MULTILINE_CSV)
+    setting(LARGEST_WHOLE_FILE_SETTING, "200")
+    setting("spark.sql.files.maxPartitionBytes", "200")
+    assert needs_splitting(spark, shop.payments, MULTILINE_CSV) and not needs_splitting(spark, shop.actions, CSV)
+
+    sink = FolderSink(spark, tmp_path / "reports")
+    assert jobs.publish_fraud_reports(spark, shop.payments, sink).records_read == {"payments": 10}
+    for report in catalog.FRAUD_REPORTS:
+        assert_rows(report.read(sink), small_shop.REPORTS[report.name])

@@ -63,6 +63,10 @@ def test_filter_and_columns_reach_the_scan(spark, data_dir):
     assert "TakeOrderedAndProject" in plan
 
 
+def test_the_day_of_hourly_revenue_reaches_the_scan(spark, data_dir):
+    assert "StringContains(event_time,2019-11-12)" in plan_of(reports.hourly_revenue(read_actions(spark, data_dir)))
+
+
 def test_times_are_parsed_once(spark, data_dir):
     assert plan_of(QUERIES["user_visits"](spark, data_dir)).count("regexp_extract") == 1
 

@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from tillscope.plans import jobs
@@ -18,6 +19,7 @@ from tillscope.sales.views import answer
 from tillscope.session import start_session
 from tillscope.sources.delimited import MissingColumnsError, read_export
 from tillscope.sources.exports import ACTIONS, CITIES, EXPORTS, ORDER_LINES, PAYMENTS, Export
+from tillscope.sources.scratch import Scratch
 from tillscope.sources.sinks import Sink, TableExistsError, open_sink
 from tillscope.sources.tables import import_export, read_cities, read_order_lines
 from tillscope.sources.typed import typed_actions, typed_cities
@@ -66,7 +68,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         options["sink"] = open_sink(spark, options["sink"], credentials)
     try:
         job(spark, **options)
-    except (MissingColumnsError, TableExistsError, DataCheckError) as refusal:
+    except (AnalysisException, DataCheckError, MissingColumnsError, TableExistsError) as refusal:
         raise SystemExit(f"{name}: {refusal}") from refusal
 
 
@@ -106,8 +108,9 @@ def _merge_actions(merge: Callable, spark: SparkSession, actions: str, delivery:
 
 def _merge_payments(spark: SparkSession, payments: str, delivery: str, table_path: str, quarantine_path: str) -> None:
     """Merge new and corrected payments into a table with one row per transaction."""
-    raw = read_export(spark, payments, PAYMENTS, needed=(*PAYMENTS.required, "line_no"))
-    merges.merge_payments(raw, delivery, table_path, quarantine_path)
+    with Scratch(spark) as scratch:
+        raw = read_export(spark, payments, PAYMENTS, needed=(*PAYMENTS.required, "line_no"), scratch=scratch)
+        merges.merge_payments(raw, delivery, table_path, quarantine_path)
 
 
 def _stream(

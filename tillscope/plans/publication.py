@@ -44,11 +44,11 @@ def publish(
     With a ``journal``, finished reports are left alone and a half-written one is redone.
     """
     pending = [report for report in reports if not (journal and journal.finished_in_run(report.name))]
-    inputs = open_inputs(spark, paths, pending)
     modes = {report.name: _write_mode(report, sink, journal) for report in pending}
-    run = journal.begin_run() if journal and pending else None
 
     with Scratch(spark) as scratch:
+        inputs = open_inputs(spark, paths, pending, scratch)
+        run = journal.begin_run() if journal and pending else None
         tables, records_read = _prepare(spark, inputs, drop_first_row, scratch, concurrency)
 
         def write(report: Report) -> None:

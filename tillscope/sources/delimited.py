@@ -1,6 +1,6 @@
 """Delimited text with a header, on any path or file system URI that Spark can read."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -10,6 +10,7 @@ from tillscope.operators.first_row import first_numbered_row
 from tillscope.operators.totals import running_totals
 from tillscope.sources.exports import BOOKKEEPING_TYPES, Export, TextFormat
 from tillscope.sources.files import escape_glob
+from tillscope.sources.multiline import needs_splitting, read_in_splits
 from tillscope.sources.scratch import Scratch
 
 _BUILT_IN_ENCODINGS = {"US-ASCII", "ISO-8859-1", "UTF-8", "UTF-16", "UTF-16BE", "UTF-16LE", "UTF-32"}
@@ -46,20 +47,32 @@ def read_delimited(spark: SparkSession, path: str, text_format: TextFormat) -> D
     return spark.read.options(**csv_options(spark, text_format)).csv(path)
 
 
-def write_delimited(rows: DataFrame, path: str, text_format: TextFormat) -> None:
-    """Write rows to a new folder so that :func:`read_delimited` gets the same text back."""
-    rows.write.options(**csv_options(rows.sparkSession, text_format)).csv(path)
+def write_delimited(rows: DataFrame, path: str, text_format: TextFormat, records_per_file: int = 500_000) -> None:
+    """Write rows to a new folder so that :func:`read_delimited` gets the same text back.
+
+    Files are kept short because Spark reads each multi-line file in a single task.
+    """
+    rows.write.options(**csv_options(rows.sparkSession, text_format), maxRecordsPerFile=records_per_file).csv(path)
 
 
 def read_export(
     spark: SparkSession,
     path: str,
     export: Export,
-    needed: Iterable[str] | None = None,
+    needed: Collection[str] | None = None,
     header_names: Mapping[str, str] | None = None,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
-    """Read the text files of an export as its raw table; see :func:`bind_columns`."""
-    return bind_columns(read_delimited(spark, path, export.text_format), export, needed, header_names)
+    """Read the text files of an export as its raw table; see :func:`bind_columns`.
+
+    Given a ``scratch`` to work in, huge multi-line files are read by many tasks each.
+    """
+    table = read_delimited(spark, path, export.text_format)
+    raw = bind_columns(table, export, needed, header_names)
+    if scratch and needs_splitting(spark, path, export.text_format):
+        table = read_in_splits(spark, path, export.text_format, table.schema, scratch)
+        return bind_columns(table, export, needed, header_names)
+    return raw
 
 
 def first_data_row(raw: DataFrame, export: Export) -> Row | None:
@@ -75,13 +88,14 @@ def first_data_row(raw: DataFrame, export: Export) -> Row | None:
     return next((top for top in tops if top is not None), None)
 
 
-def with_record_numbers(raw: DataFrame, scratch: Scratch) -> DataFrame:
-    """Fill in ``line_no`` if the files have none: from 1, down each file, taking the files by name.
+def read_numbered_export(spark: SparkSession, path: str, export: Export, scratch: Scratch) -> DataFrame:
+    """Read an export, and fill in ``line_no`` if its files have none: from 1, down each file, taking them by name.
 
     Only the size of each input split is added up; the records themselves need no sorting.
     """
-    if "line_no" not in raw.columns or _is_numbered(raw):
-        return raw
+    raw = read_export(spark, path, export)
+    if "line_no" not in export.columns or _is_numbered(raw):
+        return read_export(spark, path, export, scratch=scratch)
     split = {"_file": F.col("_metadata.file_path"), "_offset": F.col("_metadata.file_block_start")}
     placed = scratch.store(raw.withColumns({**split, "line_no": F.monotonically_increasing_id()}))
     splits = placed.groupBy(*split).agg(F.count("*").alias("records"), F.max("line_no").alias("last_id"))
@@ -94,7 +108,7 @@ def with_record_numbers(raw: DataFrame, scratch: Scratch) -> DataFrame:
 def bind_columns(
     rows: DataFrame,
     export: Export,
-    needed: Iterable[str] | None = None,
+    needed: Collection[str] | None = None,
     header_names: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Match an input's columns to those of an export by name, in any order and any letter case.

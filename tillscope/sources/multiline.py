@@ -1,0 +1,112 @@
+"""Parallel reading of huge files whose quoted fields hold line breaks.
+
+Spark reads such a file in one task, because a task that starts in the middle cannot tell whether it is
+inside a field. But a line break ends a record exactly when an even number of quotes precedes it. So the
+file is read as plain lines, which any task can do, and a running count of quotes puts them back together.
+"""
+
+import re
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tillscope.functions.arithmetic import or_zero
+from tillscope.operators.filters import readable
+from tillscope.sources.exports import TextFormat
+from tillscope.sources.scratch import Scratch
+
+LARGEST_WHOLE_FILE_SETTING = "spark.tillscope.largestWholeFileBytes"
+_ALWAYS_WHOLE_BYTES = 2**30
+
+# Splitting takes a written table and two shuffles: about this many times the work of a plain read.
+_SPLITTING_COST = 10
+
+
+def needs_splitting(spark: SparkSession, path: str, text_format: TextFormat) -> bool:
+    """Whether a multi-line file is too large for one task. Only UTF-8 with doubled quotes can be split.
+
+    A file is too large if its task would outlast the whole cluster splitting all the files, unless
+    ``spark.tillscope.largestWholeFileBytes`` sets a fixed limit.
+    """
+    if not (text_format.multiline and text_format.encoding.upper() == "UTF-8" and text_format.escape == '"'):
+        return False
+    files = spark.read.format("binaryFile").load(path)
+    largest, total = files.agg(or_zero(F.max("length")), or_zero(F.sum("length"))).first()
+    break_even = max(_ALWAYS_WHOLE_BYTES, _SPLITTING_COST * total // spark.sparkContext.defaultParallelism)
+    return largest > int(spark.conf.get(LARGEST_WHOLE_FILE_SETTING, str(break_even)))
+
+
+def read_in_splits(
+    spark: SparkSession, path: str, text_format: TextFormat, schema: StructType, scratch: Scratch
+) -> DataFrame:
+    """Read files whose headers name the text columns of ``schema``. A record must be shorter than an input split.
+
+    A quote outside a quoted field would upset the count, so it fails the job rather than merging records.
+    The result can be used until ``scratch`` is closed.
+    """
+    fields = F.from_csv("text", schema.toDDL(), {"sep": text_format.separator, "escape": text_format.escape})
+    parsed = readable(_records(spark, path, text_format, scratch).withColumn("fields", fields), "fields")
+    header = F.struct(*(F.lit(name).alias(name) for name in schema.names))
+    is_data = F.when(~F.col("is_header"), True).when(F.col("fields") == header, False)
+    return parsed.where(is_data.otherwise(F.raise_error("The files' headers differ."))).select("fields.*")
+
+
+def _records(spark: SparkSession, path: str, text_format: TextFormat, scratch: Scratch) -> DataFrame:
+    """The ``text`` of every record, and whether it ``is_header``."""
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("position"),
+        (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))).alias("quotes"),
+        "value",
+    )
+    # The lines are written down because they are used twice, and a second scan might be split differently.
+    numbered = _number_records(scratch.store(lines))
+    in_order = F.sort_array(F.collect_list(F.struct("split", "position", "value")))["value"]
+    records = numbered.groupBy("file", "home_split", "record").agg(
+        F.rtrim(F.array_join(in_order, "\n"), F.lit("\r")).alias("text"),
+        F.bool_or("opens_file").alias("is_header"),
+    )
+
+    separator = re.escape(text_format.separator)
+    field = f'(?:(?:"[^"]*+")++|[^"\\n{separator}]*+)'
+    well_formed = F.col("text").rlike(rf"^{field}(?:{separator}{field})*+\z")
+    complaint = F.raise_error(F.concat(F.lit("A quote is out of place in "), "file"))
+    checked = F.when(well_formed, F.col("text")).otherwise(complaint)
+    return records.where(F.col("text") != "").select(checked.alias("text"), "is_header")
+
+
+def _number_records(lines: DataFrame) -> DataFrame:
+    """Give each line its record: the ``home_split`` where that starts, and its number from that split's end.
+
+    Counting from the end makes the record that runs on into the next split number 0, which that split knows too.
+    """
+    earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (
+        lines.groupBy("file", "split")
+        .agg(F.sum("quotes").alias("quotes"))
+        .select(
+            "file",
+            "split",
+            or_zero(F.sum("quotes").over(earlier)).alias("quotes_before"),
+            F.max("split").over(earlier).alias("previous_split"),
+        )
+    )
+
+    downwards = Window.partitionBy("file", "split").orderBy("position")
+    whole_split = downwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counted = lines.join(splits, ["file", "split"]).withColumn(
+        "quotes_so_far", F.col("quotes_before") + F.sum("quotes").over(downwards)
+    )
+    starts = ((F.col("quotes_so_far") - F.col("quotes")) % 2 == 0).cast("int")
+    ends = (F.col("quotes_so_far") % 2 == 0).cast("int")
+    runs_on = F.sum(starts).over(downwards) == 0
+    ends_from_here = F.sum(ends).over(whole_split) - F.sum(ends).over(downwards) + ends
+    return counted.withColumns(
+        {
+            "home_split": F.when(runs_on, F.col("previous_split")).otherwise(F.col("split")),
+            "record": F.when(runs_on, 0).otherwise(ends_from_here),
+            "opens_file": (F.col("split") == 0) & (F.row_number().over(downwards) == 1),
+        }
+    )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillscope.sources.delimited import read_export, with_record_numbers
+from tillscope.sources.delimited import read_numbered_export
 from tillscope.sources.exports import ACTIONS, CITIES, ORDER_LINES, PAYMENT_UPDATES, PAYMENTS, Export
 from tillscope.sources.scratch import Scratch
 from tillscope.sources.typed import typed_actions, typed_cities, typed_order_lines, typed_payments
@@ -11,7 +11,7 @@ from tillscope.sources.typed import typed_actions, typed_cities, typed_order_lin
 def import_export(spark: SparkSession, input_path: str, data_dir: str, export: Export) -> None:
     """Add an export's text files to a data folder as a new raw table."""
     with Scratch(spark) as scratch:
-        with_record_numbers(read_export(spark, input_path, export), scratch).write.parquet(_path(data_dir, export))
+        read_numbered_export(spark, input_path, export, scratch).write.parquet(_path(data_dir, export))
 
 
 def read_raw(spark: SparkSession, data_dir: str, export: Export) -> DataFrame:

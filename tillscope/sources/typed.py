@@ -22,6 +22,7 @@ def typed_actions(raw: DataFrame) -> DataFrame:
     Purchases and cart removals are matched by substring, so ``repurchase`` is a purchase; views and
     carts must match exactly. ``paid`` is the price of a purchase, and null for other actions, whose
     prices then need no parsing. ``bad_price`` marks a price that was given but could not be read.
+    ``event_time`` stays as it was written.
     """
     return raw.withColumns(_action_columns())
 
@@ -57,7 +58,7 @@ def _action_columns() -> dict[str, Column]:
     event_type, price = F.col("event_type"), parse_number(F.col("price"))
     is_purchase = event_type.contains("purchase")
     return {
-        **_texts("event_time", "event_type", "product_id", "category_code", "brand", "user_id", "user_session"),
+        **_texts("event_type", "product_id", "category_code", "brand", "user_id", "user_session"),
         "price": price,
         "bad_price": blank_to_null(F.col("price")).isNotNull() & price.isNull(),
         "is_view": event_type == "view",

@@ -20,6 +20,7 @@ def statement_of(function: Callable) -> str | None:
 def with_typed_tables(statement: str) -> str:
     """Make a statement self-contained, by putting the definitions of the typed tables in front of it."""
     definitions = (resources.files("tillscope.sources") / "sql" / "typed_tables.sql").read_text(encoding="utf-8")
+    statement = statement.lstrip()
     if statement.startswith("WITH "):
         return f"{definitions.rstrip()},\n{statement.removeprefix('WITH ')}"
     return definitions + statement
