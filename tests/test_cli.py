@@ -65,3 +65,8 @@ def test_query_writes_or_shows_its_result(spark, run, data_dirs, tmp_path, capsy
     for tables, answer in [("sf0.001", "true"), ("empty", "false")]:
         run(f"query sql --data-dir {data_dirs[tables]} --statement", "SELECT count(*) > 0 AS any_sales FROM sales")
         assert answer in capsys.readouterr().out
+
+
+def test_a_query_takes_its_own_options(spark, run, data_dirs, tmp_path):
+    run(f"query approx-active-users --data-dir {data_dirs['sf0.001']} --sketch-path {tmp_path}/sketches")
+    assert "users" in StoredTable(spark, tmp_path / "sketches").read().columns

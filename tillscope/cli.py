@@ -51,6 +51,7 @@ _OPTIONS = {
     "sink": {"help": "a jdbc: URL, or a folder"},
     "journal_path": {"help": "a folder that records progress, so that the same command can finish a broken run"},
     "delivery": {"help": "a name for this delivery; a name that was merged before is ignored"},
+    "model_path": {"help": "a new folder to save the model in"},
     "output_path": {"help": "a new Parquet folder for the result; without it the first rows are shown"},
 }
 
@@ -63,7 +64,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger("tillscope").setLevel(logging.INFO)
 
     spark = spark or start_session(name)
-    if "sink" in options:
+    if options.get("sink") is not None:
         credentials = {key: os.environ[var] for key, var in CREDENTIAL_VARIABLES.items() if var in os.environ}
         options["sink"] = open_sink(spark, options["sink"], credentials)
     try:
@@ -139,8 +140,8 @@ def _stream_province_sales(
     _stream(start, ORDER_LINES, spark, inbox, live_path, interval, files_per_batch)
 
 
-def _query(query: Callable, spark: SparkSession, data_dir: str, output_path: str | None = None) -> None:
-    result = query(spark, data_dir)
+def _query(query: Callable, spark: SparkSession, data_dir: str, output_path: str | None = None, **options) -> None:
+    result = query(spark, data_dir, **options)
     if output_path:
         result.write.parquet(output_path)
     else:
@@ -223,6 +224,11 @@ def _parser() -> argparse.ArgumentParser:
 def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     """Each parameter after the session becomes an option, which is required unless it has a default."""
     command.set_defaults(job=job, job_name=command.prog)
-    for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
+    _, *parameters = inspect.signature(job).parameters.values()
+    if parameters[-1].kind is inspect.Parameter.VAR_KEYWORD:
+        # These are passed on to a query, after its session and data folder.
+        _, _, *own = inspect.signature(job.args[0]).parameters.values()
+        parameters[-1:] = own
+    for parameter in parameters:
         need = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
-        command.add_argument(f"--{name.replace('_', '-')}", **need, **_OPTIONS.get(name, {}))
+        command.add_argument(f"--{parameter.name.replace('_', '-')}", **need, **_OPTIONS.get(parameter.name, {}))

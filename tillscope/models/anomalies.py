@@ -79,9 +79,8 @@ def _with_habits(payments: DataFrame, scratch: Scratch) -> DataFrame:
         "located": F.when(has_ip, F.count("*")),
         "one_off_ips": F.when(has_ip, F.count("*") == 1).cast("int"),
     }
-    by_ip = scratch.store(
-        standardised.groupBy("customer_id", "ip_address").agg(*(v.alias(n) for n, v in habits.items()))
-    )
+    totals = [total.alias(name) for name, total in habits.items()]
+    by_ip = scratch.store(standardised.groupBy("customer_id", "ip_address").agg(*totals))
     by_customer = by_ip.groupBy("customer_id").agg(*(F.sum(name).alias(name) for name in habits))
     ips = by_ip.select("customer_id", "ip_address", F.col("one_off_ips").alias("one_off_ip"))
     return attach(attach(standardised, ips, "customer_id", "ip_address"), by_customer, "customer_id")

@@ -4,6 +4,9 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Later digits of a fitted value depend on the order in which partial sums happened to be added.
+STABLE_DIGITS = 6
+
 
 def with_prior(examples: DataFrame) -> DataFrame:
     """Add one featureless example of each ``label``, as Laplace smoothing does.

@@ -92,7 +92,8 @@ def _national_index(daily: DataFrame) -> DataFrame:
     )
     swing = F.try_divide("lines", "typical") - 1
     damped = F.signum(swing) * F.least(F.abs(swing), F.lit(_LARGEST_SWING))
-    period, time = Window.partitionBy(), F.unix_date("day")
+    period = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    time = F.unix_date("day")
     trend = F.regr_intercept(damped, time).over(period) + F.regr_slope(damped, time).over(period) * time
     index = F.try_divide(F.col("typical") * (1 + or_zero(trend)), F.avg("lines").over(period))
     return national.select("day", index.alias("index"))

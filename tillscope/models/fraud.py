@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.bands import band_by_range
-from tillscope.models.classification import area_under_roc, with_prior
+from tillscope.models.classification import STABLE_DIGITS, area_under_roc, with_prior
 from tillscope.operators.filters import readable
 from tillscope.payments.bands import AGE_BANDS, account_band, amount_band, time_slot
 from tillscope.sources.scratch import Scratch, materialize
@@ -58,7 +58,8 @@ def score_payments(payments: DataFrame, model_path: str) -> DataFrame:
     """Give every payment a ``fraud_score`` from 0 to 1 with a saved model. Its ``label`` plays no part."""
     features = _features()
     scored = LogisticRegressionModel.load(model_path).transform(_hashed(payments.withColumns(features), features))
-    return scored.select("line_no", _label().alias("label"), vector_to_array("probability")[1].alias("fraud_score"))
+    score = F.round(vector_to_array("probability")[1], STABLE_DIGITS)
+    return scored.select("line_no", _label().alias("label"), score.alias("fraud_score"))
 
 
 def backtest_fraud_model(payments: DataFrame, model_path: str, first_scored_day: date = SCORING_START) -> FraudScores:

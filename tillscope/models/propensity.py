@@ -9,11 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.arithmetic import linear_score, or_zero
-from tillscope.models.classification import area_under_roc, with_prior
+from tillscope.models.classification import STABLE_DIGITS, area_under_roc, with_prior
 from tillscope.sources.scratch import materialize
 
 PREDICTION_START = date(2019, 11, 24)
-_COEFFICIENT_DIGITS = 6
 
 
 class Propensities(NamedTuple):
@@ -54,9 +53,8 @@ def purchase_propensity(actions: DataFrame, first_day: date = PREDICTION_START,
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(with_prior(examples).fillna(0))
     model = LogisticRegression(family="binomial", regParam=0.02, tol=1e-5).fit(vectors)
 
-    # Rounding removes the last digits, which depend on the order in which partial sums were added.
-    weights = dict(zip(features, model.coefficients.toArray().round(_COEFFICIENT_DIGITS).tolist()))
-    log_odds = linear_score(weights, round(model.intercept, _COEFFICIENT_DIGITS))
+    weights = dict(zip(features, model.coefficients.toArray().round(STABLE_DIGITS).tolist()))
+    log_odds = linear_score(weights, round(model.intercept, STABLE_DIGITS))
     scored = (
         users.select("user_id", "current.*")
         .withColumns(features)

@@ -110,8 +110,7 @@ def _first_unmet(members: DataFrame, scores: DataFrame, met: DataFrame, met_coun
 def _count_hits(discoveries: DataFrame, recommended: DataFrame, baseline: DataFrame) -> tuple[int, int, int]:
     """The users with a discovery, and those for whom each of the two lists foresaw one."""
     for name, picks in {"hit": recommended, "baseline_hit": baseline}.items():
-        discoveries = discoveries.join(
-            picks.select("user_id", "brand", F.lit(True).alias(name)), ["user_id", "brand"], "left"
-        )
+        foreseen = picks.select("user_id", "brand", F.lit(True).alias(name))
+        discoveries = discoveries.join(foreseen, ["user_id", "brand"], "left")
     users = discoveries.groupBy("user_id").agg(F.max("hit").alias("hit"), F.max("baseline_hit").alias("baseline_hit"))
     return tuple(users.agg(F.count("*"), F.count("hit"), F.count("baseline_hit")).first())

@@ -1,6 +1,7 @@
 """Shortest distances between members that are linked by the groups they share."""
 
 import functools
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,12 +26,22 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame, scratch: Scratch
         return crossed.groupBy(end).agg(F.min("source").alias("source"))
 
     levels: list[DataFrame] = []
-    reached = sources.select("member", F.col("member").alias("source"))
+    reached, finished = sources.select("member", F.col("member").alias("source")), 0
     while True:
         level, level_size = scratch.store_and_count(reached.withColumn("hops", F.lit(len(levels))))
-        levels.append(level)
         if not level_size:
-            return functools.reduce(DataFrame.unionByName, levels)
+            return _together([*levels, level])
+        if finished > size / 2:
+            # Every hop scans the memberships, so those of finished members are dropped once they are many.
+            with_hops = salted_join(memberships, _together(levels), ["member"], hot["member"], "left")
+            memberships, size = scratch.store_and_count(with_hops.where(F.isnull("hops")).select("member", "group"))
+            finished = 0
+        levels.append(level)
+        finished += level_size
         # Links run both ways, so a neighbour that is not new can only be in the last two levels.
-        recent = functools.reduce(DataFrame.unionByName, levels[-2:]).select("member")
-        reached = cross(cross(level, "member", "group"), "group", "member").join(recent, "member", "left_anti")
+        neighbours = cross(cross(level, "member", "group"), "group", "member")
+        reached = neighbours.join(_together(levels[-2:]), "member", "left_anti")
+
+
+def _together(levels: Sequence[DataFrame]) -> DataFrame:
+    return functools.reduce(DataFrame.unionByName, levels)

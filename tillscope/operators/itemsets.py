@@ -67,6 +67,7 @@ def _narrow_baskets(memberships: DataFrame, row_count: int, sizes: DataFrame, ne
         .where(F.col("item_baskets") >= needed)
     )
     hot_items = find_hot_keys(memberships, ["item"], row_count)
+    # A list holds only frequent items, of which there are at most ``one_in`` times the mean basket size.
     return (
         salted_join(marked.where(F.col("bit").isNull()), frequent_items, ["item"], hot_items)
         .groupBy("basket")

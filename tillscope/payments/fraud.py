@@ -45,9 +45,8 @@ def daily_fraud_trend(payments: DataFrame) -> DataFrame:
     """Each category's payments and frauds per day, and over that day and the six calendar days before."""
     days = readable(payments, "payment_day").groupBy("product_category", "payment_day").agg(*fraud_counts())
     week = Window.partitionBy("product_category").orderBy(F.unix_date("payment_day")).rangeBetween(-6, 0)
-    return days.withColumns(
-        {"payments_7d": F.sum("payment_count").over(week), "frauds_7d": F.sum("frauds").over(week)}
-    ).withColumn("fraud_rate_7d", F.col("frauds_7d") / F.col("payments_7d"))
+    total, frauds = F.sum("payment_count").over(week), F.sum("frauds").over(week)
+    return days.withColumns({"payments_7d": total, "frauds_7d": frauds, "fraud_rate_7d": frauds / total})
 
 
 def amount_threshold_curve(payments: DataFrame) -> DataFrame:

@@ -37,9 +37,8 @@ def linked_customer_groups(payments: DataFrame) -> DataFrame:
             "group_payments": F.sum("payment_count"),
             "group_frauds": F.sum("frauds"),
         }
-        return materialize(
-            with_group_totals(members, ["component"], totals, member_count).select("customer_id", *totals)
-        )
+        grouped = with_group_totals(members, ["component"], totals, member_count)
+        return materialize(grouped.select("customer_id", *totals))
 
 
 def fraud_link_distance(payments: DataFrame) -> DataFrame:

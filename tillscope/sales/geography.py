@@ -33,9 +33,8 @@ def province_lookup(cities: DataFrame) -> DataFrame:
 
 def with_province(rows: DataFrame, cities: DataFrame) -> DataFrame:
     """Add the ``province`` name for ``user_site_province_id``, or null. Every row is kept exactly once."""
-    names = cities.groupBy(F.col("dim_province_id").alias("user_site_province_id")).agg(
-        _first_given_name().alias("province")
-    )
+    province_id = F.col("dim_province_id").alias("user_site_province_id")
+    names = cities.groupBy(province_id).agg(_first_given_name().alias("province"))
     return rows.join(names, "user_site_province_id", "left")
 
 

@@ -46,9 +46,8 @@ def top_brands_by_province(lines: DataFrame, cities: DataFrame, k: int = 5) -> D
     sales = with_province(by_id, cities).dropna(subset="province").groupBy("province", "brandname").agg(units)
     brand_units = F.sum("units").over(Window.partitionBy("brandname"))
     province_units = F.sum("units").over(Window.partitionBy("province"))
-    shares = sales.withColumn("national_share", F.try_divide(brand_units, grand_total(sales, "units"))).withColumn(
-        "local_share", F.try_divide("units", province_units)
-    )
+    national = sales.withColumn("national_share", F.try_divide(brand_units, grand_total(sales, "units")))
+    shares = national.withColumn("local_share", F.try_divide("units", province_units))
     best = top_k_per_group(shares, ["province"], k, largest_first("units", "brandname"), "brand_rank")
     return best.select("province", "brand_rank", "brandname", "units", "local_share", "national_share")
 

@@ -89,8 +89,8 @@ def product_browse_rank(actions: DataFrame, damping: float = 0.85, tolerance: fl
     views = timed_actions(actions.where("is_view"), "user_session", "product_id")
     distinct_views = views.select("user_session", "second", "product_id").distinct()
     steps = with_previous(framed(distinct_views, HOUR), ["user_session"], "product_id")
-    edges = steps.groupBy(
-        F.nullif("previous_product_id", "product_id").alias("source"), F.col("product_id").alias("target")
-    ).agg(F.count("*").alias("weight"))
+    # A session's first view, or one more view of the same product, has no source and only introduces a product.
+    source = F.nullif("previous_product_id", "product_id").alias("source")
+    edges = steps.groupBy(source, F.col("product_id").alias("target")).agg(F.count("*").alias("weight"))
     with Scratch(actions.sparkSession) as scratch:
         return materialize(pagerank(edges, scratch, damping, tolerance).toDF("product_id", "score"))

@@ -27,9 +27,8 @@ def merge_user_totals(actions: DataFrame, delivery: str, table_path: str) -> Dat
     """
     table = StoredTable(actions.sparkSession, table_path, key=["user_id"])
     arrived = user_totals(actions).withColumn("deliveries", F.lit(1))
-    _accumulate(
-        table, arrived, delivery, {"last_day": F.greatest, "purchases": _add, "spend": _add, "deliveries": _add}
-    )
+    combiners = {"last_day": F.greatest, "purchases": _add, "spend": _add, "deliveries": _add}
+    _accumulate(table, arrived, delivery, combiners)
     return table.read().withColumn("spend", round_total(F.col("spend")))
 
 
