@@ -20,6 +20,11 @@ class Folder:
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._file_system = self._hadoop_path(self.path).getFileSystem(settings)
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, with the file system that a bare path stands for."""
+        return self._file_system.makeQualified(self._hadoop_path(self.path)).toString()
+
     def has(self, name: str) -> bool:
         """Whether the folder holds an entry of that name."""
         return self._file_system.exists(self._child(name))
@@ -59,6 +64,8 @@ class OwnFolder(Folder):
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
 
-    def remove(self) -> None:
-        """Remove the folder and everything in it."""
-        self._file_system.delete(self._hadoop_path(self.path), True)
+    def remove(self, name: str = "") -> None:
+        """Remove one entry of the folder, or else the folder and everything in it."""
+        if "/" in name or name == "..":
+            raise ValueError(f"{name!r} is not the name of an entry.")
+        self._file_system.delete(self._child(name), True)

@@ -47,6 +47,7 @@ class Scratch:
 
     def __init__(self, spark: SparkSession):
         self._folder = OwnFolder(spark, shared_root(spark), "scratch")
+        self.path = self._folder.path
 
     def __enter__(self) -> Self:
         return self
@@ -56,7 +57,7 @@ class Scratch:
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once and read them back."""
-        return _write_and_read(rows, f"{self._folder.path}/{uuid.uuid4().hex}")
+        return _write_and_read(rows, f"{self.path}/{uuid.uuid4().hex}")
 
     def store_and_measure(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, object]:
         """Like :meth:`store`, and evaluate one aggregate over the rows in the same pass."""
