@@ -11,7 +11,6 @@ belongs to the shard of its first word. A word too frequent for one shard is spr
 
 import json
 import uuid
-from dataclasses import asdict, dataclass, replace
 from functools import partial
 from typing import NamedTuple, Self
 
@@ -50,9 +49,8 @@ _SPREAD_WORDS_PER_SHARD = 4
 _SCORES = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
 
 
-@dataclass(frozen=True)
-class LanguageModel:
-    """A trained model in the folder ``path``.
+class Manifest(NamedTuple):
+    """What every task knows of a model.
 
     Word ids run from 1 by falling count, and 0 is an unknown word. The spread words have the first ids. Their
     successors lie in many shards, so their back-offs are kept here; there are at most four of them per shard.
@@ -65,6 +63,13 @@ class LanguageModel:
     shard_files: list[str | None]
     spread_backoffs: list[int]
 
+
+class LanguageModel:
+    """A trained model: a folder with a vocabulary table, a file for each shard of the trie, and a manifest."""
+
+    def __init__(self, manifest: Manifest):
+        self.manifest = manifest
+
     @classmethod
     def train(
         cls,
@@ -94,9 +99,9 @@ class LanguageModel:
             shards = shard_count(spark, tokens, shard_tokens)
             spread = vocabulary.where(F.col("count") > tokens / (shards * _SPREAD_WORDS_PER_SHARD))
             spread_counts = np.array(sorted((row["count"] for row in spread.collect()), reverse=True), np.int64)
-            model = cls(folder.uri, order, tokens, distinct, [None] * shards, [0] * len(spread_counts))
+            model = Manifest(folder.uri, order, tokens, distinct, [None] * shards, [0] * len(spread_counts))
             built = workspace.store(
-                model._deal_ngrams(blocks.join(_word_values(vocabulary)), counted=True).mapInArrow(
+                _deal_ngrams(model, blocks.join(_word_values(vocabulary)), counted=True).mapInArrow(
                     partial(_build_shard, model, discount, spread_counts),
                     "shard int, file string, successors map<long, long>",
                 )
@@ -105,19 +110,18 @@ class LanguageModel:
             successors = dict(built.select(F.explode("successors")).groupBy("key").sum("value").collect())
 
         fanouts = np.array([successors[word] for word in range(1, len(spread_counts) + 1)])
-        model = replace(
-            model,
+        model = model._replace(
             shard_files=[files.get(shard) for shard in range(shards)],
             spread_backoffs=quantise(discount * fanouts / spread_counts).tolist(),
         )
-        folder.create_text(_MANIFEST, json.dumps(asdict(model)))
-        return model
+        folder.create_text(_MANIFEST, json.dumps(model._asdict()))
+        return cls(model)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """The model that :meth:`train` saved, also after its folder was moved."""
         folder = Folder(spark, path)
-        return cls(**json.loads(folder.read_text(_MANIFEST)) | {"path": folder.uri})
+        return cls(Manifest(**json.loads(folder.read_text(_MANIFEST)))._replace(path=folder.uri))
 
     def score(self, docs: DataFrame, block_bytes: int = _BLOCK_BYTES) -> DataFrame:
         """Score whole texts.
@@ -127,21 +131,22 @@ class LanguageModel:
         input row, also where ids are null or repeated. A null or empty text is just an end token. Other columns
         are ignored.
         """
-        spark = docs.sparkSession
-        codes = [f"{kind}_{depth}" for depth in range(1, self.order) for kind in ("probabilities", "backoffs")]
+        spark, model = docs.sparkSession, self.manifest
+        codes = [f"{kind}_{depth}" for depth in range(1, model.order) for kind in ("probabilities", "backoffs")]
         with Workspace(spark) as workspace:
-            vocabulary = _word_values(_read_vocabulary(spark, self.path))
+            vocabulary = _word_values(_read_vocabulary(spark, model.path))
             blocks = _word_blocks(docs, workspace, block_bytes).join(vocabulary)
-            questions = self._deal_ngrams(blocks, counted=False)
-            answers = workspace.store(questions.mapInArrow(partial(_answer, self), _message_schema(codes)))
+            questions = _deal_ngrams(model, blocks, counted=False)
+            answers = workspace.store(questions.mapInArrow(partial(_answer, model), _message_schema(codes)))
             gathered = F.sort_array(F.collect_list(F.struct("shard", *codes))).alias("answers")
             answered = blocks.join(answers.groupBy("block").agg(gathered), "block")
-            return materialize(answered.mapInArrow(partial(_score_blocks, self), _SCORES))
+            return materialize(answered.mapInArrow(partial(_score_blocks, model), _SCORES))
+
 
-    def _deal_ngrams(self, blocks: DataFrame, counted: bool) -> DataFrame:
-        schema = _message_schema(forest_columns(self.order, counted))
-        trees = blocks.mapInArrow(partial(_pack_ngrams, self, counted), schema)
-        return trees.repartitionById(len(self.shard_files), "shard")
+def _deal_ngrams(model: Manifest, blocks: DataFrame, counted: bool) -> DataFrame:
+    schema = _message_schema(forest_columns(model.order, counted))
+    trees = blocks.mapInArrow(partial(_pack_ngrams, model, counted), schema)
+    return trees.repartitionById(len(model.shard_files), "shard")
 
 
 def _message_schema(columns: list[str]) -> str:
@@ -187,7 +192,7 @@ def _starts(block: Block, depth: int) -> np.ndarray | slice:
     return ranges(offsets_of(block.lengths)[:-1], np.maximum(block.lengths - depth + 1, 0))
 
 
-def _ngrams_of(model: LanguageModel, block: Block) -> _Ngrams:
+def _ngrams_of(model: Manifest, block: Block) -> _Ngrams:
     tokens = _ids_and_counts(block)[0][block.codes]
     # Every text closes with the end token, so rolling also puts one before the block's first word.
     previous = np.roll(tokens, 1)
@@ -207,7 +212,7 @@ def _ngrams_of(model: LanguageModel, block: Block) -> _Ngrams:
     return _Ngrams(np.flatnonzero(used).astype(np.int32), forest, nodes)
 
 
-def _pack_ngrams(model: LanguageModel, counted: bool, batches: Batches) -> Batches:
+def _pack_ngrams(model: Manifest, counted: bool, batches: Batches) -> Batches:
     def trees_of(row: pa.RecordBatch, block: Block) -> pa.RecordBatch:
         shards, forest, _ = _ngrams_of(model, block)
         address = {"shard": shards, "block": pa.repeat(row["block"][0], len(shards))}
@@ -221,7 +226,7 @@ def _empty_tree(order: int) -> list[Level]:
     return [Level(np.zeros(int(depth == 0), np.int64), nothing, nothing) for depth in range(order)]
 
 
-def _build_shard(model: LanguageModel, discount: float, spread_counts: np.ndarray, batches: Batches) -> Batches:
+def _build_shard(model: Manifest, discount: float, spread_counts: np.ndarray, batches: Batches) -> Batches:
     """Each attempt writes a file of its own, and only that of the attempt that Spark commits joins the model."""
     tree, shard = _empty_tree(model.order), None
     for batch in by_size(batches, 8 * MEGABYTE):
@@ -236,7 +241,7 @@ def _build_shard(model: LanguageModel, discount: float, spread_counts: np.ndarra
     yield pa.record_batch({"shard": shard, "file": [file], "successors": successors})
 
 
-def _answer(model: LanguageModel, batches: Batches) -> Batches:
+def _answer(model: Manifest, batches: Batches) -> Batches:
     trie = None
     for batch in by_size(batches, MEGABYTE // 4):
         if trie is None:
@@ -251,11 +256,11 @@ def _answer(model: LanguageModel, batches: Batches) -> Batches:
         yield reply
 
 
-def _score_blocks(model: LanguageModel, batches: Batches) -> Batches:
+def _score_blocks(model: Manifest, batches: Batches) -> Batches:
     return (_score_block(model, block, row["answers"].flatten()) for row, block in read_blocks(batches))
 
 
-def _score_block(model: LanguageModel, block: Block, answers: pa.StructArray) -> pa.RecordBatch:
+def _score_block(model: Manifest, block: Block, answers: pa.StructArray) -> pa.RecordBatch:
     nodes = _ngrams_of(model, block).nodes
     ids, counts = _ids_and_counts(block)
     firsts = offsets_of(block.lengths)[:-1]

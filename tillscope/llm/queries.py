@@ -39,7 +39,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         is_held_out(5).alias("held_out"),
         "n_tokens",
         "n_known",
-        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        F.lit(model.manifest.tokens).cast("long").alias("train_tokens"),
         F.col("unigram_score").alias("base_score"),
         "score",
     )
