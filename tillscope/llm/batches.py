@@ -29,7 +29,7 @@ def by_size(batches: Batches, limit: int) -> Iterator[pa.RecordBatch]:
 
 
 def by_group(batches: Batches, keys: Sequence[str], limit: int) -> Iterator[pa.RecordBatch]:
-    """Like :func:`by_size` for rows sorted by non-null integer keys, but no group is cut.
+    """Like :func:`by_size` for rows sorted by integer keys, but no group is cut.
 
     The caller must have bounded the size of a group.
     """
@@ -38,7 +38,7 @@ def by_group(batches: Batches, keys: Sequence[str], limit: int) -> Iterator[pa.R
         last_start = int(group_offsets(batch, keys)[-2])
         if last_start:
             held.append(batch.slice(0, last_start))
-        if held and any(held[-1][key][-1] != batch[key][-1] for key in keys):
+        if held and any(held[-1][key][-1].as_py() != batch[key][-1].as_py() for key in keys):
             yield _drain(held)
         held.append(batch.slice(last_start))
     if held:
@@ -46,8 +46,9 @@ def by_group(batches: Batches, keys: Sequence[str], limit: int) -> Iterator[pa.R
 
 
 def group_offsets(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
-    """The offsets of the runs of rows with equal non-null integer keys."""
-    return run_offsets(*(batch[key].to_numpy() for key in keys))
+    """The offsets of the runs of rows with equal integer keys."""
+    nulls = (batch[key].is_null().to_numpy(zero_copy_only=False) for key in keys if batch[key].null_count)
+    return run_offsets(*(batch[key].fill_null(0).to_numpy() for key in keys), *nulls)
 
 
 def _drain(held: list[pa.RecordBatch]) -> pa.RecordBatch:

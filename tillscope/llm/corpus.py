@@ -1,5 +1,6 @@
 """What the corpus operators share on the Spark side: words, document keys and room for intermediate tables."""
 
+from collections.abc import Callable
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from tillscope.sources.scratch import Scratch
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+KEY_TYPE = "struct<doc_id: long, text_hash: long>"
 MEGABYTE = 1 << 20
 
 _STEP_SETTINGS = {
@@ -27,6 +29,11 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0)
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value computed once. Written out inside a lambda, it would be for every element."""
+    return F.transform(F.array(value), body)[0]
+
+
 def texts_of(docs: DataFrame) -> DataFrame:
     """Just ``doc_id`` and a non-null ``text``, so that no other column can clash with an operator's own."""
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))

@@ -39,13 +39,12 @@ from tillscope.llm.arrays import (
     unpack_integers,
 )
 from tillscope.llm.batches import Batches, by_size
-from tillscope.llm.corpus import MEGABYTE, Workspace, document_key, shard_count, whole_text
+from tillscope.llm.corpus import KEY_TYPE, MEGABYTE, Workspace, document_key, shard_count, whole_text
 from tillscope.llm.suffix_sort import sort_suffixes
 from tillscope.sources.scratch import materialize
 
-_KEY = "struct<doc_id: long, text_hash: long>"
 _SPANS = "array<struct<start: long, end: long>>"
-_BLOCKS = f"block long, keys array<{_KEY}>, offsets array<long>, data binary"
+_BLOCKS = f"block long, keys array<{KEY_TYPE}>, offsets array<long>, data binary"
 _ANCHOR_COUNTS = "shard int, block long, hashes binary, counts binary"
 _SHARED_ANCHORS = "shard int, block long, shared binary, crowded binary"
 _FRAGMENTS = "shard int, block long, starts binary, windows binary, owners binary, hashes binary, data binary"
@@ -91,7 +90,7 @@ def find_repeats(
         spans = materialize(
             blocks.drop("data")
             .join(_per_block(repeats), "block")
-            .mapInArrow(partial(_merge_spans, min_length), f"key {_KEY}, spans {_SPANS}")
+            .mapInArrow(partial(_merge_spans, min_length), f"key {KEY_TYPE}, spans {_SPANS}")
             .dropDuplicates(["key"])
         )
     rows = docs.drop("repeats").select(F.struct("*").alias("row"), document_key().alias("key"))
