@@ -2,18 +2,40 @@
 
 import hashlib
 import os
+from collections.abc import Iterable
+from itertools import cycle, groupby, islice, starmap
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillscope.llm import bpe, repeats
+from tillscope.llm import bpe, mixing, quality, repeats
+from tillscope.llm.batches import Batches
+from tillscope.llm.chat import format_chats
+from tillscope.llm.chat_template import BRACKETS
 from tillscope.llm.corpus import texts_of
+from tillscope.llm.jaccard import jaccard_join
 from tillscope.llm.language_model import LanguageModel
+from tillscope.llm.licences import scan_licences
+from tillscope.llm.neighbours import nearest_neighbours
+from tillscope.llm.toxicity import score_toxicity, train_toxicity
 from tillscope.sources.scratch import fresh_path
 
 WORD_TOKENIZER_FILE = "word_bpe_49k.json"
 
+_CHAT_DIGESTS = pa.schema(
+    {
+        "conv_id": pa.int64(),
+        "n_turns": pa.int64(),
+        "turns_sha256": pa.string(),
+        "loss_chars": pa.int64(),
+        "loss_sha256": pa.string(),
+        "formatted_chars": pa.int64(),
+    }
+)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One Parquet table of a data folder."""
@@ -30,6 +52,22 @@ def is_held_out(folds: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == 1, F.lit(False))
 
 
+def standard_targets(sizes: dict[mixing.Source, int]) -> dict[mixing.Source, float]:
+    """Weigh the sources 3, 1, 2, 3 and so on, for a mix of 150% of the corpus with at most two epochs of each."""
+    return mixing.capped_targets(sizes, dict(zip(sizes, cycle((3, 1, 2)))), 1.5 * sum(sizes.values()), max_epochs=2)
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations, and digest the turns and the text under the loss mask as they read back from that."""
+    parts = format_chats(turns, BRACKETS).repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return parts.mapInArrow(_digest_chats, from_arrow_schema(_CHAT_DIGESTS))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class and number of links, at a Jaccard similarity of 0.8 on five-word shingles."""
+    return jaccard_join(read_table(spark, data_dir, "documents"))
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability under a trigram model that is trained on four fifths of them."""
     docs = read_table(spark, data_dir, "documents")
@@ -58,6 +96,41 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's main measures and failure bits, with the verdicts of the base and the standard policy."""
+    ledger = quality.write_ledger(read_table(spark, data_dir, "documents"), fresh_path(spark, "quality-ledger"))
+    return ledger.select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        (~quality.passes(quality.BASE)).alias("base_failed"),
+        quality.passes(quality.STANDARD).alias("kept"),
+        "failures",
+    )
+
+
+def declared_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that every document declares, with the sentences that show them."""
+    return scan_licences(read_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, learned from the confirmed toxic documents in two thirds of the corpus.
+
+    The other labels of those two thirds only give the class prior.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out(3))
+    toxic = F.col("toxic") == 1
+    prior = labels.agg(F.avg(toxic.cast("double"))).first()[0] or 0.0
+    model = train_toxicity(docs.where(~is_held_out(3)), labels.where(toxic), prior)
+    predicted = (F.col("score") >= 0.7).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select("doc_id", is_held_out(3).alias("held_out"), "score", predicted)
+
+
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's number of BPE tokens, with digests of its ids and of the text that they decode to."""
     tokenizer = bpe.load_tokenizer(word_tokenizer_path(tokenizer_dir))
@@ -71,5 +144,51 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
+def mixed_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that the standard mix takes of every document, beside the size and the target of its source."""
+    census = mixing.take_census(read_table(spark, data_dir, "documents"), keep=["doc_id"])
+    targets = standard_targets(census.source_sizes)
+    placed = mixing.place_documents(census, targets)
+    taken = placed.groupBy("row").agg(F.sum("size").alias("taken"))
+    sources = spark.createDataFrame(
+        [((name,), size, targets[name]) for name, size in census.source_sizes.items()],
+        "source struct<name: string>, source_size long, target double",
+    )
+    return (
+        census.rows.join(F.broadcast(sources), "source")
+        .join(taken, "row", "left")
+        .select("row.doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors by cosine, for each vector whose id is divisible by 50."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def _digest_chats(batches: Batches) -> Batches:
+    """A digest has to see a conversation in order, but holds only one part of it at a time."""
+
+    def digest(conv_id: int | None, parts: Iterable[dict]) -> dict:
+        turns, loss = hashlib.sha256(), hashlib.sha256()
+        n_turns = loss_chars = formatted_chars = 0
+        for part in parts:
+            formatted_chars += len(part["formatted"])
+            for role, text in BRACKETS.parse(part["formatted"]):
+                n_turns += 1
+                turns.update(f"{role}\n{text}\n".encode())
+            for span in part["loss_spans"]:
+                text = BRACKETS.unescape(part["formatted"][span["start"] : span["end"]])
+                loss_chars += len(text)
+                loss.update(text.encode())
+        values = conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
+        return dict(zip(_CHAT_DIGESTS.names, values, strict=True))
+
+    conversations = groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("conv_id"))
+    while digests := list(islice(starmap(digest, conversations), 1000)):
+        yield pa.RecordBatch.from_pylist(digests, _CHAT_DIGESTS)
+
+
 def _digest_ids(ids: pa.Array) -> pa.Array:
     return pa.array([hashlib.sha256(row.values.to_numpy().astype("<u4")).hexdigest() for row in ids], pa.string())
