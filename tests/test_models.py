@@ -109,17 +109,26 @@ def test_segments_are_tight_and_the_saved_model_assigns_new_buyers(spark, data_d
         buyers.drop("segment"),
         ask(data_dirs[tables], "SELECT user_id, R, F, M::DOUBLE FROM buyer_scores WHERE t IS NOT NULL"),
     )
+    assert_tight_segments(buyers)
+    assert_rows(segments.SegmentModel.load(spark, str(tmp_path)).assign(buyers.drop("segment")), buyers)
+
+
+def test_one_huge_buyer_does_not_merge_the_segments_of_the_rest(spark):
+    spends = [10 + cents / 100 for cents in range(110)] + [100_000_000.0]
+    buyers = spark.createDataFrame([(3, 1, spend) for spend in spends], "R int, F bigint, M double").coalesce(1)
+    assert_tight_segments(segments.SegmentModel.fit(buyers).assign(buyers))
 
+
+def assert_tight_segments(buyers):
     recency, frequency, spend, segment = np.array(rows_of(buyers.drop("user_id"))).T
     points = np.column_stack([recency, np.log1p(frequency), np.log1p(np.maximum(spend, 0))])
+    points = points[:, np.ptp(points, axis=0) > 0]
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(segment) == set(range(7))
     distances = np.array([((points - points[segment == s].mean(axis=0)) ** 2).sum(axis=1) for s in range(7)])
     assert distances[segment.astype(int), np.arange(len(points))].sum() <= 0.3 * (points**2).sum()
     assert (distances.argmin(axis=0) == segment).mean() >= 0.95
 
-    assert_rows(segments.SegmentModel.load(spark, str(tmp_path)).assign(buyers.drop("segment")), buyers)
-
 
 def test_identical_buyers_share_one_segment(spark):
     buyers = spark.createDataFrame([(3, 1, 9.99)] * 5, "R int, F bigint, M double")

@@ -15,9 +15,8 @@ from tillscope.sources.files import Folder
 from tillscope.sources.scratch import Scratch, materialize
 
 _MODEL_FILE = "segments.json"
-
-# In standard deviations.
-_CELL_WIDTH = 0.02
+_MOST_STARTS = 20
+_ITERATIONS = 30
 
 
 @dataclass(frozen=True)
@@ -32,19 +31,14 @@ class SegmentModel:
     def fit(cls, buyers: DataFrame, segments: int = 7, starts: int = 3) -> Self:
         """Learn from buyers with ``R``, ``F`` and ``M``, keeping the tightest of several starts.
 
-        Buyers are first pooled in the cells of a fine grid. The many passes of k-means then run over the
-        cells' weighted means, whose number stops growing with the number of buyers.
+        Equal buyers are one weighted point. With no more points than segments, each point is a segment.
         """
         coordinates = _coordinates()
         statistics = F.array(*map(F.avg, coordinates)), F.array(*map(F.stddev_pop, coordinates))
         means, deviations = buyers.agg(*statistics).first()
         point = _scaled(means, deviations)
-        cells = (
-            buyers.groupBy(*(F.floor(x / _CELL_WIDTH) for x in point))
-            .agg(F.array(*map(F.avg, point)).alias("point"), F.count("*").alias("buyers"))
-            .select("point", "buyers")
-        )
-        centres = _find_centres(cells, segments, starts) or [[0.0] * len(point)]
+        points = buyers.groupBy(F.array(*point).alias("point")).agg(F.count("*").alias("buyers"))
+        centres = _find_centres(points, segments, starts) or [[0.0] * len(point)]
         return cls(means, deviations, sorted(centres, key=lambda centre: centre[-1]))
 
     @classmethod
@@ -70,16 +64,20 @@ def cluster_buyers(actions: DataFrame, model_path: str, segments: int = 7, as_of
     return SegmentModel.load(actions.sparkSession, model_path).assign(buyers)
 
 
-def _find_centres(cells: DataFrame, segments: int, starts: int) -> list[list[float]]:
-    with Scratch(cells.sparkSession) as scratch:
-        cells, cell_count = scratch.store_and_count(cells)
-        if cell_count <= segments:
-            return [cell.point for cell in cells.collect()]
-        vectors = cells.withColumn("features", array_to_vector("point"))
-        k_means = KMeans(k=segments, weightCol="buyers", maxIter=50, tol=_CELL_WIDTH)
-        fits = [k_means.setSeed(seed).fit(vectors) for seed in range(starts)]
-    tightest = min(fits, key=lambda fit: fit.summary.trainingCost)
-    return [centre.tolist() for centre in tightest.clusterCenters()]
+def _find_centres(points: DataFrame, segments: int, starts: int) -> list[list[float]]:
+    with Scratch(points.sparkSession) as scratch:
+        points, point_count = scratch.store_and_count(points)
+        if point_count <= segments:
+            return [row.point for row in points.collect()]
+        vectors = points.withColumn("features", array_to_vector("point"))
+        k_means = KMeans(k=segments, weightCol="buyers", maxIter=_ITERATIONS, tol=0.0)
+        outcomes = []
+        # A start can leave a segment empty, so there are further starts until one has not.
+        while len(outcomes) < starts or (min(outcomes)[0] and len(outcomes) < _MOST_STARTS):
+            fit = k_means.setSeed(len(outcomes)).fit(vectors)
+            empty = segments - sum(size > 0 for size in fit.summary.clusterSizes)
+            outcomes.append((empty, fit.summary.trainingCost, [centre.tolist() for centre in fit.clusterCenters()]))
+    return min(outcomes)[-1]
 
 
 def _coordinates() -> list[Column]:
