@@ -2,6 +2,10 @@
 
 import math
 import re
+import uuid
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -54,6 +58,22 @@ def failing(rows: DataFrame) -> DataFrame:
     return rows.where(F.raise_error("made-up failure").isNull())
 
 
+@contextmanager
+def measured_work(spark: SparkSession) -> Iterator[Counter]:
+    """When the block has ended, the rows that its Spark jobs have ``read`` from files and ``shuffled``."""
+    context, work, group = spark.sparkContext, Counter(), uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield work
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(group))
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        metrics = context._jsc.sc().statusStore().lastStageAttempt(stage)
+        work.update(read=metrics.inputRecords(), shuffled=metrics.shuffleWriteRecords())
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for export in EXPORTS:

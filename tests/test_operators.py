@@ -8,7 +8,7 @@ from math import prod
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, measured_work, rows_of
 from tillscope.operators import timeline
 from tillscope.operators.frequent import frequent_values
 from tillscope.operators.itemsets import frequent_sets
@@ -126,3 +126,19 @@ def test_frequent_sets_with_wide_baskets(spark, wide_baskets, one_in, needed):
     memberships = spark.createDataFrame(rows + rows[:50], "basket string, item string")
     with Scratch(spark) as scratch:
         assert_rows(frequent_sets(memberships, scratch, one_in), sets_by_brute_force(baskets, needed))
+
+
+def test_frequent_sets_with_many_wide_baskets_of_frequent_items(spark):
+    dice = random.Random(5)
+    baskets = [set(dice.sample(range(400), 35)) for _ in range(70)]
+    rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    with Scratch(spark) as scratch:
+        found = frequent_sets(spark.createDataFrame(rows, "basket int, item int"), scratch, 5000, least_baskets=4)
+        assert_rows(found, sets_by_brute_force(baskets, 4))
+
+
+def test_wide_baskets_that_share_nothing_propose_only_their_pairs(spark):
+    rows = [(basket, item) for item in range(400) for basket in (item, -1 - item // 200)]
+    with Scratch(spark) as scratch, measured_work(spark) as work:
+        assert frequent_sets(spark.createDataFrame(rows, "basket int, item int"), scratch, 5000).isEmpty()
+    assert work["shuffled"] < 1.2 * 200 * 199

@@ -1,28 +1,21 @@
 """Frequent sets of items, grown one item at a time.
 
-Each step extends the frequent sets of a basket by one of its later items, counts the results and keeps
-the frequent ones. Baskets with the same items are one weighted row, and rare items never take part.
-
-A basket with thousands of items, such as a shared guest session, is not expanded at all. A set that
-needs ``n`` baskets must also occur outside the ``n - 1`` widest, so those only have to confirm the sets
-that the others propose. For that, every item carries one bit for each wide basket that holds it.
+A basket proposes a set only if two of its subsets, which differ in their last item, are frequent. Proposals
+are counted as narrow rows, and only the frequent ones are extended. Baskets with the same items are one weighted
+row, and rare items never take part. The proposals of one basket are dealt over many tasks before they are
+written out, so a shared guest session with thousands of items holds up none of them.
 (Spark's own FP-growth recurses once per item of a basket, and overflows the stack on such baskets.)
 """
 
 import functools
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.functions.arithmetic import or_zero
 from tillscope.operators.joins import find_hot_keys, salted_join
-from tillscope.operators.ranking import largest_first, top_k
 from tillscope.sources.scratch import Scratch
 
-WIDE_BASKET = 30
-_MOST_WIDE_BASKETS = 63
-
 
 def frequent_sets(memberships: DataFrame, scratch: Scratch, one_in: int, least_baskets: int = 2) -> DataFrame:
     """All sets of two or more items that lie within one basket in ``one_in``, and at least ``least_baskets``.
@@ -31,63 +24,59 @@ def frequent_sets(memberships: DataFrame, scratch: Scratch, one_in: int, least_b
     ``baskets``, ``support`` and ``lift``. The result can be used until ``scratch`` is closed.
     """
     memberships, row_count = scratch.store_and_count(memberships.distinct())
-    sizes, basket_count = scratch.store_and_count(memberships.groupBy("basket").count())
+    basket_count = memberships.select("basket").distinct().count()
     needed = max(least_baskets, math.ceil(basket_count / one_in), 1)
 
     levels: list[DataFrame] = []
-    level = _extend(_narrow_baskets(memberships, row_count, sizes, needed))
+    branches = _first_branches(memberships, row_count, needed)
     while True:
-        grown = _extend(level)
-        counts = grown.groupBy("set").agg((F.sum("weight") + _wide_baskets_holding("set")).alias("baskets"))
-        hot_sets = find_hot_keys(grown, ["set"], row_count)
-        kept = salted_join(grown, counts.where(F.col("baskets") >= needed), ["set"], hot_sets)
-        level, row_count = scratch.store_and_measure(kept, F.sum(F.size("rest")))
+        proposals, row_count = scratch.store_and_count(_propose(branches))
+        counts = proposals.groupBy("set").agg(F.sum("weight").alias("baskets"))
+        level, set_count = scratch.store_and_count(counts.where(F.col("baskets") >= needed))
         levels.append(level)
-        if not row_count:
+        if set_count < 2:
             break
+        kept = salted_join(proposals, level.select("set"), ["set"], find_hot_keys(proposals, ["set"], row_count))
+        stem = F.slice("set", 1, len(levels)).alias("stem")
+        branches = kept.groupBy("basket", "weight", stem).agg(F.collect_list(F.element_at("set", -1)).alias("ends"))
 
     support = F.try_divide("baskets", F.lit(basket_count))
     by_chance = F.aggregate("set.item_baskets", F.lit(1.0), lambda product, count: product * count / basket_count)
-    found = functools.reduce(DataFrame.union, levels).select("set", "baskets").distinct()
-    return found.select(
+    return functools.reduce(DataFrame.union, levels).select(
         F.col("set.item").alias("items"), "baskets", support.alias("support"), (support / by_chance).alias("lift")
     )
 
 
-def _narrow_baskets(memberships: DataFrame, row_count: int, sizes: DataFrame, needed: int) -> DataFrame:
-    """The baskets to expand: an empty ``set``, all their frequent items as the ``rest``, and a ``weight``."""
-    widest_first = largest_first("count", "basket")
-    wide = top_k(sizes.where(F.col("count") > WIDE_BASKET), min(needed - 1, _MOST_WIDE_BASKETS), widest_first)
-    bit = F.pow(F.lit(2), F.row_number().over(Window.orderBy(*widest_first)) - 1).cast("long")
-    marked = memberships.join(F.broadcast(wide.select("basket", bit.alias("bit"))), "basket", "left")
-
-    frequent_items = (
-        marked.groupBy("item")
-        .agg(F.count("*").alias("item_baskets"), or_zero(F.bit_or("bit")).alias("wide_bits"))
-        .where(F.col("item_baskets") >= needed)
-    )
-    hot_items = find_hot_keys(memberships, ["item"], row_count)
+def _first_branches(memberships: DataFrame, row_count: int, needed: int) -> DataFrame:
+    """A branch is a ``stem`` of items in a basket, and the ``ends`` that each make a frequent set with it."""
+    items = memberships.groupBy("item").agg(F.count("*").alias("item_baskets")).where(F.col("item_baskets") >= needed)
     # A list holds only frequent items, of which there are at most ``one_in`` times the mean basket size.
     return (
-        salted_join(marked.where(F.col("bit").isNull()), frequent_items, ["item"], hot_items)
+        salted_join(memberships, items, ["item"], find_hot_keys(memberships, ["item"], row_count))
         .groupBy("basket")
-        .agg(F.sort_array(F.collect_list(F.struct("item", "item_baskets", "wide_bits"))).alias("rest"))
-        .where(F.size("rest") > 1)
-        .groupBy("rest")
-        .agg(F.count("*").alias("weight"))
-        .withColumn("set", F.slice("rest", 1, 0))
+        .agg(F.sort_array(F.collect_list(F.struct("item", "item_baskets"))).alias("ends"))
+        .where(F.size("ends") > 1)
+        .groupBy("ends")
+        .agg(F.min("basket").alias("basket"), F.count("*").alias("weight"))
+        .withColumn("stem", F.slice("ends", 1, 0))
     )
 
 
-def _extend(level: DataFrame) -> DataFrame:
-    """Move each item of the rest into the set, keeping only the items after it as the new rest."""
-    return level.select("set", "rest", "weight", F.posexplode("rest").alias("position", "next")).select(
-        F.array_append("set", F.col("next")).alias("set"),
-        F.slice("rest", F.col("position") + 2, F.size("rest")).alias("rest"),
-        "weight",
+def _propose(branches: DataFrame) -> DataFrame:
+    """Each stem with two of its ends, as ``basket``, ``weight`` and a sorted ``set``."""
+    longer_stems = (
+        branches.withColumn("ends", F.sort_array("ends"))
+        .select("*", F.posexplode("ends").alias("position", "end"))
+        .select(
+            "basket",
+            "weight",
+            F.array_append("stem", F.col("end")).alias("stem"),
+            F.slice("ends", F.col("position") + 2, F.size("ends")).alias("ends"),
+        )
+    )
+    return (
+        longer_stems.where(F.size("ends") > 0)
+        .repartition("basket", "stem")
+        .withColumn("end", F.explode("ends"))
+        .select("basket", "weight", F.array_append("stem", F.col("end")).alias("set"))
     )
-
-
-def _wide_baskets_holding(item_set: str) -> Column:
-    all_bits = F.lit(-1).cast("long")
-    return F.bit_count(F.aggregate(f"{item_set}.wide_bits", all_bits, lambda shared, bits: shared.bitwiseAND(bits)))
