@@ -25,6 +25,16 @@ def test_text_survives_writing_and_reading(spark, tmp_path, text_format):
     assert_rows(read_delimited(spark, f"{tmp_path}/text", text_format), rows)
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_quoted_line_breaks_and_stray_quotes_survive(spark, tmp_path, line_end):
+    records = ["a,b", '"one\r\ntwo",27" screen', 'plain,"one\ntwo"', '"say ""hi""","ends\r\n"', 'x,""', "y,"]
+    (tmp_path / "text.csv").write_bytes("".join(record + line_end for record in records).encode())
+    assert_rows(
+        read_delimited(spark, str(tmp_path), MULTILINE_CSV).select("a", "b"),
+        [("one\r\ntwo", '27" screen'), ("plain", "one\ntwo"), ('say "hi"', "ends\r\n"), ("x", None), ("y", None)],
+    )
+
+
 def test_columns_are_bound_by_name(spark, tmp_path):
     (tmp_path / "a.csv").write_text(
         "USER_ID,extra.note,Price,brand,event_type,event_time\nu1,hi,9.50,acme,view,2019-11-12\n"

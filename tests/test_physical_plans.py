@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from tillscope.payments.reports import top_fraud_amounts_by_category
+from tillscope.payments.reports import top_fraud_amounts_by_category, transactions_by_age_band
 from tillscope.queries import QUERIES
 from tillscope.sales.reports import brand_sales_share
 from tillscope.shoppers import reports, rfm
@@ -56,6 +56,14 @@ def test_reports_scan_once(spark, data_dir, report):
     assert plan_of(report(read_actions(spark, data_dir))).count("FileScan") == 1
 
 
+def test_age_bands_and_their_total_come_from_one_scan(spark, data_dir):
+    assert plan_of(transactions_by_age_band(read_payments(spark, data_dir))).count("FileScan") == 1
+
+
+def test_payment_velocity_does_not_go_back_to_the_raw_payments(spark, data_dir):
+    assert "payments.parquet" not in plan_of(QUERIES["payment_velocity"](spark, data_dir))
+
+
 def test_filter_and_columns_reach_the_scan(spark, data_dir):
     plan = plan_of(reports.top_brands_by_purchases(read_actions(spark, data_dir)))
     assert "StringContains(event_type,purchase)" in plan

@@ -1,4 +1,4 @@
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -7,8 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, failing, files_in
-from tillscope.sources import stored
-from tillscope.sources.event_log import EventLog
 from tillscope.sources.files import Folder
 from tillscope.sources.scratch import CHECKPOINT_SETTING, Scratch, materialize, shared_root
 from tillscope.sources.stored import StoredTable
@@ -32,14 +30,17 @@ def test_upserts_replace_rows_by_key_null_included(spark, tmp_path, days):
     assert_rows(snapshot, [(MONDAY, 1), (None, 1)])
 
 
-def test_layers_are_folded_and_deliveries_remembered(spark, tmp_path, days, monkeypatch):
-    monkeypatch.setattr(stored, "MAX_UPSERT_LAYERS", 2)
+def test_small_layers_are_folded_without_the_large_one(spark, tmp_path, days):
     table = StoredTable(spark, tmp_path, key=["event_day"])
-    for number, day in enumerate([MONDAY, TUESDAY, TUESDAY, TUESDAY]):
-        table.upsert(days((day, number)), f"delivery {number}")
-    assert len(table.live_folders()) == 2
-    assert table.has_applied("delivery 0") and not table.has_applied("delivery 4")
-    assert_rows(table.read(), [(MONDAY, 0), (TUESDAY, 3)])
+    old_rows = [(MONDAY - timedelta(age), 0) for age in range(50)]
+    table.upsert(days(*old_rows), "delivery 0")
+    (base,) = table.live_folders()
+    for number in range(1, 7):
+        table.upsert(days((TUESDAY, number)), f"delivery {number}")
+    assert table.live_folders()[0] == base and len(table.live_folders()) == 4
+    assert table.has_applied("delivery 0") and table.has_applied("delivery 6") and not table.has_applied("delivery 7")
+    assert_rows(table.read(), [*old_rows, (TUESDAY, 6)])
+    assert_rows(table.read_matching(days((TUESDAY, 0), (MONDAY, 9), (None, 9))), [(MONDAY, 0), (TUESDAY, 6)])
 
 
 def test_a_failed_write_or_check_commits_nothing(spark, tmp_path, days):
@@ -59,7 +60,8 @@ def test_a_failed_write_or_check_commits_nothing(spark, tmp_path, days):
 def test_a_writer_that_was_overtaken_fails(spark, tmp_path, days):
     table = StoredTable(spark, tmp_path)
     with pytest.raises(FileExistsError):
-        table.replace(days((MONDAY, 1)), check=lambda _: StoredTable(spark, tmp_path).replace(days((TUESDAY, 2))))
+        table.replace(days((MONDAY, 1)), "slow", lambda _: StoredTable(spark, tmp_path).replace(days((TUESDAY, 2))))
+    assert not table.has_applied("slow")
     assert_rows(table.read(), [(TUESDAY, 2)])
 
 
@@ -83,20 +85,13 @@ def test_an_unwritten_table_cannot_be_read(spark, tmp_path):
         StoredTable(spark, tmp_path / "absent").read()
 
 
-def test_the_event_log_reads_only_the_days_asked_for(spark, tmp_path, days):
-    log, rows = EventLog(spark, tmp_path / "log"), days((MONDAY, 1), (TUESDAY, 2), (None, 3), (date(1, 1, 1), 4))
-    assert log.read_days(rows.schema, [MONDAY]).isEmpty()
-    log.append(rows)
-    some = log.read_days(rows.schema, [MONDAY, None, date(1, 1, 1), date(2000, 1, 1)])
-    assert_rows(some, [(MONDAY, 1), (None, 3), (date(1, 1, 1), 4)])
-    assert len(some.inputFiles()) == 3
-
-
-def test_the_event_log_ignores_what_a_killed_write_left_behind(spark, tmp_path, days):
-    days((MONDAY, 1)).write.partitionBy("event_day").parquet(f"{tmp_path}/_temporary/0/task_2024_0001_m_000000")
-    log = EventLog(spark, tmp_path)
-    log.append(days((MONDAY, 1)))
-    assert_rows(log.read("units bigint"), [(1,)])
+def test_partitions_are_swapped_one_by_one(spark, tmp_path, days):
+    table = StoredTable(spark, tmp_path, partition_by="event_day")
+    table.replace_partitions(days())
+    assert table.read().isEmpty()
+    table.replace_partitions(days((MONDAY, 1), (MONDAY, 2), (TUESDAY, 3), (None, 4)))
+    table.replace_partitions(days((MONDAY, 5)))
+    assert_rows(table.read(), [(MONDAY, 5), (TUESDAY, 3), (None, 4)])
 
 
 def test_marker_files(spark, tmp_path):

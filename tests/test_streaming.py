@@ -11,17 +11,6 @@ from tillscope.streaming import events, totals
 from tillscope.streaming.live import LiveResult, read_arrivals
 
 
-class StopsAfterStoring(LiveResult):
-    """Fails when a batch has been stored but not yet marked as done, so that the next run repeats it."""
-
-    def start(self, changes, store):
-        def store_and_fail(batch):
-            store(batch)
-            raise ConnectionError("made-up breakdown")
-
-        return super().start(changes, store_and_fail)
-
-
 @pytest.fixture
 def stream(spark, tmp_path, setting):
     setting("spark.sql.shuffle.partitions", "2")
@@ -29,10 +18,16 @@ def stream(spark, tmp_path, setting):
     def run(start, export, columns, early, late):
         inbox, live = f"{tmp_path}/inbox", LiveResult(spark, f"{tmp_path}/live")
         raw_table(spark, export, columns, *early).coalesce(1).write.parquet(inbox)
-        with pytest.raises(Exception, match="made-up breakdown"):
-            start(read_arrivals(spark, inbox, export), StopsAfterStoring(spark, live.path)).awaitTermination()
-        raw_table(spark, export, columns, *late).coalesce(1).write.mode("append").parquet(inbox)
         start(read_arrivals(spark, inbox, export), live).awaitTermination()
+        # The batch is stored but no longer marked as done, so the next run repeats it.
+        for mark in (tmp_path / "live" / "progress" / "commits").iterdir():
+            mark.unlink()
+        raw_table(spark, export, columns, *late).coalesce(1).write.mode("append").parquet(inbox)
+        resumed = start(read_arrivals(spark, inbox, export), live)
+        resumed.awaitTermination()
+        assert [batch.batchId for batch in resumed.recentProgress] == [0, 1]
+        (run.last_state,) = resumed.lastProgress.stateOperators
+        assert "rocksdbGetCount" in run.last_state.customMetrics
         return live
 
     return run
@@ -94,7 +89,7 @@ def test_redelivered_events_are_stored_once(stream):
     late = [(*event, second) for event in [*sent, ("junk", "view", ""), ("2019-11-12", "view", "1.00")]]
     live = stream(events.store_distinct_actions, ACTIONS, "event_time event_type price load_date", early, late)
     assert_rows(events.distinct_conversion_counts(live), [("view", 3)])
-    assert_rows(live.events().read("load_date date"), [(first,)] * 3 + [(second,)])
+    assert_rows(live.read_log("load_date date"), [(first,)] * 3 + [(second,)])
 
 
 def test_carts_and_purchases_match_in_either_order(stream):
@@ -130,3 +125,12 @@ def test_a_late_payment_raises_and_enlarges_alerts_across_midnight(stream):
     assert_rows(
         live.read(), [("c", datetime(2024, 1, 2, 0, minute), size) for minute, size in [(2, 3), (5, 4), (6, 4)]]
     )
+
+
+def test_a_small_batch_reads_no_unrelated_history(spark, stream):
+    early = [(f"user {number}", "p", "cart", "2019-11-12 08:00:00") for number in range(500)]
+    late = [("user 7", "p", "purchase", "2019-11-12 09:00:00")]
+    live = stream(events.track_cart_conversions, ACTIONS, "user_id product_id event_type event_time", early, late)
+    assert_rows(live.read().select("user_id", "seconds_to_buy"), [("user 7", 3600)])
+    assert stream.last_state.numRowsTotal > 500 and stream.last_state.customMetrics["rocksdbGetCount"] < 10
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests import small_shop
-from tests.support import assert_rows, failing, files_in, raw_table, rows_of
+from tests.support import assert_rows, failing, files_in, measured_work, raw_table, rows_of
 from tillscope.plans import catalog
 from tillscope.sources.delimited import MissingColumnsError
 from tillscope.sources.exports import ACTIONS, PAYMENTS
@@ -102,7 +102,7 @@ def test_a_refresh_writes_only_the_days_it_touches(spark, actions, outputs):
         (date(2019, 11, 3), 1, 0, None, 1, "new"),
     ]
     assert_rows(merges.refresh_daily_summary(late, "two", path), expected)
-    newest = Path(StoredTable(spark, path).live_folders()[-1])
+    newest = Path(StoredTable(spark, path).live_folders()[-1]).parent
     assert sorted(day.name for day in newest.glob("event_day=*")) == ["event_day=2019-11-02", "event_day=2019-11-03"]
 
     files = files_in(path)
@@ -110,6 +110,41 @@ def test_a_refresh_writes_only_the_days_it_touches(spark, actions, outputs):
     assert files_in(path) == files
 
 
+def test_twenty_refreshes_never_rewrite_an_untouched_day(actions, outputs):
+    path, late = outputs[0], actions(("u", "2019-11-02", "view", "1")).coalesce(1).cache()
+    merges.refresh_daily_summary(actions(("u", "2019-11-01", "view", "1")), "first", path)
+    for number in range(20):
+        summary = merges.refresh_daily_summary(late, f"late {number}", path)
+    assert_rows(summary.select("event_day", "action_count"), [(date(2019, 11, 1), 1), (date(2019, 11, 2), 20)])
+    assert len(list(Path(path).rglob("event_day=2019-11-01"))) == 1
+
+
+def test_a_small_merge_does_not_shuffle_the_stored_table(spark, actions, outputs, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    ids, totals = [str(number) for number in range(1000)], f"{outputs[0]}-totals"
+    merges.merge_payments(raw_table(spark, PAYMENTS, "transaction_id", *zip(ids)), "all", *outputs)
+    merges.merge_user_totals(actions(*((user, "2019-11-01", "view", "1") for user in ids)), "all", totals)
+    with measured_work(spark) as work:
+        merges.merge_payments(raw_table(spark, PAYMENTS, "transaction_id", ("7",), ("new",)), "few", *outputs)
+        merges.merge_user_totals(actions(("7", "2019-11-02", "purchase", "1")), "few", totals)
+    assert 0 < work["shuffled"] < 50
+
+
+def test_loads_parse_their_text_once(spark, tmp_path, outputs):
+    (tmp_path / "a.csv").write_text("event_time,event_type,brand,price,user_id\n" + "2019-11-01,view,b,1,u\n" * 1000)
+    (tmp_path / "o.tsv").write_text(small_shop.ORDER_LINES + "b\t1\t1\t1\n" * 1000)
+    for load, name in ((loads.load_actions, "a.csv"), (loads.load_order_lines, "o.tsv")):
+        with measured_work(spark) as work:
+            load(spark, f"{tmp_path}/{name}", *outputs)
+        assert 1000 <= work["read"] < 1100
+
+
+def test_the_first_spelling_wins_in_a_city_file_without_record_numbers(spark, tmp_path, outputs):
+    (tmp_path / "c.csv").write_text("dim_province_id,dim_province_name\n1,山东省\n1,山东\n", encoding="gbk")
+    provinces = loads.load_cities(spark, f"{tmp_path}/c.csv", *outputs).provinces
+    assert rows_of(provinces, "dim_province_name", "spellings") == [("山东省", 2)]
+
+
 def test_the_last_version_of_a_payment_wins_whole(spark, outputs):
     columns = "transaction_id payment_method"
     first = raw_table(spark, PAYMENTS, columns, ("t1", "card"), ("t2", "card"), ("t1", "bank"), ("", "lost"))

@@ -16,8 +16,7 @@ from tillscope.plans import jobs
 from tillscope.plans.inputs import HOUR_COLUMN, InputPaths
 from tillscope.queries import QUERIES
 from tillscope.sales.views import answer
-from tillscope.session import start_session
-from tillscope.sources.delimited import MissingColumnsError, read_export
+from tillscope.sources.delimited import MissingColumnsError, read_export, read_numbered_export
 from tillscope.sources.exports import ACTIONS, CITIES, EXPORTS, ORDER_LINES, PAYMENTS, Export
 from tillscope.sources.scratch import Scratch
 from tillscope.sources.sinks import Sink, TableExistsError, open_sink
@@ -63,7 +62,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillscope").setLevel(logging.INFO)
 
-    spark = spark or start_session(name)
+    spark = spark or SparkSession.builder.appName(name).getOrCreate()
     if options.get("sink") is not None:
         credentials = {key: os.environ[var] for key, var in CREDENTIAL_VARIABLES.items() if var in os.environ}
         options["sink"] = open_sink(spark, options["sink"], credentials)
@@ -109,9 +108,8 @@ def _merge_actions(merge: Callable, spark: SparkSession, actions: str, delivery:
 
 def _merge_payments(spark: SparkSession, payments: str, delivery: str, table_path: str, quarantine_path: str) -> None:
     """Merge new and corrected payments into a table with one row per transaction."""
-    with Scratch(spark) as scratch:
-        raw = read_export(spark, payments, PAYMENTS, needed=(*PAYMENTS.required, "line_no"), scratch=scratch)
-        merges.merge_payments(raw, delivery, table_path, quarantine_path)
+    raw = read_export(spark, payments, PAYMENTS, needed=(*PAYMENTS.required, "line_no"))
+    merges.merge_payments(raw, delivery, table_path, quarantine_path)
 
 
 def _stream(
@@ -136,8 +134,10 @@ def _stream_province_sales(
     files_per_batch: int = 1000,
 ) -> None:
     """Keep the lines, units and revenue of every day and province current."""
-    start = partial(totals.track_province_sales, cities=typed_cities(read_export(spark, cities, CITIES)))
-    _stream(start, ORDER_LINES, spark, inbox, live_path, interval, files_per_batch)
+    with Scratch(spark) as scratch:
+        names = typed_cities(scratch.store(read_numbered_export(spark, cities, CITIES, scratch)))
+        start = partial(totals.track_province_sales, cities=names)
+        _stream(start, ORDER_LINES, spark, inbox, live_path, interval, files_per_batch)
 
 
 def _query(query: Callable, spark: SparkSession, data_dir: str, output_path: str | None = None, **options) -> None:

@@ -11,6 +11,21 @@ HOT_KEY_ROWS_SETTING = "spark.tillscope.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 100_000
 _HOT_KEY_SHARE = 0.001
 _SALTS = 1024
+_BROADCAST_KEY_BYTES = 64 << 20
+_BYTES_PER_KEY_ROW = 48
+
+
+def with_keys(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in a stored table, with null equal to null.
+
+    The table's keys are measured first. Up to 64 MB they are broadcast, so that ``rows`` is filtered where it
+    is read. Beyond that, both sides are shuffled.
+    """
+    wanted = stored.select(*(F.col(key).alias(f"_wanted_{key}") for key in keys))
+    text = F.concat_ws("", *(F.col(name).cast("string") for name in wanted.columns))
+    if (wanted.agg(F.sum(F.octet_length(text) + _BYTES_PER_KEY_ROW)).first()[0] or 0) <= _BROADCAST_KEY_BYTES:
+        wanted = F.broadcast(wanted)
+    return rows.join(wanted, [F.col(key).eqNullSafe(F.col(f"_wanted_{key}")) for key in keys], "left_semi")
 
 
 def without_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -10,11 +10,11 @@ from tillscope.operators.filters import readable
 from tillscope.operators.joins import find_hot_keys, salted_join
 from tillscope.operators.timeline import framed, trailing_distinct_count, trailing_sums, with_previous
 from tillscope.payments.fraud import fraud_counts
+from tillscope.sources.scratch import materialize
 from tillscope.sources.typed import PAYMENT_IDS
 
 BURST_SPAN = 10 * MINUTE
 BURST_SIZE = 3
-_SPANS_PER_FRAME = 6
 
 
 def customer_risk_profile(payments: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def payment_velocity(payments: DataFrame) -> DataFrame:
     Only strictly earlier payments count, so a rule built on these columns never sees the future.
     """
     moment = ["customer_id", "second"]
-    timed = _timed(payments)
+    timed = materialize(_timed(payments).select(*moment, "line_no", "transaction_amount"))
     moments = timed.groupBy(*moment).agg(F.count("*").alias("payments"), F.sum("transaction_amount").alias("amount"))
     last_day = trailing_sums(moments, ["customer_id"], DAY, ["payments", "amount"])
     features = with_previous(last_day, ["customer_id"], "second").select(
@@ -66,7 +66,7 @@ def payment_velocity(payments: DataFrame) -> DataFrame:
         (F.col("second") - F.col("previous_second")).alias("seconds_since_last"),
     )
     lines = timed.select(*moment, "line_no")
-    return salted_join(lines, features, moment, find_hot_keys(lines, moment)).drop(*moment)
+    return salted_join(lines, features, moment, find_hot_keys(lines, moment, lines.count())).drop(*moment)
 
 
 def burst_events(payments: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def burst_events(payments: DataFrame) -> DataFrame:
 
 def frame_burst_events(events: DataFrame, span: int = BURST_SPAN) -> DataFrame:
     """Frame :func:`burst_events` so that each one meets the events of the ``span`` seconds before it."""
-    return framed(events, _SPANS_PER_FRAME * span, span)
+    return framed(events, span, span)
 
 
 def find_bursts(framed_events: DataFrame, span: int = BURST_SPAN, least_size: int = BURST_SIZE) -> DataFrame:

@@ -6,11 +6,9 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.operators.first_row import first_numbered_row
 from tillscope.operators.totals import running_totals
 from tillscope.sources.exports import BOOKKEEPING_TYPES, Export, TextFormat
 from tillscope.sources.files import escape_glob
-from tillscope.sources.multiline import needs_splitting, read_in_splits
 from tillscope.sources.scratch import Scratch
 
 _BUILT_IN_ENCODINGS = {"US-ASCII", "ISO-8859-1", "UTF-8", "UTF-16", "UTF-16BE", "UTF-16LE", "UTF-32"}
@@ -21,7 +19,20 @@ class MissingColumnsError(ValueError):
     """An input lacks columns that the job needs."""
 
 
-def csv_options(spark: SparkSession, text_format: TextFormat) -> dict[str, str | bool]:
+def reader_options(spark: SparkSession, path: str, text_format: TextFormat) -> dict[str, str | bool]:
+    """Spark's CSV options for the files at ``path``.
+
+    Left to detect the line end, the parser also rewrites the line breaks inside quoted fields. So multi-line
+    text is told the line end of one of its headers. A file with the other line end fails the header check.
+    """
+    options = _csv_options(spark, text_format)
+    if text_format.multiline:
+        header = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0").first()
+        options["lineSep"] = "\r\n" if header and header.value.endswith("\r") else "\n"
+    return options
+
+
+def _csv_options(spark: SparkSession, text_format: TextFormat) -> dict[str, str | bool]:
     """Spark's CSV options for a text format.
 
     Spark refuses character sets such as GBK unless ``spark.sql.legacy.javaCharsets`` is on, and looks
@@ -44,7 +55,7 @@ def csv_options(spark: SparkSession, text_format: TextFormat) -> dict[str, str |
 
 def read_delimited(spark: SparkSession, path: str, text_format: TextFormat) -> DataFrame:
     """Every column of a file or folder as text, under the name that the header gives it."""
-    return spark.read.options(**csv_options(spark, text_format)).csv(path)
+    return spark.read.options(**reader_options(spark, path, text_format)).csv(path)
 
 
 def write_delimited(rows: DataFrame, path: str, text_format: TextFormat, records_per_file: int = 500_000) -> None:
@@ -52,7 +63,7 @@ def write_delimited(rows: DataFrame, path: str, text_format: TextFormat, records
 
     Files are kept short because Spark reads each multi-line file in a single task.
     """
-    rows.write.options(**csv_options(rows.sparkSession, text_format), maxRecordsPerFile=records_per_file).csv(path)
+    rows.write.options(**_csv_options(rows.sparkSession, text_format), maxRecordsPerFile=records_per_file).csv(path)
 
 
 def read_export(
@@ -61,18 +72,9 @@ def read_export(
     export: Export,
     needed: Collection[str] | None = None,
     header_names: Mapping[str, str] | None = None,
-    scratch: Scratch | None = None,
 ) -> DataFrame:
-    """Read the text files of an export as its raw table; see :func:`bind_columns`.
-
-    Given a ``scratch`` to work in, huge multi-line files are read by many tasks each.
-    """
-    table = read_delimited(spark, path, export.text_format)
-    raw = bind_columns(table, export, needed, header_names)
-    if scratch and needs_splitting(spark, path, export.text_format):
-        table = read_in_splits(spark, path, export.text_format, table.schema, scratch)
-        return bind_columns(table, export, needed, header_names)
-    return raw
+    """Read the text files of an export as its raw table; see :func:`bind_columns`."""
+    return bind_columns(read_delimited(spark, path, export.text_format), export, needed, header_names)
 
 
 def first_data_row(raw: DataFrame, export: Export) -> Row | None:
@@ -82,7 +84,13 @@ def first_data_row(raw: DataFrame, export: Export) -> Row | None:
     of the first file by name.
     """
     if _is_numbered(raw):
-        return first_numbered_row(raw)
+        # Only the numbers are parsed in the whole input, and the rest only in the split that holds the least.
+        split = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+        least = raw.select("line_no", *split).orderBy(F.asc_nulls_last("line_no")).first()
+        if least is None:
+            return None
+        number, path, start = least
+        return raw.where((split[0] == path) & (split[1] == start) & F.col("line_no").eqNullSafe(number)).first()
     files = (escape_glob(unquote(uri)) for uri in sorted(raw.inputFiles()))
     tops = (read_export(raw.sparkSession, file, export, needed=()).first() for file in files)
     return next((top for top in tops if top is not None), None)
@@ -95,7 +103,7 @@ def read_numbered_export(spark: SparkSession, path: str, export: Export, scratch
     """
     raw = read_export(spark, path, export)
     if "line_no" not in export.columns or _is_numbered(raw):
-        return read_export(spark, path, export, scratch=scratch)
+        return raw
     split = {"_file": F.col("_metadata.file_path"), "_offset": F.col("_metadata.file_block_start")}
     placed = scratch.store(raw.withColumns({**split, "line_no": F.monotonically_increasing_id()}))
     splits = placed.groupBy(*split).agg(F.count("*").alias("records"), F.max("line_no").alias("last_id"))

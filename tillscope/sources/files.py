@@ -29,10 +29,14 @@ class Folder:
         """Whether the folder holds an entry of that name."""
         return self._file_system.exists(self._child(name))
 
+    def names(self, below: str = "") -> list[str]:
+        """The entries of the folder, or of one inside it, without those that Spark treats as hidden."""
+        entries = self._file_system.listStatus(self._child(below)) if self.has(below) else []
+        return sorted(name for entry in entries if not (name := entry.getPath().getName()).startswith(("_", ".")))
+
     def last_name(self, suffix: str) -> str | None:
         """The name that sorts last among those ending in ``suffix``."""
-        matches = self._file_system.globStatus(self._hadoop_path(f"{escape_glob(self.path)}/*{suffix}"))
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+        return max((name for name in self.names() if name.endswith(suffix)), default=None)
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -44,7 +48,7 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a small UTF-8 file, which appears whole or not at all. Fails if it exists."""
-        draft = self._child(f"_draft-{uuid.uuid4().hex}")
+        draft = self._hadoop_path(self._child(name).getParent(), f"_draft-{uuid.uuid4().hex}")
         stream = self._file_system.create(draft, False)
         try:
             stream.write(text.encode())

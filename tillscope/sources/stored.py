@@ -1,7 +1,7 @@
 """Parquet tables that change all at once or not at all.
 
 Overwriting a plain Parquet folder destroys the old rows before the new ones are safe. Here every write
-goes to a folder of its own, a *layer*, and only then a small commit file names the layers that make up
+goes to a folder of its own, a *layer*, and only then a small commit file names the folders that make up
 the table::
 
     <path>/data/table_layer=0000000002-5f3a9c1e/...parquet
@@ -11,38 +11,42 @@ A job that stops half-way leaves the previous commit readable. A table has one w
 Nothing is ever deleted; expire the folders that :meth:`StoredTable.live_folders` no longer lists.
 """
 
+import hashlib
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillscope.operators.joins import without_keys
+from tillscope.operators.joins import with_keys, without_keys
 from tillscope.operators.ranking import first_per_key
 from tillscope.sources.files import Folder
 
-MAX_UPSERT_LAYERS = 16
 _LAYER = "table_layer"
+_FOLD_RATIO = 3
 
 Check = Callable[[DataFrame], None]
 
 
 @dataclass(frozen=True)
 class _Commit:
+    """``folders`` are the live ones below ``data``, oldest first; in a table with a key, with their numbers of rows."""
+
     version: int = 0
     schema: dict = field(default_factory=dict)
     key: list[str] = field(default_factory=list)
-    layers: list[str] = field(default_factory=list)
-    deliveries: list[str] = field(default_factory=list)
+    folders: dict[str, int | None] = field(default_factory=dict)
+    delivery: str | None = None
 
 
 class StoredTable:
     """A table at ``path``. Writers state its ``key`` and partition column; readers need only the path.
 
-    Writes take an optional ``check``, which sees the table as it would be and raises to stop the
+    Writes take an optional ``check``, which sees the rows as they were written and raises to stop the
     commit, and an optional ``delivery`` name, which is recorded in the same commit as the rows.
     """
 
@@ -50,91 +54,159 @@ class StoredTable:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.key = list(key)
-        self._partition_by = partition_by
-        self._commits = Folder(spark, f"{self.path}/commits")
+        self._partition_by = [partition_by] if partition_by else []
+        self._root = Folder(spark, self.path)
 
     def exists(self) -> bool:
         """Whether any write has been committed."""
-        return self._latest().version > 0
+        return self._root.has(_commit_file(1))
 
     def has_applied(self, delivery: str) -> bool:
         """Whether a write under this delivery name has been committed."""
-        return delivery in self._latest().deliveries
+        attempts = map(int, self._root.names(_delivery_folder(delivery)))
+        return any(self._root.has(_commit_file(n)) and self._commit(n).delivery == delivery for n in attempts)
 
     def live_folders(self) -> list[str]:
         """The data folders that the current rows lie in."""
-        return [self._folder(layer) for layer in self._latest().layers]
+        return [f"{self.path}/data/{folder}" for folder in self._latest().folders]
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not affect the returned DataFrame."""
-        commit = self._latest()
-        if not commit.version:
-            raise FileNotFoundError(f"No table has been committed at {self.path}.")
-        return self._rows(commit)
+        return self._rows(self._existing())
+
+    def read_matching(self, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+        """The current rows whose ``keys``, by default the table's key, occur in a stored delivery.
+
+        The layers are filtered as they are scanned, so a small delivery does not shuffle the table.
+        """
+        commit = self._existing()
+        found = with_keys(self._scan(commit, list(commit.folders)), rows, keys or commit.key)
+        layered = commit.key and len(commit.folders) > 1
+        return (first_per_key(found, commit.key, [F.desc(_LAYER)]) if layered else found).drop(_LAYER)
 
     def replace(self, rows: DataFrame, delivery: str | None = None, check: Check | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, self._latest(), [], delivery, check)
+        self._add_layer(rows, replace(self._latest(), folders={}), delivery, check)
+
+    def replace_and_divert(self, rows: DataFrame, column: str, other: "StoredTable") -> None:
+        """Replace two tables from one pass over ``rows``.
+
+        The structs in ``column`` become the rows of ``other``. The rows that have null there stay in this table.
+        """
+        previous = self._latest()
+        layer = _new_layer(previous)
+        destination = F.when(F.col(column).isNull(), layer).otherwise(f"{layer}-diverted")
+        placed = self._balanced(rows.withColumn(_LAYER, destination))
+        placed.write.parquet(f"{self.path}/data", "append", [_LAYER, *self._partition_by])
+
+        kept, diverted = (self._written(f"{_LAYER}={layer}{suffix}") for suffix in ("", "-diverted"))
+        other.replace(self._scan(_Commit(schema=rows.schema.jsonValue()), diverted).select(f"{column}.*"))
+        self._save(_Commit(previous.version + 1, rows.drop(column).schema.jsonValue(), [], dict.fromkeys(kept)))
+
+    def replace_partitions(self, rows: DataFrame, delivery: str | None = None) -> None:
+        """Swap in the partitions that ``rows`` has. The folders of the others stay as they are, however old."""
+        previous = self._latest()
+        if self.key or not self._partition_by or any("/" not in folder for folder in previous.folders):
+            raise ValueError("Only a partitioned table without a key, always written this way, can swap partitions.")
+        rows = self._conformed(rows, previous)
+        layer = self._write(self._balanced(rows), previous)
+        live = {folder.partition("/")[2]: folder for folder in previous.folders}
+        live |= {name: f"{layer}/{name}" for name in self._root.names(f"data/{layer}")}
+        self._save(_Commit(previous.version + 1, rows.schema.jsonValue(), [], dict.fromkeys(live.values()), delivery))
 
     def append(self, rows: DataFrame, delivery: str | None = None) -> None:
         """Add rows to a table without a key."""
         if self.key:
             raise ValueError("A table with a key takes upserts, not appends.")
-        previous = self._latest()
-        self._write(rows, previous, previous.layers, delivery, None)
+        self._add_layer(rows, self._latest(), delivery, None)
 
     def upsert(self, rows: DataFrame, delivery: str | None = None, check: Check | None = None) -> None:
         """Insert rows, one per key, in place of the stored rows with the same key; null equals null.
 
-        Only the given rows are written. Readers lay them over the older layers, until there are so
-        many layers that they are folded into one.
+        Only the given rows are written, and readers lay them over the older layers. A layer is folded with
+        those after it once they hold three times its rows. So small writes never cause a large layer to be
+        rewritten, and the number of layers grows with the logarithm of the table's size.
         """
         if not self.key:
             raise ValueError("An upsert needs a table with a key.")
         previous = self._latest()
-        if len(previous.layers) >= MAX_UPSERT_LAYERS:
-            previous = self._write(self._rows(previous), previous, [], None, None)
-        self._write(rows, previous, previous.layers, delivery, check)
+        layers, sizes = list(previous.folders.items()), list(previous.folders.values()) if previous.key else []
+        first = next((at for at, size in enumerate(sizes[:-1]) if _FOLD_RATIO * size <= sum(sizes[at + 1 :])), None)
+        if first is not None:
+            folded = self._rows(replace(previous, folders=dict(layers[first:])))
+            previous = self._add_layer(folded, replace(previous, folders=dict(layers[:first])), None, None)
+        self._add_layer(rows, previous, delivery, check)
 
     def _latest(self) -> _Commit:
-        name = self._commits.last_name(".json")
-        return _Commit(**json.loads(self._commits.read_text(name))) if name else _Commit()
-
-    def _write(
-        self, rows: DataFrame, previous: _Commit, kept_layers: list[str], delivery: str | None, check: Check | None
-    ) -> _Commit:
-        version = previous.version + 1
-        layer = f"{version:010d}-{uuid.uuid4().hex[:8]}"
-        if kept_layers:
-            if self.key != previous.key:
-                raise ValueError(f"The table at {self.path} has the key {previous.key}, not {self.key}.")
-            rows = conform(rows, StructType.fromJson(previous.schema))
-        if self._partition_by:
-            # Rebalancing gives few files per partition, yet splits a large partition over many tasks.
-            rows = rows.hint("rebalance", self._partition_by)
-        rows.write.parquet(self._folder(layer), partitionBy=self._partition_by)
-
-        deliveries = previous.deliveries if delivery is None else [*previous.deliveries, delivery]
-        commit = _Commit(version, rows.schema.jsonValue(), self.key, [*kept_layers, layer], deliveries)
-        if check:
-            check(self._rows(commit))
-        self._commits.create_text(f"{version:010d}.json", json.dumps(asdict(commit)))
+        """Versions have no gaps, so a search finds the last without listing the whole history."""
+        beyond = 1
+        while self._root.has(_commit_file(beyond)):
+            beyond *= 2
+        absent = bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda n: not self._root.has(_commit_file(n)))
+        return self._commit(absent - 1) if absent > 1 else _Commit()
+
+    def _existing(self) -> _Commit:
+        commit = self._latest()
+        if not commit.version:
+            raise FileNotFoundError(f"No table has been committed at {self.path}.")
         return commit
 
+    def _commit(self, version: int) -> _Commit:
+        return _Commit(**json.loads(self._root.read_text(_commit_file(version))))
+
+    def _save(self, commit: _Commit) -> _Commit:
+        """A delivery first notes which version it is about to become. The note counts only if that commit agrees."""
+        if commit.delivery is not None:
+            note = f"{_delivery_folder(commit.delivery)}/{commit.version}"
+            if not self._root.has(note):
+                self._root.create_text(note, commit.delivery)
+        self._root.create_text(_commit_file(commit.version), json.dumps(asdict(commit)))
+        return commit
+
+    def _add_layer(self, rows: DataFrame, previous: _Commit, delivery: str | None, check: Check | None) -> _Commit:
+        rows, written = self._balanced(self._conformed(rows, previous)), Observation()
+        layer = self._write(rows.observe(written, F.count("*").alias("rows")) if self.key else rows, previous)
+        size = written.get["rows"] if self.key else None
+        folders = previous.folders if size == 0 and previous.folders else previous.folders | {layer: size}
+        commit = _Commit(previous.version + 1, rows.schema.jsonValue(), self.key, folders, delivery)
+        if check:
+            check(self._scan(commit, [layer]).drop(_LAYER))
+        return self._save(commit)
+
+    def _conformed(self, rows: DataFrame, previous: _Commit) -> DataFrame:
+        if not previous.folders:
+            return rows
+        if self.key != previous.key:
+            raise ValueError(f"The table at {self.path} has the key {previous.key}, not {self.key}.")
+        return conform(rows, StructType.fromJson(previous.schema))
+
+    def _write(self, rows: DataFrame, previous: _Commit) -> str:
+        folder = f"{_LAYER}={_new_layer(previous)}"
+        rows.write.parquet(f"{self.path}/data/{folder}", partitionBy=self._partition_by)
+        return folder
+
+    def _balanced(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gives few files per partition, yet splits a large partition over many tasks."""
+        return rows.hint("rebalance", *self._partition_by) if self._partition_by else rows
+
+    def _written(self, folder: str) -> list[str]:
+        return [folder] if self._root.has(f"data/{folder}") else []
+
     def _rows(self, commit: _Commit) -> DataFrame:
-        if not commit.key or len(commit.layers) == 1:
-            return self._scan(commit, commit.layers).drop(_LAYER)
-        base, changes = self._scan(commit, commit.layers[:1]), self._scan(commit, commit.layers[1:])
-        newest = first_per_key(changes, commit.key, [F.desc(_LAYER)]) if len(commit.layers) > 2 else changes
+        folders = list(commit.folders)
+        if not commit.key or len(folders) == 1:
+            return self._scan(commit, folders).drop(_LAYER)
+        base, changes = self._scan(commit, folders[:1]), self._scan(commit, folders[1:])
+        newest = first_per_key(changes, commit.key, [F.desc(_LAYER)]) if len(folders) > 2 else changes
         return without_keys(base, changes, commit.key).unionByName(newest).drop(_LAYER)
 
-    def _scan(self, commit: _Commit, layers: list[str]) -> DataFrame:
+    def _scan(self, commit: _Commit, folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(commit.schema).add(_LAYER, "string")
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-        return reader.parquet(*map(self._folder, layers)).select(*(f"`{name}`" for name in schema.names))
-
-    def _folder(self, layer: str) -> str:
-        return f"{self.path}/data/{_LAYER}={layer}"
+        rows = reader.parquet(*(f"{self.path}/data/{folder}" for folder in folders))
+        return rows.select(*(f"`{name}`" for name in schema.names))
 
 
 def conform(rows: DataFrame, definition: StructType) -> DataFrame:
@@ -148,3 +220,15 @@ def require_known_columns(rows: DataFrame, definition: StructType) -> None:
     unknown = {name.lower() for name in rows.columns} - {name.lower() for name in definition.names}
     if unknown:
         raise ValueError(f"The table has no columns {sorted(unknown)}; its columns are {definition.names}.")
+
+
+def _new_layer(previous: _Commit) -> str:
+    return f"{previous.version + 1:010d}-{uuid.uuid4().hex[:8]}"
+
+
+def _commit_file(version: int) -> str:
+    return f"commits/{version:010d}.json"
+
+
+def _delivery_folder(delivery: str) -> str:
+    return f"deliveries/{hashlib.sha256(delivery.encode()).hexdigest()}"

@@ -1,23 +1,20 @@
 """Live jobs that compare new events with earlier ones, however much earlier those arrived.
 
-Without a watermark, Spark's own state would have to hold every event for ever. These jobs keep the
-events in a table stored by day instead, and each batch reads only the days that it touches.
+The earlier events are Spark state on disk, keyed so finely that a batch reads only what its own rows touch:
+one fingerprint for each event, or the events of one key in one short frame of time.
 """
 
 from collections.abc import Callable, Sequence
-from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillscope.functions.clock import DAY, slot_of
 from tillscope.functions.masking import fingerprint
 from tillscope.functions.parsing import blank_to_null, parse_day
 from tillscope.payments.customers import burst_events, find_bursts, frame_burst_events
 from tillscope.shoppers.carts import CART_KEY, cart_events, frame_cart_events, match_carts
 from tillscope.shoppers.reports import conversion_counts
-from tillscope.sources.scratch import Scratch
 from tillscope.sources.typed import typed_actions, typed_payments
 from tillscope.streaming.live import LiveResult
 
@@ -25,37 +22,25 @@ from tillscope.streaming.live import LiveResult
 def store_distinct_actions(raw_actions: DataFrame, live: LiveResult) -> StreamingQuery:
     """Store each shopper event exactly once, however often it is delivered.
 
-    Rows are the same event if they have the same text in all columns but ``load_date``. A batch that
-    is repeated after a stop finds what it has stored before, and adds only the rest.
+    Rows are the same event if they have the same text in all columns but ``load_date``. The stored row is one
+    of the first batch that brought the event.
     """
-    identity = [name for name in raw_actions.columns if name != "load_date"]
-    keys = {"event_key": fingerprint(*map(F.col, identity)), "event_day": parse_day(F.col("event_time"))}
-    log = live.events()
-
-    def append_unseen(batch: DataFrame) -> None:
-        copies = batch.groupBy(*(blank_to_null(F.col(name)).alias(name) for name in identity))
-        first_copies = copies.agg(F.min("load_date").alias("load_date"))
-        with Scratch(live.spark) as scratch:
-            events, days = _store_with_days(first_copies.withColumns(keys), scratch)
-            log.append(events.join(log.read_days("event_key binary", days), "event_key", "left_anti"))
-
-    return live.start(raw_actions, append_unseen)
+    identity = {name: blank_to_null(F.col(name)) for name in raw_actions.columns if name != "load_date"}
+    keyed = raw_actions.withColumns({**identity, "event_key": fingerprint(*identity.values())})
+    events = keyed.dropDuplicates(["event_key"]).withColumn("event_day", parse_day(F.col("event_time")))
+    return live.start_log(events, "event_day")
 
 
 def distinct_conversion_counts(live: LiveResult) -> DataFrame:
     """The ``event_count`` of each type, cart removals aside, among what :func:`store_distinct_actions` stored."""
-    return conversion_counts(live.events().read("event_type string")).withColumnRenamed("count", "event_count")
+    return conversion_counts(live.read_log("event_type string")).withColumnRenamed("count", "event_count")
 
 
 def track_cart_conversions(raw_actions: DataFrame, live: LiveResult) -> StreamingQuery:
     """Keep a table of the carts whose product the user bought within a day, whichever arrived first."""
     matches = live.table([*CART_KEY, "cart_ts"])
-
-    def match(batch: DataFrame) -> None:
-        with Scratch(live.spark) as scratch:
-            matches.upsert(match_carts(_touched_frames(live, batch, CART_KEY, frame_cart_events, scratch)))
-
-    return live.start(cart_events(typed_actions(raw_actions)), match)
+    framed = frame_cart_events(cart_events(typed_actions(raw_actions)))
+    return _track_frames(framed, CART_KEY, live, lambda events: matches.upsert(match_carts(events)))
 
 
 def track_payment_bursts(raw_payments: DataFrame, live: LiveResult) -> StreamingQuery:
@@ -64,42 +49,14 @@ def track_payment_bursts(raw_payments: DataFrame, live: LiveResult) -> Streaming
     A late payment raises or enlarges the alerts for times that were already seen.
     """
     alerts = live.table(["customer_id", "alert_ts"])
-
-    def alert(batch: DataFrame) -> None:
-        with Scratch(live.spark) as scratch:
-            frames = _touched_frames(live, batch, ["customer_id"], frame_burst_events, scratch)
-            alerts.upsert(find_bursts(frames))
-
-    return live.start(burst_events(typed_payments(raw_payments)), alert)
-
-
-def _touched_frames(
-    live: LiveResult, events: DataFrame, keys: Sequence[str], frame: Callable[[DataFrame], DataFrame], scratch: Scratch
-) -> DataFrame:
-    """Log a batch's events, and return all events so far of each key and frame that they fall into.
-
-    Frames and their reach last a day at most. A batch that is repeated after a stop is logged twice,
-    which does no harm, because repeated events change no result.
-    """
-    log = live.events()
-    arrived, days = _store_with_days(events.distinct().withColumn("event_day", _day_of_second()), scratch)
-    earlier = log.read_days(arrived.schema, {near for day in days for near in _with_neighbours(day)})
-    log.append(arrived)
-    touched = frame(arrived).select(*keys, "frame").distinct()
-    context = frame(earlier).join(touched, touched.columns, "left_semi")
-    return frame(arrived).unionByName(context).distinct()
-
-
-def _store_with_days(events: DataFrame, scratch: Scratch) -> tuple[DataFrame, list[date | None]]:
-    """Compute a batch's events once, and learn which days they touch. The struct keeps a null day in the set."""
-    stored, days = scratch.store_and_measure(events, F.collect_set(F.struct("event_day")))
-    return stored, [row.event_day for row in days]
-
-
-def _day_of_second() -> Column:
-    return F.date_from_unix_date(slot_of(F.col("second"), DAY).cast("int"))
+    framed = frame_burst_events(burst_events(typed_payments(raw_payments)))
+    return _track_frames(framed, ["customer_id"], live, lambda events: alerts.upsert(find_bursts(events)))
 
 
-def _with_neighbours(day: date) -> list[date]:
-    numbers = range(max(day.toordinal() - 1, 1), min(day.toordinal() + 1, date.max.toordinal()) + 1)
-    return list(map(date.fromordinal, numbers))
+def _track_frames(
+    framed: DataFrame, keys: Sequence[str], live: LiveResult, store: Callable[[DataFrame], None]
+) -> StreamingQuery:
+    """Pass ``store`` all distinct events so far of each key and frame that a batch touches."""
+    event = F.struct(*framed.drop(*keys, "frame").columns)
+    frames = framed.groupBy(*keys, "frame").agg(F.collect_set(event).alias("events"))
+    return live.start(frames, lambda touched: store(touched.select(*keys, "frame", F.inline("events"))))

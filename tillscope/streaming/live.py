@@ -4,13 +4,21 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
-from tillscope.sources.delimited import csv_options
-from tillscope.sources.event_log import EventLog
+from tillscope.sources.delimited import reader_options
 from tillscope.sources.exports import Export
 from tillscope.sources.stored import StoredTable
 
+# State can grow to a row per user or per event, so it belongs on disk, with only its changes uploaded.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_arrivals(
     spark: SparkSession, path: str, export: Export, as_text: bool = False, files_per_batch: int = 1000
@@ -20,7 +28,9 @@ def read_arrivals(
     The schema is the export's own. A text file whose header differs from it fails the stream.
     """
     reader = spark.readStream.schema(export.schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.options(**csv_options(spark, export.text_format)).csv(path) if as_text else reader.parquet(path)
+    if as_text:
+        return reader.options(**reader_options(spark, path, export.text_format)).csv(path)
+    return reader.parquet(path)
 
 
 @dataclass(frozen=True)
@@ -29,6 +39,7 @@ class LiveResult:
 
     With an ``interval`` such as ``"1 minute"`` the job runs until it is stopped; without one it ends
     when the files at hand are done. A job started on the same folder carries on where the last stopped.
+    State is kept in RocksDB, unless the session names another store.
     """
 
     spark: SparkSession
@@ -43,9 +54,10 @@ class LiveResult:
         """The result table."""
         return StoredTable(self.spark, f"{self.path}/result", key)
 
-    def events(self) -> EventLog:
-        """The events seen so far, stored by ``event_day``, for jobs that must look back."""
-        return EventLog(self.spark, f"{self.path}/events")
+    def read_log(self, columns: str) -> DataFrame:
+        """Some columns, given with their types, of the rows that :meth:`start_log` has stored."""
+        schema = StructType.fromDDL(columns)
+        return self.spark.read.schema(schema).parquet(f"{self.path}/events").select(*schema.names)
 
     def start(self, changes: DataFrame, store: Callable[[DataFrame], None]) -> StreamingQuery:
         """Pass each batch of new or changed rows to ``store``.
@@ -53,10 +65,20 @@ class LiveResult:
         A batch is passed again if the job stops before its progress is saved, so ``store`` must have
         the same effect the second time.
         """
-        writer = (
-            changes.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.path}/progress")
-            .foreachBatch(lambda batch, _: store(batch))
-        )
+        return self._run(changes.writeStream.outputMode("update").foreachBatch(lambda batch, _: store(batch)))
+
+    def start_log(self, rows: DataFrame, partition_by: str) -> StreamingQuery:
+        """Append each new row exactly once to the Parquet table ``events``."""
+        return self._run(rows.writeStream.partitionBy(partition_by), path=f"{self.path}/events", format="parquet")
+
+    def _run(self, writer: DataStreamWriter, **sink: str) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return writer.trigger(**trigger).start()
+        # A query copies the session's settings as it starts, so the caller's session can be left as it was.
+        defaults = {name: value for name, value in _STATE_DEFAULTS.items() if self.spark.conf.get(name, None) is None}
+        try:
+            for name, value in defaults.items():
+                self.spark.conf.set(name, value)
+            return writer.trigger(**trigger).start(**sink, checkpointLocation=f"{self.path}/progress")
+        finally:
+            for name in defaults:
+                self.spark.conf.unset(name)

@@ -31,10 +31,7 @@ def track_hourly_revenue(raw_actions: DataFrame, live: LiveResult) -> StreamingQ
 
 
 def track_rfm_scores(raw_actions: DataFrame, live: LiveResult, as_of: date = ANCHOR_DAY) -> StreamingQuery:
-    """Keep every buyer's recency, frequency, spend and score current.
-
-    The state has three numbers per user, so give this job the RocksDB state store.
-    """
+    """Keep every buyer's recency, frequency, spend and score current."""
     scores = score_buyers(user_totals(typed_actions(raw_actions)), as_of)
     return live.start(scores, live.table(["user_id"]).upsert)
 

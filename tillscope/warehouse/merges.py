@@ -1,8 +1,8 @@
 """Keep stored tables current, one named delivery at a time, without rereading earlier deliveries.
 
 A delivery's rows and its name are committed together. So offering a delivery again changes nothing,
-and a merge that stops half-way leaves the table as it was. Only changed rows are written. Each function
-returns the table's rows after the merge.
+and a merge that stops half-way leaves the table as it was. Only the stored rows of the delivery's keys
+are shuffled, and only changed rows are written. Each function returns the table's rows after the merge.
 """
 
 from collections.abc import Callable, Mapping
@@ -15,6 +15,7 @@ from tillscope.functions.parsing import blank_to_null
 from tillscope.operators.filters import readable
 from tillscope.operators.ranking import first_per_key
 from tillscope.shoppers.rfm import user_totals
+from tillscope.sources.scratch import Scratch
 from tillscope.sources.stored import StoredTable
 from tillscope.sources.typed import typed_payments
 from tillscope.warehouse.quality import require_unique
@@ -28,7 +29,7 @@ def merge_user_totals(actions: DataFrame, delivery: str, table_path: str) -> Dat
     table = StoredTable(actions.sparkSession, table_path, key=["user_id"])
     arrived = user_totals(actions).withColumn("deliveries", F.lit(1))
     combiners = {"last_day": F.greatest, "purchases": _add, "spend": _add, "deliveries": _add}
-    _accumulate(table, arrived, delivery, combiners)
+    _accumulate(table, table.upsert, arrived, "user_id", delivery, combiners)
     return table.read().withColumn("spend", round_total(F.col("spend")))
 
 
@@ -38,7 +39,7 @@ def refresh_daily_summary(actions: DataFrame, delivery: str, table_path: str) ->
     In the returned rows, ``added_rows`` and ``status`` (``new``, ``rewritten`` or ``kept``) tell what this
     delivery did to each day, as long as no later delivery has touched that day.
     """
-    table = StoredTable(actions.sparkSession, table_path, key=["event_day"], partition_by="event_day")
+    table = StoredTable(actions.sparkSession, table_path, partition_by="event_day")
     arrived = (
         readable(actions, "event_day")
         .groupBy("event_day")
@@ -50,7 +51,8 @@ def refresh_daily_summary(actions: DataFrame, delivery: str, table_path: str) ->
             F.lit(delivery).alias("last_delivery"),
         )
     )
-    _accumulate(table, arrived, delivery, {"action_count": _add, "purchases": _add, "revenue": _add})
+    combiners = {"action_count": _add, "purchases": _add, "revenue": _add}
+    _accumulate(table, table.replace_partitions, arrived, "event_day", delivery, combiners)
 
     added = F.when(F.col("last_delivery") == delivery, F.col("added_rows")).otherwise(0)
     status = F.when(added == 0, "kept").when(added == F.col("action_count"), "new").otherwise("rewritten")
@@ -67,33 +69,42 @@ def merge_payments(raw: DataFrame, delivery: str, table_path: str, quarantine_pa
     """
     table = StoredTable(raw.sparkSession, table_path, key=["transaction_id"])
     quarantine = StoredTable(raw.sparkSession, quarantine_path)
-    if not quarantine.has_applied(delivery):
-        quarantine.append(raw.where(blank_to_null(F.col("transaction_id")).isNull()), delivery)
-    if not table.has_applied(delivery):
+    if table.has_applied(delivery):
+        return table.read()
+    with Scratch(raw.sparkSession) as scratch:
+        raw = scratch.store(raw)
+        if not quarantine.has_applied(delivery):
+            quarantine.append(raw.where(blank_to_null(F.col("transaction_id")).isNull()), delivery)
         payments = typed_payments(raw).dropna(subset="transaction_id")
         latest = first_per_key(payments, ["transaction_id"], [F.desc("line_no")])
-        table.upsert(_with_merge_action(latest, table), delivery, lambda rows: require_unique(rows, "transaction_id"))
+        if table.exists():
+            known = table.read_matching(payments).select("transaction_id", F.lit("updated").alias("merge_action"))
+            merged = latest.join(known, "transaction_id", "left").fillna({"merge_action": "inserted"})
+        else:
+            merged = latest.withColumn("merge_action", F.lit("kept"))
+        # A layer hides all older rows of its keys, so the table is unique if every layer is.
+        table.upsert(merged, delivery, lambda layer: require_unique(layer, "transaction_id"))
     return table.read()
 
 
-def _with_merge_action(arrived: DataFrame, table: StoredTable) -> DataFrame:
-    if not table.exists():
-        return arrived.withColumn("merge_action", F.lit("kept"))
-    known = table.read().select("transaction_id", F.lit("updated").alias("merge_action"))
-    return arrived.join(known, "transaction_id", "left").fillna({"merge_action": "inserted"})
-
-
 def _accumulate(
-    table: StoredTable, arrived: DataFrame, delivery: str, combiners: Mapping[str, Callable[[Column, Column], Column]]
+    table: StoredTable,
+    write: Callable[[DataFrame, str], None],
+    arrived: DataFrame,
+    key: str,
+    delivery: str,
+    combiners: Mapping[str, Callable[[Column, Column], Column]],
 ) -> None:
     """Combine one delivery's totals, one row per key, with the stored totals of the same keys."""
     if table.has_applied(delivery):
         return
-    if table.exists():
-        stored = table.read().select(*table.key, F.struct(*combiners).alias("stored"))
-        combined = {name: combine(F.col(name), F.col(f"stored.{name}")) for name, combine in combiners.items()}
-        arrived = arrived.join(stored, table.key, "left").withColumns(combined).drop("stored")
-    table.upsert(arrived, delivery)
+    with Scratch(table.spark) as scratch:
+        if table.exists():
+            arrived = scratch.store(arrived)
+            stored = table.read_matching(arrived, [key]).select(key, F.struct(*combiners).alias("stored"))
+            combined = {name: combine(F.col(name), F.col(f"stored.{name}")) for name, combine in combiners.items()}
+            arrived = arrived.join(stored, key, "left").withColumns(combined).drop("stored")
+        write(arrived, delivery)
 
 
 def _add(left: Column, right: Column) -> Column:
