@@ -12,6 +12,7 @@ from tillscope.operators.components import connected_components
 from tillscope.operators.distances import nearest_sources
 from tillscope.operators.pagerank import pagerank
 from tillscope.shoppers.queries import product_browse_rank
+from tillscope.sources.files import Folder
 from tillscope.sources.scratch import Scratch
 
 
@@ -39,9 +40,8 @@ def distances_by_brute_force(groups, sources):
             return [(member, *label) for member, label in best.items()]
 
 
-def test_the_least_of_the_nearest_sources_wins(spark):
-    groups = [(9, 20), (20, 21), (21, 22), (22, 1), (21, *range(30, 80)), (79, 80), (90, 91), (9, 10)]
-    sources = [1, 9, 10, 500]
+def assert_nearest_sources(spark, groups, sources) -> int:
+    """Returns the number of tables that the search wrote, which is about its number of rounds."""
     rows = [(member, number) for number, group in enumerate(groups) for member in group]
     with Scratch(spark) as scratch:
         nearest = nearest_sources(
@@ -50,6 +50,20 @@ def test_the_least_of_the_nearest_sources_wins(spark):
             scratch,
         )
         assert_rows(nearest.select("member", "hops", "source"), distances_by_brute_force(groups, sources))
+        return len(Folder(spark, scratch.path).names())
+
+
+def test_the_least_of_the_nearest_sources_wins(spark):
+    groups = [(9, 20), (20, 21), (21, 22), (22, 1), (21, *range(30, 80)), (79, 80), (90, 91), (9, 10)]
+    assert_nearest_sources(spark, groups, [1, 9, 10, 500])
+
+
+def test_long_chains_and_rings_take_few_rounds(spark):
+    chain = random.Random(4).sample(range(1000), 1000)
+    loop_at_a_fork = pairwise([chain[500], *range(2000, 2050), chain[500]])
+    unreachable_ring = pairwise([*range(3000, 3007), 3000])
+    groups = [*pairwise(chain), *loop_at_a_fork, *unreachable_ring, *pairwise(range(4000, 4101))]
+    assert assert_nearest_sources(spark, groups, [chain[0], 4000, 4100]) < 20
 
 
 def exact_pagerank(weights):

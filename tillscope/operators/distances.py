@@ -1,7 +1,10 @@
-"""Shortest distances between members that are linked by the groups they share."""
+"""Shortest distances between members that are linked by the groups they share.
 
-import functools
-from collections.abc import Sequence
+Members and groups are both nodes of one graph, so the pairs within a group are never formed. Chains are
+contracted first: every round doubles how far a node sees along its chain, until it sees both ends. The search
+from the sources then crosses a whole chain in one step. So the number of rounds grows with the logarithm of the
+longest chain and with the forks on a shortest path, not with its hops.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,37 +14,66 @@ from tillscope.sources.scratch import Scratch
 
 
 def nearest_sources(memberships: DataFrame, sources: DataFrame, scratch: Scratch) -> DataFrame:
-    """Search outwards from all sources at once, one hop at a time, until nothing new is reached.
+    """Search outwards from all sources at once, until no shorter way is found.
 
     ``memberships`` has distinct rows of ``member`` and ``group``; ``sources`` has distinct ``member``.
     Returns ``member``, ``hops`` and the least ``source`` at that distance for each member that can be
-    reached. A hop leads from members to their groups and on to the groups' members, so the pairs
-    within a group are never formed. The result can be used until ``scratch`` is closed.
+    reached. The result can be used until ``scratch`` is closed.
     """
-    memberships, size = scratch.store_and_count(memberships)
-    hot = {side: find_hot_keys(memberships, [side], size) for side in ("member", "group")}
+    blank = {name: F.lit(None).cast(memberships.schema[name].dataType).alias(name) for name in ("member", "group")}
+    member, group = F.struct("member", blank["group"]), F.struct(blank["member"], "group")
+    at_source = F.struct(F.lit(0).alias("steps"), F.col("member").alias("source"))
+    labels, fresh = scratch.store_and_count(
+        sources.select(member.alias("node"), at_source.alias("way"), F.lit(True).alias("is_fresh"))
+    )
 
-    def cross(reached: DataFrame, start: str, end: str) -> DataFrame:
-        crossed = salted_join(memberships, reached.select(start, "source"), [start], hot[start])
-        return crossed.groupBy(end).agg(F.min("source").alias("source"))
+    both_ways = F.array(*(F.struct(a.alias("node"), b.alias("end")) for a, b in ((member, group), (group, member))))
+    shortcuts, hubs = _contract_chains(memberships.select(F.inline(both_ways)), labels.select("node"), scratch)
+    while fresh:
+        # A hop is two steps, so one round takes two.
+        offers = _offers(shortcuts, labels.where("is_fresh"), hubs)
+        offers = offers.union(_offers(shortcuts, offers, hubs)).withColumn("is_fresh", F.lit(True))
+        candidates = labels.withColumn("is_fresh", F.lit(False)).union(offers)
+        best = candidates.groupBy("node").agg(F.min(F.struct("way", "is_fresh")).alias("best"))
+        labels, fresh = scratch.store_and_measure(best.select("node", "best.*"), F.count_if("is_fresh"))
+    members = labels.where(F.col("node.member").isNotNull())
+    return members.select("node.member", F.shiftright("way.steps", 1).alias("hops"), "way.source")
 
-    levels: list[DataFrame] = []
-    reached, finished = sources.select("member", F.col("member").alias("source")), 0
+
+def _contract_chains(arcs: DataFrame, sources: DataFrame, scratch: Scratch) -> tuple[DataFrame, list[int]]:
+    """Follow every arc to the first source, fork or dead end: ``node``, ``end`` and ``steps``, and the hot ends."""
+    arcs, arc_count = scratch.store_and_count(arcs)
+    hubs = find_hot_keys(arcs, ["end"], arc_count)
+    links = arcs.groupBy("node").count().where("count = 2").join(sources, "node", "left_anti")
+    links = links.select(F.col("node").alias("end"), F.lit(True).alias("is_open"))
+    paths = salted_join(arcs, links, ["end"], hubs, "left").select(
+        "node",
+        F.col("end").alias("first_step"),
+        F.col("node").alias("before_end"),
+        "end",
+        F.lit(1).alias("steps"),
+        F.col("is_open").isNotNull().alias("is_open"),
+    )
+    # Every round closes a path of each chain. What stays open runs round a ring that no source can reach.
+    was_open = None
     while True:
-        level, level_size = scratch.store_and_count(reached.withColumn("hops", F.lit(len(levels))))
-        if not level_size:
-            return _together([*levels, level])
-        if finished > size / 2:
-            # Every hop scans the memberships, so those of finished members are dropped once they are many.
-            with_hops = salted_join(memberships, _together(levels), ["member"], hot["member"], "left")
-            memberships, size = scratch.store_and_count(with_hops.where(F.isnull("hops")).select("member", "group"))
-            finished = 0
-        levels.append(level)
-        finished += level_size
-        # Links run both ways, so a neighbour that is not new can only be in the last two levels.
-        neighbours = cross(cross(level, "member", "group"), "group", "member")
-        reached = neighbours.join(_together(levels[-2:]), "member", "left_anti")
-
-
-def _together(levels: Sequence[DataFrame]) -> DataFrame:
-    return functools.reduce(DataFrame.unionByName, levels)
+        paths, still_open = scratch.store_and_measure(paths, F.count_if("is_open"))
+        if not still_open or still_open == was_open:
+            return paths.where("NOT is_open").select("node", "end", "steps"), hubs
+        was_open, paths = still_open, paths.where("NOT is_open").union(_doubled(paths, hubs))
+
+
+def _doubled(paths: DataFrame, hubs: list[int]) -> DataFrame:
+    """Continue each open path with the one that leaves its end on the other side. No such end is a hub."""
+    head, tail = paths.where("is_open").alias("head"), paths.where(~F.xxhash64("node").isin(hubs)).alias("tail")
+    onward = F.expr("head.end = tail.node AND head.before_end != tail.first_step")
+    return head.join(tail, onward).selectExpr(
+        "head.node", "head.first_step", "tail.before_end", "tail.end", "head.steps + tail.steps", "tail.is_open"
+    )
+
+
+def _offers(shortcuts: DataFrame, labels: DataFrame, hubs: list[int]) -> DataFrame:
+    """The best ``way`` to each ``node`` from one of the labelled nodes."""
+    ends = labels.select(F.col("node").alias("end"), "way")
+    longer = F.col("way").withField("steps", F.col("way.steps") + F.col("steps"))
+    return salted_join(shortcuts, ends, ["end"], hubs).groupBy("node").agg(F.min(longer).alias("way"))
