@@ -24,7 +24,7 @@ from tillscope.sources.tables import import_export, read_cities, read_order_line
 from tillscope.sources.typed import typed_actions, typed_cities
 from tillscope.streaming import events, totals
 from tillscope.streaming.live import LiveResult, read_arrivals
-from tillscope.warehouse import loads, merges
+from tillscope.warehouse import loads, mart, merges, price_history
 from tillscope.warehouse.quality import DataCheckError
 
 # Credentials come from the environment, so that they show up in no process list or shell history.
@@ -36,6 +36,7 @@ _EXPORTS_BY_NAME = {export.name: export for export in EXPORTS}
 _OPTIONS = {
     "export": {"choices": list(_EXPORTS_BY_NAME)},
     "k": {"type": int, "help": "how many rows to keep"},
+    "limit": {"type": float, "help": "the score beyond which a day is unusual"},
     "as_of": {"type": date.fromisoformat, "help": "the day up to which recency is counted"},
     "day": {"type": date.fromisoformat},
     "first_day": {"type": date.fromisoformat},
@@ -170,6 +171,8 @@ _COMMANDS: dict[str, tuple[str, dict[str, Callable]]] = {
             "brand-sales-share": jobs.publish_brand_sales_share,
             "top-brands-in-province": jobs.publish_top_brands_in_province,
             "province-ranking": jobs.publish_province_ranking,
+            "also-viewed": jobs.publish_also_viewed,
+            "sales-anomalies": jobs.publish_sales_anomalies,
         },
     ),
     "load": (
@@ -180,6 +183,7 @@ _COMMANDS: dict[str, tuple[str, dict[str, Callable]]] = {
             "payments": loads.load_masked_payments,
             "order-lines": loads.load_order_lines,
             "cities": loads.load_cities,
+            "sales-mart": mart.build_sales_mart,
         },
     ),
     "merge": (
@@ -187,6 +191,7 @@ _COMMANDS: dict[str, tuple[str, dict[str, Callable]]] = {
         {
             "user-totals": partial(_merge_actions, merges.merge_user_totals),
             "daily-summary": partial(_merge_actions, merges.refresh_daily_summary),
+            "price-history": partial(_merge_actions, price_history.update_price_history),
             "payments": _merge_payments,
         },
     ),

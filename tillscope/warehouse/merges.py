@@ -28,8 +28,8 @@ def merge_user_totals(actions: DataFrame, delivery: str, table_path: str) -> Dat
     """
     table = StoredTable(actions.sparkSession, table_path, key=["user_id"])
     arrived = user_totals(actions).withColumn("deliveries", F.lit(1))
-    combiners = {"last_day": F.greatest, "purchases": _add, "spend": _add, "deliveries": _add}
-    _accumulate(table, table.upsert, arrived, "user_id", delivery, combiners)
+    combiners = {"last_day": F.greatest, "purchases": add, "spend": add, "deliveries": add}
+    accumulate(table, table.upsert, arrived, ["user_id"], delivery, combiners)
     return table.read().withColumn("spend", round_total(F.col("spend")))
 
 
@@ -51,8 +51,8 @@ def refresh_daily_summary(actions: DataFrame, delivery: str, table_path: str) ->
             F.lit(delivery).alias("last_delivery"),
         )
     )
-    combiners = {"action_count": _add, "purchases": _add, "revenue": _add}
-    _accumulate(table, table.replace_partitions, arrived, "event_day", delivery, combiners)
+    combiners = {"action_count": add, "purchases": add, "revenue": add}
+    accumulate(table, table.replace_partitions, arrived, ["event_day"], delivery, combiners)
 
     added = F.when(F.col("last_delivery") == delivery, F.col("added_rows")).otherwise(0)
     status = F.when(added == 0, "kept").when(added == F.col("action_count"), "new").otherwise("rewritten")
@@ -87,11 +87,11 @@ def merge_payments(raw: DataFrame, delivery: str, table_path: str, quarantine_pa
     return table.read()
 
 
-def _accumulate(
+def accumulate(
     table: StoredTable,
     write: Callable[[DataFrame, str], None],
     arrived: DataFrame,
-    key: str,
+    keys: list[str],
     delivery: str,
     combiners: Mapping[str, Callable[[Column, Column], Column]],
 ) -> None:
@@ -101,12 +101,12 @@ def _accumulate(
     with Scratch(table.spark) as scratch:
         if table.exists():
             arrived = scratch.store(arrived)
-            stored = table.read_matching(arrived, [key]).select(key, F.struct(*combiners).alias("stored"))
+            stored = table.read_matching(arrived, keys).select(*keys, F.struct(*combiners).alias("stored"))
             combined = {name: combine(F.col(name), F.col(f"stored.{name}")) for name, combine in combiners.items()}
-            arrived = arrived.join(stored, key, "left").withColumns(combined).drop("stored")
+            arrived = arrived.join(stored, keys, "left").withColumns(combined).drop("stored")
         write(arrived, delivery)
 
 
-def _add(left: Column, right: Column) -> Column:
+def add(left: Column, right: Column) -> Column:
     """Add as ``sum`` does: null only if both are null."""
     return F.coalesce(left + right, left, right)

@@ -56,6 +56,13 @@ def require_unique(rows: DataFrame, key: str) -> None:
         raise DataCheckError(f"Some {key} comes more than once.")
 
 
+def require_references(rows: DataFrame, dimension: DataFrame, key: str) -> None:
+    """Fail unless every row's ``key`` matches exactly one row of the dimension."""
+    require_unique(dimension, key)
+    if not rows.select(key).distinct().join(dimension, key, "left_anti").isEmpty():
+        raise DataCheckError(f"Some {key} is not in its dimension.")
+
+
 def require_row_count(rows: DataFrame, expected: int) -> None:
     """Fail unless there are exactly ``expected`` rows."""
     found = rows.count()

@@ -1,10 +1,11 @@
-"""Input validation, ready to run on a data folder."""
+"""Input validation and clean-up, ready to run on a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.sources.exports import ACTIONS, ORDER_LINES, PAYMENTS
+from tillscope.sources.scratch import fresh_path
 from tillscope.sources.tables import read_actions, read_raw
-from tillscope.warehouse import quality
+from tillscope.warehouse import quality, spellings
 
 
 def input_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,3 +17,9 @@ def input_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each daily delivery came late, and how many earlier days they reopen."""
     return quality.delivery_lateness(read_actions(spark, data_dir))
+
+
+def unify_brand_spellings(spark: SparkSession, data_dir: str, tables_path: str | None = None) -> DataFrame:
+    """Each brand spelling's standard name; the actions and order lines are stored with those names too."""
+    tables = {export.name: read_raw(spark, data_dir, export) for export in (ACTIONS, ORDER_LINES)}
+    return spellings.unify_brand_spellings(tables, tables_path or fresh_path(spark, "unified"))
