@@ -4,20 +4,25 @@ Each source is laid out as a stream of words: its documents in a seeded random o
 many epochs as its target needs. The stream is cut at the target and into blocks, which fixes the source's exact
 quota of blocks. A hypergeometric splitting tree deals the quotas among the shards. Documents stay whole: a copy
 belongs to the block that holds its middle word.
+
+All of that works on a narrow row for each document, sorted in ranges, so a source with most of the corpus is
+spread like any other. Texts move only at the end.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillscope.llm.arrays import offsets_of
 from tillscope.llm.batches import Batches
-from tillscope.llm.corpus import WORD_PATTERN, shard_count, whole_text
+from tillscope.llm.corpus import WORD_PATTERN, document_key, shard_count, whole_text
 from tillscope.llm.splitting_tree import MOST_BLOCKS, draw_shard
+from tillscope.operators.totals import running_totals
 from tillscope.sources.scratch import materialize
 
 Source = str | None
@@ -26,40 +31,23 @@ _WORDS_PER_SHARD = 4_000_000
 
 
 class Census(NamedTuple):
-    """A corpus with the words of each source, and where each of a source's hashed slices starts in its stream."""
+    """The ``key``, ``source`` and ``size`` of every document, and the size of every source, by name with null last."""
 
-    rows: DataFrame
-    slice_starts: DataFrame
+    documents: DataFrame
     source_sizes: dict[Source, int]
 
 
-def take_census(docs: DataFrame, keep: Sequence[str] = ("*",), seed: int = 0, max_sources: int = 100_000) -> Census:
-    """Count the words of each ``source``. Null is a source of its own, and a null text has no words.
+def take_census(docs: DataFrame, max_sources: int = 100_000) -> Census:
+    """Count the words of each document and ``source``. Null is a source of its own, and a null text has no words.
 
-    Every source is cut into slices of its random order, at least one for each shuffle partition, so that a
-    source with most of the corpus is spread like any other. Their number changes no result. Only a row per source
-    is collected, and more than ``max_sources`` are an error. ``keep`` names the columns that the mix carries.
+    Only a row per source is collected, and more than ``max_sources`` are an error.
     """
-    slice_bits = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length() + 3
-    draw = F.xxhash64(F.lit(seed), F.col("doc_id").cast("long"), whole_text())
-    rows = docs.select(
-        F.struct(*keep).alias("row"),
-        F.struct(F.col("source").cast("string").alias("name")).alias("source"),
-        F.regexp_count(whole_text(), F.lit(WORD_PATTERN)).cast("long").alias("size"),
-        draw.alias("draw"),
-        F.shiftright(draw, 64 - slice_bits).alias("slice"),
-    )
-    so_far = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, 0)
-    slices = materialize(
-        rows.groupBy("source", "slice")
-        .agg(F.sum("size").alias("words"))
-        .withColumn("slice_start", F.sum("words").over(so_far) - F.col("words"))
-    )
-    sizes = dict(slices.groupBy("source.name").sum("words").limit(max_sources + 1).collect())
+    size = F.regexp_count(whole_text(), F.lit(WORD_PATTERN)).cast("long")
+    documents = materialize(docs.select(*_identity(), size.alias("size")))
+    sizes = dict(documents.groupBy("source.name").sum("size").limit(max_sources + 1).collect())
     if len(sizes) > max_sources:
         raise ValueError(f"The corpus has more than {max_sources} sources.")
-    ordered = sorted(sizes, key=lambda name: (name is None, name))
-    return Census(rows, slices.drop("words"), {name: sizes[name] for name in ordered})
+    return Census(documents, {name: sizes[name] for name in sorted(sizes, key=lambda name: (name is None, name))})
 
 
 def capped_targets(
@@ -84,19 +72,18 @@ def capped_targets(
 def place_documents(
     census: Census, targets: Mapping[Source, float], shards: int | None = None, block_words: int = 2048, seed: int = 0
 ) -> DataFrame:
-    """A row for each copy of a document in the mix: the input ``row``, its ``size``, ``shard`` and ``place``.
+    """A row for each copy of a document in the mix: its columns of the census, its ``shard`` and ``place``.
 
     Sorting a shard by ``place`` gives its reading order. Each source's words come within half a document of its
     target, and its documents' numbers of copies differ by one at most. The shards' numbers of blocks differ by one
     at most. The same seeds give the same mix, however the input is partitioned. Documents without words are left
     out. Rows with null or repeated ids are documents like any other.
     """
-    spark = census.rows.sparkSession
-    names = list(census.source_sizes)
-    words = np.array([round(targets.get(name, 0)) if census.source_sizes[name] else 0 for name in names], np.int64)
-    total = int(words.sum())
+    spark = census.documents.sparkSession
+    names, sizes = list(census.source_sizes), np.array(list(census.source_sizes.values()), np.int64)
+    words = np.array([round(targets.get(name, 0)) for name in names], np.int64) * (sizes > 0)
+    total, shards = int(words.sum()), shards or _default_shards(targets)
     block_words = max(block_words, -(-total // (MOST_BLOCKS - len(names))))
-    shards = shards or max(1, -(-total // _WORDS_PER_SHARD))
     drawn = spark.range(shards, numPartitions=min(shards, shard_count(spark, total, _WORDS_PER_SHARD))).mapInArrow(
         partial(_draw_shards, -(-words // block_words), shards, seed), "stream long, block long, shard int, turn long"
     )
@@ -104,34 +91,51 @@ def place_documents(
         {
             "source": pa.array([{"name": name} for name in names], pa.struct({"name": pa.string()})),
             "stream": np.arange(len(names)),
-            "epoch_words": np.array(list(census.source_sizes.values()), np.int64),
+            "words_before": offsets_of(sizes)[:-1],
+            "epoch_words": sizes,
             "stream_words": words,
         }
     )
 
-    size = F.col("size")
-    so_far = Window.partitionBy("source", "slice").orderBy("draw", "size").rowsBetween(Window.unboundedPreceding, 0)
-    middle = F.col("slice_start") + F.sum(size).over(so_far) - size + F.shiftright(size, 1)
     # The census has checked the number of sources, so their table is safe to broadcast.
-    slices = census.slice_starts.join(F.broadcast(spark.createDataFrame(streams)), "source")
+    documents = census.documents.where("size > 0").join(F.broadcast(spark.createDataFrame(streams)), "source")
     return (
-        census.rows.join(slices, ["source", "slice"])
-        .withColumn("middle", middle)
-        .where((size > 0) & (F.col("middle") < F.col("stream_words")))
+        running_totals(documents, [F.col("stream"), F.xxhash64(F.lit(seed), "key"), F.col("key")], ["size"])
+        .withColumn("middle", F.expr("running_size - words_before - size + size div 2"))
+        .where("middle < stream_words")
         .withColumn("word", F.explode(F.sequence("middle", F.col("stream_words") - 1, "epoch_words")))
         .withColumn("block", F.expr(f"word div {block_words}"))
         .join(drawn, ["stream", "block"])
-        .select("row", "size", "shard", (F.col("turn") * block_words + F.col("word") % block_words).alias("place"))
+        .withColumn("place", F.col("turn") * block_words + F.col("word") % block_words)
+        .select(*census.documents.columns, "shard", "place")
     )
 
 
 def mix(
-    census: Census, targets: Mapping[Source, float], shards: int | None = None, block_words: int = 2048, seed: int = 0
+    docs: DataFrame,
+    census: Census,
+    targets: Mapping[Source, float],
+    shards: int | None = None,
+    block_words: int = 2048,
+    seed: int = 0,
 ) -> DataFrame:
-    """The copies of :func:`place_documents` with just the input's columns: one partition for each shard, in order."""
-    shards = shards or max(1, -(-round(sum(targets.values())) // _WORDS_PER_SHARD))
-    placed = place_documents(census, targets, shards, block_words, seed)
-    return placed.repartitionById(shards, "shard").sortWithinPartitions("place").select("row.*")
+    """The copies of :func:`place_documents` as rows of ``docs``: one partition for each shard, in reading order.
+
+    Where rows agree in id, text and source, one of them stands for all in the other columns.
+    """
+    shards = shards or _default_shards(targets)
+    rows = docs.select(*_identity(), F.struct("*").alias("row")).dropDuplicates(["key", "source"])
+    copies = rows.join(place_documents(census, targets, shards, block_words, seed), ["key", "source"])
+    return copies.repartitionById(shards, "shard").sortWithinPartitions("place").select("row.*")
+
+
+def _identity() -> tuple[Column, Column]:
+    """The source is wrapped in a struct, so that a null source joins like any other."""
+    return document_key().alias("key"), F.struct(F.col("source").cast("string").alias("name")).alias("source")
+
+
+def _default_shards(targets: Mapping[Source, float]) -> int:
+    return max(1, -(-round(sum(targets.values())) // _WORDS_PER_SHARD))
 
 
 def _draw_shards(quotas: np.ndarray, shards: int, seed: int, batches: Batches) -> Batches:

@@ -146,18 +146,17 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 def mixed_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the standard mix takes of every document, beside the size and the target of its source."""
-    census = mixing.take_census(read_table(spark, data_dir, "documents"), keep=["doc_id"])
+    census = mixing.take_census(read_table(spark, data_dir, "documents"))
     targets = standard_targets(census.source_sizes)
-    placed = mixing.place_documents(census, targets)
-    taken = placed.groupBy("row").agg(F.sum("size").alias("taken"))
+    taken = mixing.place_documents(census, targets).groupBy("key").agg(F.sum("size").alias("taken"))
     sources = spark.createDataFrame(
         [((name,), size, targets[name]) for name, size in census.source_sizes.items()],
         "source struct<name: string>, source_size long, target double",
     )
     return (
-        census.rows.join(F.broadcast(sources), "source")
-        .join(taken, "row", "left")
-        .select("row.doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+        census.documents.join(F.broadcast(sources), "source")
+        .join(taken, "key", "left")
+        .select("key.doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
     )
 
 
