@@ -33,7 +33,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The standard mix in shuffled shards, with a row for each copy. Documents without words are left out."""
     census = mixing.take_census(docs)
-    return mixing.mix(census, standard_targets(census.source_sizes))
+    return mixing.mix(docs, census, standard_targets(census.source_sizes))
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
