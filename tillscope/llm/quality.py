@@ -6,7 +6,7 @@ Everything is a Spark expression on one row; measuring needs no shuffle and no P
 """
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -22,8 +22,8 @@ RULES = {
     "symbols": "100 * n_symbols > 10 * n_words",
     "repeated_lines": "100 * n_dup_lines > 30 * n_lines AND 100 * dup_line_chars > 20 * n_chars",
     "word_length": "word_chars < 3 * n_words OR word_chars > 10 * n_words",
-    "shouting": "100 * n_capitals > 30 * n_letters",
-    "few_letters": "100 * n_letters < 60 * word_chars",
+    "shouting": "100 * n_capitals > 30 * (word_chars - n_non_letters)",
+    "few_letters": "100 * n_non_letters > 40 * word_chars",
     "some_repeated_lines": "100 * n_dup_lines > 10 * n_lines",
     "some_repeated_phrases": "100 * n_repeat_words > 20 * n_words",
     "too_long": "n_words > 100000",
@@ -55,7 +55,7 @@ def write_ledger(docs: DataFrame, path: str) -> DataFrame:
     measures zero throughout, as an empty one does, and fails ``too_short`` alone. Beside ``doc_id`` and ``failures``:
 
     - ``n_chars``, ``n_words``, and ``word_chars``, the characters inside words;
-    - ``n_symbols``, the characters among ``#*$%&|<>``, ``n_letters`` and ``n_capitals``;
+    - ``n_symbols``, the characters among ``#*$%&|<>``, ``n_non_letters`` and ``n_capitals``;
     - ``n_lines`` with a word, ``n_dup_lines`` of them that equal an earlier line, and their ``dup_line_chars``;
     - ``n_repeat_words``, the words inside three-word phrases that the text has more than once.
     """
@@ -112,14 +112,15 @@ def _with_entry(docs: DataFrame, kept: Column) -> DataFrame:
 
 
 def _measures(text: Column) -> Column:
-    def measure(words: Column, lines: Column) -> Column:
+    def measure(parts: Column) -> Column:
+        words, lines, marks = parts.words, parts.lines, parts.marks
         values = {
             "n_chars": F.length(text),
             "n_words": F.size(words),
             "word_chars": _characters(words),
-            "n_symbols": _count_characters(text, "#*$%&|<>"),
-            "n_letters": _count_characters(text, r"\p{L}\p{M}"),
-            "n_capitals": _count_characters(text, r"\p{Lu}"),
+            "n_symbols": F.regexp_count(marks, F.lit("[#*$%&|<>]")),
+            "n_non_letters": F.regexp_count(marks, F.lit(r"[^\p{L}\p{M}]")),
+            "n_capitals": F.regexp_count(marks, F.lit(r"\p{Lu}")),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "dup_line_chars": _characters(lines) - _characters(F.array_distinct(lines)),
@@ -128,32 +129,49 @@ def _measures(text: Column) -> Column:
         return F.struct(*(value.cast("long").alias(name) for name, value in values.items()))
 
     lines_with_words = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD_PATTERN))
-    return let(words_of(text), lambda words: let(lines_with_words, lambda lines: measure(words, lines)))
+    # Little of a text is left without its small letters and white space, so characters are counted on that rest.
+    rest = F.regexp_replace(text, r"[a-z\x20\x09-\x0D]+", "")
+    return let(F.struct(words_of(text).alias("words"), lines_with_words.alias("lines"), rest.alias("marks")), measure)
 
 
 def _characters(strings: Column) -> Column:
     return F.length(F.concat_ws("", strings))
 
 
-def _count_characters(text: Column, character_class: str) -> Column:
-    return F.length(F.regexp_replace(text, f"[^{character_class}]+", ""))
-
-
 def _repeated_words(words: Column) -> Column:
-    """Sorting the phrases makes equal ones neighbours, so the cost is n log n for a text of any length."""
+    """Sorting makes equal phrases neighbours, so the cost is n log n for a text of any length.
+
+    Integers sort much faster than strings. So the phrases are first sorted as a hash above their position, and only
+    those that share a hash are sorted again, and compared, as text.
+    """
     last_start = F.size(words) - _PHRASE_WORDS
 
-    def phrase_at(start: Column) -> Column:
-        phrase = F.concat_ws(" ", *(words[start + offset] for offset in range(_PHRASE_WORDS)))
-        return F.struct(phrase.alias("phrase"), start.alias("start"))
+    def phrase_at(start: Column) -> list[Column]:
+        return [words[start], *(words[start + offset] for offset in range(1, _PHRASE_WORDS))]
+
+    def as_hash(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*phrase_at(start)), 32).bitwiseOR(start)
 
-    def repeated_starts(ordered: Column) -> Column:
-        twins = F.filter(F.sequence(F.lit(1), last_start), lambda at: ordered[at].phrase == ordered[at - 1].phrase)
-        return F.sort_array(F.flatten(F.transform(twins, lambda at: F.array(ordered[at - 1].start, ordered[at].start))))
+    def as_text(hashed: Column) -> Column:
+        start = hashed.bitwiseAND(0xFFFFFFFF).cast("int")
+        return F.struct(F.concat_ws(" ", *phrase_at(start)).alias("phrase"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         new = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(_PHRASE_WORDS)))
         return F.aggregate(new, F.lit(0), operator.add)
 
-    phrases = F.sort_array(F.transform(F.sequence(F.lit(0), last_start), phrase_at))
-    return F.when(last_start >= 1, let(let(phrases, repeated_starts), covered)).otherwise(0)
+    suspects = _with_twins(F.transform(F.sequence(F.lit(0), last_start), as_hash), lambda both: F.shiftright(both, 32))
+    repeated = _with_twins(F.transform(suspects, as_text), lambda both: both.phrase)
+    return F.when(last_start >= 1, let(F.sort_array(repeated.start), covered)).otherwise(0)
+
+
+def _with_twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values that share their key, which must be what they sort by first, with another value."""
+
+    def keep(ordered: Column) -> Column:
+        def has_twin(value: Column, at: Column) -> Column:
+            return key(value).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(values), keep)
