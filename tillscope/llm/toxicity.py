@@ -23,8 +23,9 @@ from tillscope.llm.pu_learning import SparseRows
 _TERM_BITS = 24
 _STEM_LETTERS = 5
 _BATCH_BYTES = 4 * MEGABYTE
-# A likelihood-ratio statistic that chance reaches for about one term in a hundred thousand.
-_SIGNIFICANCE = 18.0
+# A likelihood-ratio statistic that chance reaches for about one term in a thousand.
+_SIGNIFICANCE = 10.83
+_WEIGHT_DECAY = 0.005
 _TYPICAL_WORDS = 300
 
 
@@ -82,7 +83,8 @@ def train_toxicity(
     start = np.concatenate([np.ones(len(cues)), [0.0, intercept]])
     if not unlabelled.count:
         return ToxicityModel(cues, start)
-    return ToxicityModel(cues, pu_learning.fit(positives, unlabelled, prior, start, 0.01 * prior / positives.count))
+    decay = _WEIGHT_DECAY * prior / positives.count
+    return ToxicityModel(cues, pu_learning.fit(positives, unlabelled, prior, start, decay))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
