@@ -25,7 +25,7 @@ def nearest_neighbours(
     k: int = 5,
     exclude_own: bool = True,
     projections: int = 64,
-    miss_rate: float = 0.05,
+    miss_rate: float = 0.1,
     segment_rows: int = 32_768,
     block_queries: int = 4096,
     seed: int = 0,
