@@ -10,13 +10,13 @@ belongs to the shard of its first word. A word too frequent for one shard is spr
 """
 
 import json
-import uuid
 from functools import partial
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,9 +60,13 @@ class Manifest(NamedTuple):
     order: int
     tokens: int
     distinct_tokens: int
-    shard_files: list[str | None]
+    shards: int
     spread_backoffs: list[int]
 
+    def own_shard_file(self) -> str:
+        """The file of the running task, whose partition is its shard."""
+        return f"{self.path}/trie-{TaskContext.get().partitionId():05}.arrow"
+
 
 class LanguageModel:
     """A trained model: a folder with a vocabulary table, a file for each shard of the trie, and a manifest."""
@@ -99,21 +103,13 @@ class LanguageModel:
             shards = shard_count(spark, tokens, shard_tokens)
             spread = vocabulary.where(F.col("count") > tokens / (shards * _SPREAD_WORDS_PER_SHARD))
             spread_counts = np.array(sorted((row["count"] for row in spread.collect()), reverse=True), np.int64)
-            model = Manifest(folder.uri, order, tokens, distinct, [None] * shards, [0] * len(spread_counts))
-            built = workspace.store(
-                _deal_ngrams(model, blocks.join(_word_values(vocabulary)), counted=True).mapInArrow(
-                    partial(_build_shard, model, discount, spread_counts),
-                    "shard int, file string, successors map<long, long>",
-                )
-            )
-            files = dict(built.select("shard", "file").collect())
-            successors = dict(built.select(F.explode("successors")).groupBy("key").sum("value").collect())
+            model = Manifest(folder.uri, order, tokens, distinct, shards, [0] * len(spread_counts))
+            ngrams = _deal_ngrams(model, blocks.join(_word_values(vocabulary)), counted=True)
+            built = ngrams.mapInArrow(partial(_build_shard, model, discount, spread_counts), "id long, successors long")
+            successors = dict(workspace.store(built.groupBy("id").sum("successors")).collect())
 
         fanouts = np.array([successors[word] for word in range(1, len(spread_counts) + 1)])
-        model = model._replace(
-            shard_files=[files.get(shard) for shard in range(shards)],
-            spread_backoffs=quantise(discount * fanouts / spread_counts).tolist(),
-        )
+        model = model._replace(spread_backoffs=quantise(discount * fanouts / spread_counts).tolist())
         folder.create_text(_MANIFEST, json.dumps(model._asdict()))
         return cls(model)
 
@@ -146,7 +142,7 @@ class LanguageModel:
 def _deal_ngrams(model: Manifest, blocks: DataFrame, counted: bool) -> DataFrame:
     schema = _message_schema(forest_columns(model.order, counted))
     trees = blocks.mapInArrow(partial(_pack_ngrams, model, counted), schema)
-    return trees.repartitionById(len(model.shard_files), "shard")
+    return trees.repartitionById(model.shards, "shard")
 
 
 def _message_schema(columns: list[str]) -> str:
@@ -197,7 +193,7 @@ def _ngrams_of(model: Manifest, block: Block) -> _Ngrams:
     # Every text closes with the end token, so rolling also puts one before the block's first word.
     previous = np.roll(tokens, 1)
     spread = previous <= len(model.spread_backoffs)
-    shard_of = (scramble(previous + (tokens * spread << 32)) % np.uint64(len(model.shard_files))).astype(np.int32)
+    shard_of = (scramble(previous + (tokens * spread << 32)) % np.uint64(model.shards)).astype(np.int32)
     used = np.bincount(shard_of) > 0
 
     forest, nodes = [], []
@@ -227,26 +223,19 @@ def _empty_tree(order: int) -> list[Level]:
 
 
 def _build_shard(model: Manifest, discount: float, spread_counts: np.ndarray, batches: Batches) -> Batches:
-    """Each attempt writes a file of its own, and only that of the attempt that Spark commits joins the model."""
-    tree, shard = _empty_tree(model.order), None
+    """Write the shard's file, the same in every attempt, and report the successors of the spread words."""
+    tree = _empty_tree(model.order)
     for batch in by_size(batches, 8 * MEGABYTE):
-        tree, shard = merge_forests([tree, unpack_forest(batch, model.order, counted=True)]), batch["shard"][:1]
-    if shard is None:
-        return
+        tree = merge_forests([tree, unpack_forest(batch, model.order, counted=True)])
     words = tree[0].words[tree[0].words <= len(spread_counts)]
     tree[0].counts[: len(words)] = spread_counts[words - 1]
-    file = f"trie-{shard[0].as_py():05}-{uuid.uuid4().hex}.arrow"
-    Trie.from_counts(tree, discount).save(f"{model.path}/{file}")
-    successors = pa.MapArray.from_arrays([0, len(words)], words, tree[1].fanouts[: len(words)])
-    yield pa.record_batch({"shard": shard, "file": [file], "successors": successors})
+    Trie.from_counts(tree, discount).save(model.own_shard_file())
+    yield pa.record_batch({"id": words, "successors": tree[1].fanouts[: len(words)]})
 
 
 def _answer(model: Manifest, batches: Batches) -> Batches:
-    trie = None
+    trie = Trie.open(model.own_shard_file()) if model.tokens else Trie.from_counts(_empty_tree(model.order), 0.0)
     for batch in by_size(batches, MEGABYTE // 4):
-        if trie is None:
-            file = model.shard_files[batch["shard"][0].as_py()]
-            trie = Trie.open(f"{model.path}/{file}") if file else Trie.from_counts(_empty_tree(model.order), 0.0)
         forest = unpack_forest(batch, model.order, counted=False)
         offsets = tree_offsets(forest)
         reply = batch.select(["shard", "block"])

@@ -9,6 +9,7 @@ search for that base plus its id. Probabilities take one byte each.
 Between tasks, tries travel as plain :class:`Level` arrays, many small trees to a forest.
 """
 
+import uuid
 from collections.abc import Sequence
 from typing import NamedTuple, Self
 
@@ -163,7 +164,7 @@ class Trie:
         return nodes
 
     def save(self, uri: str) -> None:
-        """Write an uncompressed Arrow file with a row for each level."""
+        """Write an uncompressed Arrow file with a row for each level. It appears whole or not at all."""
         rows = [
             {
                 **_sequence_fields("pointers", level.pointers),
@@ -175,8 +176,10 @@ class Trie:
         ]
         batch = pa.RecordBatch.from_pylist(rows)
         file_system, path = _locate(uri)
-        with file_system.open_output_stream(path) as stream, pa.ipc.new_file(stream, batch.schema) as writer:
+        draft = f"{path}.draft-{uuid.uuid4().hex}"
+        with file_system.open_output_stream(draft) as stream, pa.ipc.new_file(stream, batch.schema) as writer:
             writer.write_batch(batch)
+        file_system.move(draft, path)
 
     @classmethod
     def open(cls, uri: str) -> Self:
