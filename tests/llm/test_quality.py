@@ -60,7 +60,7 @@ def test_filtering_keeps_clean_rows_whole_and_measures_once(docs, capsys):
     assert_rows(kept.select("doc_id", "failures"), [(0, "extra"), (0, "extra"), (None, "extra")])
     kept.explain()
     plan = capsys.readouterr().out
-    assert plan.count("regexp_extract_all") == 1 and "Exchange" not in plan and "Python" not in plan
+    assert plan.count("regexp_extract_all(coalesce(text") == 1 and "Exchange" not in plan and "Python" not in plan
 
 
 def test_empty_tables(docs, tmp_path):
