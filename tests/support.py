@@ -12,7 +12,7 @@ import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.sources.exports import EXPORTS, Export
+from tillscope.sources.exports import Export
 from tillscope.specification import with_typed_tables
 
 SPARK_TYPES = {
@@ -76,8 +76,8 @@ def measured_work(spark: SparkSession) -> Iterator[Counter]:
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for export in EXPORTS:
-        connection.read_parquet(f"{data_dir}/{export.name}.parquet").create_view(export.name)
+    for table in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(table)).create_view(table.stem)
     return connection
 
 
