@@ -4,7 +4,7 @@ import pytest
 
 from tests.support import assert_rows, rows_of
 from tillscope.llm.collision_index import CollisionIndex, Hashing
-from tillscope.llm.neighbours import nearest_neighbours
+from tillscope.llm.neighbours import measure_recall, nearest_neighbours
 
 
 @pytest.fixture
@@ -38,6 +38,12 @@ def test_only_frequent_colliders_are_verified():
     assert index.verified < 20
 
 
+def test_recall_is_measured_against_every_vector(vectors):
+    table = vectors([(1, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [1.0, 0.2]), (4, [-1.0, 0.0])])
+    found = table.where("vec_id IN (2, 4)").selectExpr("1 AS query_id", "vec_id")
+    assert measure_recall(found, table, table.where("vec_id = 1"), k=2) == 0.5
+
+
 def test_odd_vectors(vectors):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0]]
     rows = [(1, [1e300, 0.0]), (2, [0.0, 1e-300]), (3, [-1.0, 0.0]), (3, [-1.0, 0.0]), (4, [1.0]), (None, [1.0, 0.0])]

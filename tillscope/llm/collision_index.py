@@ -30,7 +30,7 @@ class Hashing(NamedTuple):
         """The highest threshold that a vector right at the radius fails with probability ``miss_rate`` at most."""
         hit = math.erf(_HALF_WINDOW / math.sqrt(2))
         terms = (math.comb(projections, n) * hit**n * (1 - hit) ** (projections - n) for n in range(projections))
-        return cls(projections, max(1, sum(tail <= miss_rate for tail in accumulate(terms))), seed)
+        return cls(projections, sum(tail < miss_rate for tail in accumulate(terms)), seed)
 
     def directions(self, dimensions: int) -> np.ndarray:
         """Random directions, orthogonal in groups, so that the number of collisions varies less."""

@@ -34,8 +34,8 @@ def nearest_neighbours(
 
     Both tables have an integer ``vec_id`` and a numeric array ``embedding``; other columns are ignored. The score
     is the exact cosine in double precision, and ties go to the smaller id. A true neighbour is missed with
-    probability ``miss_rate`` at most. With fewer than ``k`` candidates, all are returned. ``exclude_own`` leaves
-    out the vectors that have the query's id.
+    probability ``miss_rate`` at most, and at 0 every vector is verified. With fewer than ``k`` candidates, all are
+    returned. ``exclude_own`` leaves out the vectors that have the query's id.
 
     Rows with a null id, or a vector that is null, empty, zero or has a null or non-finite component, take no part.
     Vectors meet only those of their own length. Repeated vectors each take a rank, and queries that share an id
@@ -70,6 +70,14 @@ def nearest_neighbours(
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def measure_recall(found: DataFrame, vectors: DataFrame, queries: DataFrame, k: int = 5) -> float | None:
+    """The share of the queries' true ``k`` nearest, by brute force, that ``found`` holds. None if there are none."""
+    pair = ["query_id", "vec_id"]
+    hits = found.select(*pair, F.lit(1.0).alias("hit")).distinct()
+    exact = nearest_neighbours(vectors, queries, k, projections=1, miss_rate=0.0)
+    return exact.join(hits, pair, "left").agg(F.avg(F.coalesce("hit", F.lit(0.0)))).first()[0]
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     typed = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     # Spark orders NaN above infinity.
