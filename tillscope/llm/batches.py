@@ -62,6 +62,8 @@ def _drain(held: list[pa.RecordBatch]) -> pa.RecordBatch:
 def _row_bytes(column: pa.Array) -> np.ndarray:
     if pa.types.is_list(column.type):
         return np.diff(offsets_of(_row_bytes(column.values))[column.offsets.to_numpy()]) + 4
+    if pa.types.is_struct(column.type):
+        return sum(map(_row_bytes, column.flatten()), np.ones(len(column), np.int64))
     if column.type in (pa.string(), pa.binary(), pa.large_string(), pa.large_binary()):
         return pc.binary_length(column).fill_null(0).to_numpy() + 4
     return np.full(len(column), 8)
