@@ -24,12 +24,13 @@ def shared_root(spark: SparkSession) -> str:
         return configured
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-    return _single_machine_root()
+    return _single_machine_root().name
 
 
 @functools.cache
-def _single_machine_root() -> str:
-    return tempfile.mkdtemp(prefix="tillscope-")
+def _single_machine_root() -> tempfile.TemporaryDirectory:
+    """A folder of this process's own, which goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="tillscope-", ignore_cleanup_errors=True)
 
 
 def fresh_path(spark: SparkSession, purpose: str) -> str:
