@@ -3,7 +3,7 @@
 Each source is laid out as a stream of words: its documents in a seeded random order, again and again for as
 many epochs as its target needs. The stream is cut at the target and into blocks, which fixes the source's exact
 quota of blocks. A hypergeometric splitting tree deals the quotas among the shards. Documents stay whole: a copy
-belongs to the block that holds its middle word.
+belongs to the block that holds its first word, and the one that fits best takes the place of the last.
 
 All of that works on a narrow row for each document, sorted in ranges, so a source with most of the corpus is
 spread like any other. Texts move only at the end.
@@ -22,6 +22,7 @@ from tillscope.llm.arrays import offsets_of
 from tillscope.llm.batches import Batches
 from tillscope.llm.corpus import WORD_PATTERN, document_key, shard_count, whole_text
 from tillscope.llm.splitting_tree import MOST_BLOCKS, draw_shard
+from tillscope.operators.ranking import first_per_key
 from tillscope.operators.totals import running_totals
 from tillscope.sources.scratch import materialize
 
@@ -97,13 +98,11 @@ def place_documents(
         }
     )
 
-    # The census has checked the number of sources, so their table is safe to broadcast.
+    # The census has checked the number of sources, so tables with a row for each are safe to broadcast.
     documents = census.documents.where("size > 0").join(F.broadcast(spark.createDataFrame(streams)), "source")
+    epoch = running_totals(documents, [F.col("stream"), F.xxhash64(F.lit(seed), "key"), F.col("key")], ["size"])
     return (
-        running_totals(documents, [F.col("stream"), F.xxhash64(F.lit(seed), "key"), F.col("key")], ["size"])
-        .withColumn("middle", F.expr("running_size - words_before - size + size div 2"))
-        .where("middle < stream_words")
-        .withColumn("word", F.explode(F.sequence("middle", F.col("stream_words") - 1, "epoch_words")))
+        _copies(epoch.withColumn("start", F.expr("running_size - size - words_before")))
         .withColumn("block", F.expr(f"word div {block_words}"))
         .join(drawn, ["stream", "block"])
         .withColumn("place", F.col("turn") * block_words + F.col("word") % block_words)
@@ -129,6 +128,18 @@ def mix(
     return copies.repartitionById(shards, "shard").sortWithinPartitions("place").select("row.*")
 
 
+def _copies(epoch: DataFrame) -> DataFrame:
+    """Repeat an epoch to the end of each stream, with the ``word`` at which each copy starts."""
+    starts = F.sequence("start", F.col("stream_words") - F.col("size"), "epoch_words")
+    fitting = epoch.where("start + size <= stream_words").withColumn("word", F.explode(starts))
+
+    left_out = epoch.where("start + size > stream_words % epoch_words")
+    gaps = left_out.groupBy("stream").agg(F.max(F.expr("stream_words % epoch_words - start")).alias("gap"))
+    closers = left_out.join(F.broadcast(gaps), "stream").where("size < 2 * gap")
+    best = first_per_key(closers, ["stream"], [F.abs(F.col("size") - F.col("gap")), F.col("start")])
+    return fitting.unionByName(best.withColumn("word", F.col("stream_words") - F.col("gap")).drop("gap"))
+
+
 def _identity() -> tuple[Column, Column]:
     """The source is wrapped in a struct, so that a null source joins like any other."""
     return document_key().alias("key"), F.struct(F.col("source").cast("string").alias("name")).alias("source")
