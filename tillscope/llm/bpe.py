@@ -17,8 +17,8 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
-from tillscope.llm.arrays import list_array, offsets_of, slices_of
-from tillscope.llm.batches import Batches, by_group, group_offsets
+from tillscope.llm.arrays import lengths_of, list_array, offsets_of, slices_of
+from tillscope.llm.batches import Batches, by_group
 from tillscope.llm.corpus import MEGABYTE, Workspace, text_bytes, texts_of, words_of
 from tillscope.llm.word_blocks import WordBlocks, read_blocks
 from tillscope.sources.scratch import shared_root
@@ -79,16 +79,18 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     pieces = pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)})
     pieces = encoded.sparkSession.createDataFrame(pieces)
 
-    # A broadcast join keeps each row's ids together and in order, so they are gathered again without a shuffle.
-    # The row's other columns ride along with its first id.
-    rows = encoded.drop("decoded").select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row"))
+    # Each distinct id of a row is joined once. A broadcast join keeps a row's ids together, so their pieces are
+    # gathered and put in place without a shuffle. The row itself rides along with its first id; the other ids get
+    # an empty list, because Spark is very slow to send null lists.
+    rows = encoded.drop("decoded").select(F.struct("*").alias("row"))
+    opens_row = F.coalesce("position", F.lit(0)) == 0
     tokens = (
-        rows.select("number", "row", F.posexplode_outer("row.ids").alias("position", "id"))
+        rows.select("row", F.posexplode_outer(F.array_distinct("row.ids")).alias("position", "id"))
         .join(F.broadcast(pieces), "id", "left")
-        .select("number", F.when(F.coalesce("position", F.lit(0)) == 0, F.array("row")).alias("row"), "piece")
+        .select(F.when(opens_row, F.array("row")).otherwise(F.array()).alias("row"), "id", "piece")
     )
     schema = StructType([rows.schema["row"]]).add("decoded", "string").toNullable()
-    return tokens.mapInArrow(_join_pieces, schema).select("row.*", "decoded")
+    return tokens.mapInArrow(_place_pieces, schema).select("row.*", "decoded")
 
 
 def _encode_words(definition: Broadcast, batches: Batches) -> Batches:
@@ -110,9 +112,18 @@ def _ids_by_position(batches: Batches) -> Batches:
             yield pa.record_batch({"doc_id": block.doc_ids[first:end], "ids": list_array(word_ids.values, id_offsets)})
 
 
-def _join_pieces(batches: Batches) -> Batches:
-    for batch in by_group(batches, ["number"], 2 * MEGABYTE):
-        known = batch["piece"].is_valid().to_numpy(zero_copy_only=False)
-        offsets = offsets_of(known)[group_offsets(batch, ["number"])]
-        decoded = pc.binary_join(list_array(batch["piece"].drop_null().cast(pa.string()), offsets), " ")
-        yield pa.record_batch({"row": batch["row"].flatten(), "decoded": decoded})
+def _number_rows(batches: Batches) -> Batches:
+    number = 0
+    for batch in batches:
+        numbers = number + np.cumsum(lengths_of(batch["row"]))
+        number = numbers[-1]
+        yield batch.append_column("number", pa.array(numbers))
+
+
+def _place_pieces(batches: Batches) -> Batches:
+    for batch in by_group(_number_rows(batches), ["number"], 4 * MEGABYTE):
+        rows = batch["row"].flatten()
+        ids = rows.field("ids")
+        pieces = batch["piece"].cast(pa.string()).take(pc.index_in(ids.flatten(), batch["id"]))
+        offsets = offsets_of(pieces.is_valid().to_numpy(zero_copy_only=False))[offsets_of(lengths_of(ids))]
+        yield pa.record_batch({"row": rows, "decoded": pc.binary_join(list_array(pieces.drop_null(), offsets), " ")})
