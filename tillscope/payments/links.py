@@ -45,8 +45,11 @@ def fraud_link_distance(payments: DataFrame) -> DataFrame:
     """How many links lie between each customer and the nearest one with a known fraud; null if none is in reach."""
     with Scratch(payments.sparkSession) as scratch:
         customers = scratch.store(_customers(payments))
+        # Two customers who share several addresses have one link, so that a chain of such pairs has no forks.
+        pair = fingerprint(F.lit("pair"), F.col("first_customer"), F.col("last_customer"))
+        link = F.when(F.col("customers") == 2, pair).otherwise(F.col("address"))
         nearest = nearest_sources(
-            _shared_addresses(payments, scratch).select("customer_id", "address").toDF("member", "group"),
+            _shared_addresses(payments, scratch).select("customer_id", link).toDF("member", "group").distinct(),
             customers.where(F.col("frauds") > 0).select("customer_id").toDF("member"),
             scratch,
         ).select(F.col("member").alias("customer_id"), "hops", F.col("source").alias("nearest_source"))
@@ -58,7 +61,7 @@ def _customers(payments: DataFrame) -> DataFrame:
 
 
 def _shared_addresses(payments: DataFrame, scratch: Scratch) -> DataFrame:
-    """Who uses the addresses that have several customers, with each address's ``first_customer``.
+    """Who uses the addresses that have several customers, with each address's first and last customer.
 
     Addresses can be thousands of characters long, so only their fingerprints are shuffled.
     """
@@ -69,5 +72,5 @@ def _shared_addresses(payments: DataFrame, scratch: Scratch) -> DataFrame:
         .distinct()
     )
     uses, use_count = scratch.store_and_count(uses)
-    totals = {"first_customer": F.min("customer_id"), "customers": F.count("*")}
+    totals = {"first_customer": F.min("customer_id"), "last_customer": F.max("customer_id"), "customers": F.count("*")}
     return with_group_totals(uses, ["address"], totals, use_count).where(F.col("customers") > 1)
