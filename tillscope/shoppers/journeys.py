@@ -88,7 +88,7 @@ def product_browse_rank(actions: DataFrame, damping: float = 0.85, tolerance: fl
     """Score products by PageRank over the steps that sessions take from viewing one product to the next."""
     views = timed_actions(actions.where("is_view"), "user_session", "product_id")
     distinct_views = views.select("user_session", "second", "product_id").distinct()
-    steps = with_previous(framed(distinct_views, HOUR), ["user_session"], "product_id")
+    steps = with_previous(framed(distinct_views, MINUTE), ["user_session"], "product_id")
     # A session's first view, or one more view of the same product, has no source and only introduces a product.
     source = F.nullif("previous_product_id", "product_id").alias("source")
     edges = steps.groupBy(source, F.col("product_id").alias("target")).agg(F.count("*").alias("weight"))
