@@ -13,6 +13,7 @@ def spark(tmp_path_factory):
     """A session in a zone with daylight saving, so that any hidden dependence on the zone shows."""
     scratch = tmp_path_factory.mktemp("spark")
     # The tests run thousands of tiny jobs, on which the JVM's optimising compiler costs more than it saves.
+    # For the same reason they write no checksum or success files.
     jvm_options = f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={scratch}"
     session = (
         SparkSession.builder.master("local[*]")
@@ -22,6 +23,8 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", jvm_options)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.hadoop.fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
+        .config("spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")

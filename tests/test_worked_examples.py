@@ -1,4 +1,4 @@
-"""Each analysis on a few made-up rows, with its result worked out by hand: ties, null groups, edges and zero divisors."""
+"""Each analysis on a few made-up rows, worked out by hand: ties, null groups, edges and zero divisors."""
 
 from datetime import date, datetime
 
@@ -12,7 +12,7 @@ from tillscope.queries import QUERIES
 from tillscope.sales.views import answer
 from tillscope.sources.exports import CITIES, EXPORTS, ORDER_LINES
 
-PROVINCES = ("dim_province_id dim_province_name", ("1", None), ("1", "East"), ("1", "Other"), ("2", "West"), ("3", "Mid"))
+PROVINCES = ("dim_province_id dim_province_name", ("1", None), ("1", "East"), ("1", "Other"), ("2", "West"), ("3", "M"))
 
 
 def november(day):
@@ -45,10 +45,8 @@ def test_equal_buyers_get_equal_quintiles(run):
         ("d", "2019-11-30", "view", "99"),
         ("e", "junk", "purchase", "99"),
     )
-    assert_rows(
-        run("rfm_quintile_scores", actions=actions),
-        [("a", 1, 2, 15.0, 2, 4, 3), ("b", 1, 1, 0.0, 2, 1, 2), ("c", -1, 1, 15.0, 4, 1, 3), ("d", 10, 1, -1.0, 1, 1, 1)],
-    )
+    expected = [("a", 1, 2, 15.0, 2, 4, 3), ("b", 1, 1, 0.0, 2, 1, 2), ("c", -1, 1, 15.0, 4, 1, 3)]
+    assert_rows(run("rfm_quintile_scores", actions=actions), [*expected, ("d", 10, 1, -1.0, 1, 1, 1)])
 
 
 def test_migration_uses_strict_anchors_and_strict_thresholds(run):
@@ -229,7 +227,7 @@ def test_thresholds_are_numbers_and_include_their_own_amount(run):
 
 def test_a_restated_payment_can_move_to_another_group(run):
     columns = "transaction_id transaction_date account_age_days is_fraudulent"
-    payments = (columns, ("t", "2024-01-05", "50", "1"), ("t", "2024-01-05", "50", "0"), (None, "2024-01-05", "50", "1"))
+    payments = (columns, ("t", "2024-01-05", "5", "1"), ("t", "2024-01-05", "5", "0"), (None, "2024-01-05", "5", "1"))
     updates = (columns, ("t", "2024-02-29", "300", "1"), ("new", "junk", None, "0"))
     assert_rows(
         run("fraud_rate_restatement", payments=payments, payment_updates=updates),
@@ -314,7 +312,7 @@ def test_tied_provinces_share_a_rank_and_unmatched_lines_have_none(run):
         [
             ("East", 1, 2, 6.0, 0.2, 1),
             ("West", 1, 2, 0.0, 0.2, 1),
-            ("Mid", 1, 1, 1.0, 0.1, 3),
+            ("M", 1, 1, 1.0, 0.1, 3),
             (None, 2, 5, 5.0, 0.5, None),
         ],
     )

@@ -1,3 +1,3 @@
 """Shopper, payment and sales analytics for online shops, on PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
