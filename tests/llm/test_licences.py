@@ -38,7 +38,11 @@ CASES = [
         "weak_copyleft",
         ["LGPL-2.1"],
     ),
-    ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "weak_copyleft", ["MPL-2.0"]),
+    (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "weak_copyleft",
+        ["MPL-2.0"],
+    ),
     ("// SPDX-License-Identifier: GPL-2.0-only\nint main;", "copyleft", ["GPL-2.0"]),
     ("Released under the MIT License. Licensed under CC BY-NC 4.0.", "noncommercial", ["CC-BY-NC-4.0", "MIT"]),
     (f"{MIT}\nReleased under the MIT License.", "permissive", ["MIT"]),

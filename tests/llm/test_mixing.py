@@ -35,7 +35,8 @@ def test_the_excess_over_a_cap_is_shared_again():
 
 
 def test_sources_reach_their_targets_and_reruns_agree(sourced, setting):
-    rows = [(number, prose(number, 5 + number % 20), ["hot", "hot", "é", None, "off"][number % 5]) for number in range(400)]
+    sources = ["hot", "hot", "é", None, "off"]
+    rows = [(number, prose(number, 5 + number % 20), sources[number % 5]) for number in range(400)]
     rows += [(500, prose(1, 50_000), "long"), *((*row, "odd") for row in ODD_DOCS)]
     table = sourced(rows)
     census = take_census(table)

@@ -10,7 +10,8 @@ from tests.support import rows_of
 def documents(table):
     def build(rows):
         full = [(doc_id, text, None, None, len(text or "")) for doc_id, text in rows]
-        return table(full, doc_id=pa.int64(), text=pa.string(), lang=pa.string(), source=pa.string(), n_chars=pa.int64())
+        strings = dict.fromkeys(("text", "lang", "source"), pa.string())
+        return table(full, doc_id=pa.int64(), **strings, n_chars=pa.int64())
 
     return build
 
