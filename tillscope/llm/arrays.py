@@ -69,6 +69,8 @@ def padded(data: np.ndarray) -> np.ndarray:
 
 def bytes_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes and row offsets of a string or binary array, without copying the bytes."""
+    if not len(strings):
+        return np.zeros(0, np.uint8), np.zeros(1, np.int64)
     strings = strings.cast(pa.large_binary())
     _, offsets, data = strings.buffers()
     offsets = np.frombuffer(offsets, np.int64, len(strings) + 1, 8 * strings.offset)

@@ -60,6 +60,9 @@ def _drain(held: list[pa.RecordBatch]) -> pa.RecordBatch:
 
 
 def _row_bytes(column: pa.Array) -> np.ndarray:
+    # Spark sends empty arrays without any offsets, and reading those gives garbage.
+    if not len(column):
+        return np.zeros(0, np.int64)
     if pa.types.is_list(column.type):
         return np.diff(offsets_of(_row_bytes(column.values))[column.offsets.to_numpy()]) + 4
     if pa.types.is_struct(column.type):
