@@ -7,6 +7,7 @@
 4. Texts are fetched only for the pairs that remain, and their shingle sets are intersected exactly.
 
 Pairs never become rows. A tile reports each member's number of links and one edge of a spanning forest.
+The shared buckets and the texts wanted grow with the corpus, so they are joined by sorting at every size.
 """
 
 from collections.abc import Iterator
@@ -74,7 +75,7 @@ def _classify(docs: DataFrame, threshold: float, width: int, tolerance: float, p
 
         members = _tile_members(distinct, screen, part_size, workspace)
         likely = workspace.store(_by_tile(members).mapInArrow(partial(_screen_tiles, screen), members.schema))
-        needed_texts = texts.join(likely.select("key"), "key", "left_semi").dropDuplicates(["key"])
+        needed_texts = texts.join(likely.select("key").hint("merge"), "key", "left_semi").dropDuplicates(["key"])
         links, link_count = workspace.store_and_count(
             _by_tile(likely.join(needed_texts, "key")).mapInArrow(
                 partial(_verify_tiles, screen, threshold, width), f"key {KEY_TYPE}, root {KEY_TYPE}, links long"
@@ -110,7 +111,7 @@ def _tile_members(distinct: DataFrame, screen: Screen, part_size: int, workspace
     )
     hot_buckets = find_hot_keys(entries, ["bucket"], largest or 0)
     return (
-        salted_join(entries.drop("bytes"), shared.drop("size"), ["bucket"], hot_buckets)
+        salted_join(entries.drop("bytes"), shared.drop("size").hint("merge"), ["bucket"], hot_buckets)
         .join(distinct.select("key", "signature", "copies"), "key")
         .withColumn("part", F.pmod(F.xxhash64("key"), F.col("parts")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
