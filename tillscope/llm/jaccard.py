@@ -31,6 +31,7 @@ _TILE = ["bucket", "band", "low_part", "high_part"]
 _PART_BYTES = 2 * MEGABYTE
 _PAIRS_AT_ONCE = 1 << 17
 _MATRIX_CELLS = 1 << 21
+_FOREST_FANOUT = 4
 
 
 def jaccard_join(
@@ -78,11 +79,11 @@ def _classify(docs: DataFrame, threshold: float, width: int, tolerance: float, p
         needed_texts = texts.join(likely.select("key").hint("merge"), "key", "left_semi").dropDuplicates(["key"])
         links, link_count = workspace.store_and_count(
             _by_tile(likely.join(needed_texts, "key")).mapInArrow(
-                partial(_verify_tiles, screen, threshold, width), f"key {KEY_TYPE}, root {KEY_TYPE}, links long"
+                partial(_verify_tiles, screen, threshold, width), f"key {KEY_TYPE}, parent {KEY_TYPE}, links long"
             )
         )
 
-        components = workspace.store(connected_components(links.select("key", "root"), workspace))
+        components = workspace.store(connected_components(links.select("key", "parent"), workspace))
         leaders = with_group_totals(components, ["component"], {"leader": F.min("node")}, link_count)
         linked = links.groupBy("key").agg(F.sum("links").alias("links"))
         linked = linked.join(leaders.select(F.col("node").alias("key"), "leader"), "key")
@@ -180,8 +181,8 @@ def _verify_tiles(screen: Screen, threshold: float, width: int, batches: Batches
 
         near, far = np.append(left[similar], right[similar]), np.append(right[similar], left[similar])
         links = np.bincount(near, tiles["copies"].to_numpy()[far], tiles.num_rows).astype(np.int64)
-        roots = tiles["key"].take(_least_connected(near, far, tiles.num_rows))
-        yield pa.record_batch({"key": tiles["key"], "root": roots, "links": links}).filter(links > 0)
+        parents = tiles["key"].take(_spanning_forest(near, far, tiles.num_rows))
+        yield pa.record_batch({"key": tiles["key"], "parent": parents, "links": links}).filter(links > 0)
 
 
 def _overlaps(numbers: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -205,10 +206,15 @@ def _overlaps(numbers: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return overlaps
 
 
-def _least_connected(near: np.ndarray, far: np.ndarray, count: int) -> np.ndarray:
-    """The first row that each row is connected to, given every edge in both directions."""
+def _spanning_forest(near: np.ndarray, far: np.ndarray, count: int) -> np.ndarray:
+    """A parent for each row that keeps connected what the edges, given both ways, connect. No row becomes a hub."""
     roots = np.arange(count)
     while np.any(roots[near] != roots[far]):
         np.minimum.at(roots, roots[near], roots[far])
         roots = roots[roots]
-    return roots
+    members = np.argsort(roots, kind="stable")
+    offsets = run_offsets(roots[members])
+    first = np.repeat(offsets[:-1], np.diff(offsets))
+    parents = np.empty(count, np.int64)
+    parents[members] = members[first + (np.arange(count) - first) // _FOREST_FANOUT]
+    return parents
