@@ -56,9 +56,9 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each class of :func:`jaccard_join`: one with the least ``doc_id``, with all its columns."""
     classes = _classify(docs, threshold, width, tolerance, part_size)
-    leaders = classes.where(F.col("key") == F.col("leader")).select("key")
+    leaders = classes.where(F.col("key") == F.col("leader")).select("key").distinct()
     rows = docs.select(F.struct("*").alias("row"), document_key().alias("key"))
-    return rows.join(leaders, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+    return rows.dropDuplicates(["key"]).join(leaders, "key").select("row.*")
 
 
 def _classify(docs: DataFrame, threshold: float, width: int, tolerance: float, part_size: int) -> DataFrame:
