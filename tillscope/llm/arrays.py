@@ -38,6 +38,21 @@ def run_offsets(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(border)
 
 
+def number_distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct values of non-negative keys, and which of them each key is."""
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits > 63:
+        return np.unique(keys, return_inverse=True)
+    # Sorting keys with their positions in the low bits is several times faster than an indirect sort.
+    ordered = keys << bits
+    ordered |= np.arange(len(keys))
+    ordered.sort()
+    offsets = run_offsets(ordered >> bits)
+    numbers = np.empty(len(keys), np.int64)
+    numbers[ordered & ((1 << bits) - 1)] = rows_of(np.diff(offsets))
+    return ordered[offsets[:-1]] >> bits, numbers
+
+
 def slices_of(offsets: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Cut rows into consecutive ranges of at most ``limit`` values. A longer row is a range of its own."""
     first = 0

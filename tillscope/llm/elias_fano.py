@@ -1,7 +1,8 @@
-"""Elias-Fano coding of a sorted integer sequence, searched without being unpacked.
+"""Elias-Fano coding of a sorted integer sequence.
 
 The low bits of each value are stored side by side. The high bits are a bitmap in which value ``i`` sets bit
 ``high + i``: the ones stand for values, and each zero closes a bucket of values with the same high bits.
+The low bits, which are most of the size, are searched where they lie; the bitmap is indexed on first use.
 """
 
 from functools import cached_property
@@ -9,12 +10,7 @@ from typing import Self
 
 import numpy as np
 
-from tillscope.llm.arrays import eight_bytes_at, offsets_of, padded
-
-# Row b lists the positions of the set bits of byte b first.
-_SET_BITS = np.argsort(
-    1 - np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little"), axis=1, kind="stable"
-).astype(np.uint8)
+from tillscope.llm.arrays import eight_bytes_at, padded
 
 
 class EliasFano:
@@ -36,53 +32,44 @@ class EliasFano:
         return cls(width, padded(np.packbits(low, bitorder="little")), np.packbits(high, bitorder="little"))
 
     def __len__(self) -> int:
-        return self._ones.count
+        return len(self._ones)
 
     def take(self, indexes: np.ndarray) -> np.ndarray:
         """The values at the indexes."""
-        return (self._ones.select(indexes) - indexes) << self.low_width | self._low(indexes)
+        return (self._ones[indexes] - indexes) << self.low_width | self._low(indexes)
 
     def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The index of the first value at or above each target, or else the length, and whether the two are equal."""
         high = targets >> self.low_width
-        low = targets & ((1 << self.low_width) - 1)
-        first, bucket_end = self._values_below(high), self._values_below(high + 1)
-        end = bucket_end.copy()
-        searching = np.flatnonzero(first < end)
+        found = self._bucket_starts.take(high, mode="clip")
+        equal = np.zeros(len(targets), bool)
+        upper = self._bucket_starts.take(high + 1, mode="clip")
+        searching = np.flatnonzero(found < upper)
+        lower, upper, low = found[searching], upper[searching], targets[searching] & ((1 << self.low_width) - 1)
         while len(searching):
-            lower, upper = first[searching], end[searching]
             middle = (lower + upper) >> 1
-            too_small = self._low(middle) < low[searching]
-            first[searching] = lower = np.where(too_small, middle + 1, lower)
-            end[searching] = upper = np.where(too_small, upper, middle)
-            searching = np.compress(lower < upper, searching)
-        return first, (first < bucket_end) & (self._low(first) == low)
-
-    def _values_below(self, high: np.ndarray) -> np.ndarray:
-        zero = np.clip(high - 1, 0, self._zeros.count - 1)
-        return np.where(high > 0, self._zeros.select(zero) - zero, 0)
+            excess = self._low(middle) - low
+            equal[np.compress(excess == 0, searching)] = True
+            lower += (excess < 0) * (middle + 1 - lower)
+            upper -= (excess >= 0) * (upper - middle)
+            found[searching] = lower
+            unfinished = np.flatnonzero(lower < upper)
+            searching, lower, upper, low = (values[unfinished] for values in (searching, lower, upper, low))
+        return found, equal
 
     def _low(self, indexes: np.ndarray) -> np.ndarray:
         bits = indexes * self.low_width
         return eight_bytes_at(self.low_bits)[bits >> 3].view(np.int64) >> (bits & 7) & ((1 << self.low_width) - 1)
 
     @cached_property
-    def _ones(self) -> "_Selector":
-        return _Selector(self.high_bits)
+    def _ones(self) -> np.ndarray:
+        return _set_bits(self.high_bits)
 
     @cached_property
-    def _zeros(self) -> "_Selector":
-        return _Selector(~self.high_bits)
-
-
-class _Selector:
-    """Finds the n-th set bit of a bitmap."""
+    def _bucket_starts(self) -> np.ndarray:
+        zeros = _set_bits(~self.high_bits)
+        return np.append(0, zeros - np.arange(len(zeros)))
 
-    def __init__(self, bitmap: np.ndarray):
-        self._bitmap = bitmap
-        self._before = offsets_of(np.bitwise_count(bitmap))
-        self.count = int(self._before[-1])
 
-    def select(self, ranks: np.ndarray) -> np.ndarray:
-        byte = np.searchsorted(self._before, ranks, "right") - 1
-        return 8 * byte + _SET_BITS[self._bitmap[byte], ranks - self._before[byte]]
+def _set_bits(bitmap: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.unpackbits(bitmap, bitorder="little").view(bool))

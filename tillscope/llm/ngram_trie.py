@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
-from tillscope.llm.arrays import offsets_of, pack_integers, rows_of, unpack_integers
+from tillscope.llm.arrays import number_distinct, offsets_of, pack_integers, rows_of, unpack_integers
 from tillscope.llm.elias_fano import EliasFano
 
 # Code c stands for 10 ** -((c / 64) ** 2), a grid that is finest for large probabilities. The last code is zero.
@@ -52,7 +52,7 @@ def grow_level(
 ) -> tuple[Level, np.ndarray]:
     """The level of the distinct pairs of parent and word, and the node that each given pair became."""
     bits = int(words.max(initial=0)).bit_length()
-    keys, nodes = np.unique(parents.astype(np.int64) << bits | words, return_inverse=True)
+    keys, nodes = number_distinct(parents.astype(np.int64) << bits | words)
     fanouts = np.bincount(keys >> bits, minlength=parent_count)
     totals = np.bincount(nodes, counts).astype(np.int64, copy=False)
     return Level(fanouts, keys & ((1 << bits) - 1), totals), nodes.astype(np.int32)
