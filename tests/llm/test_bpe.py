@@ -1,4 +1,5 @@
 import os
+import struct
 
 import pyarrow as pa
 import pytest
@@ -19,13 +20,24 @@ def test_ids_and_decoded_texts_equal_those_of_whole_text_encoding(docs, tokenize
     texts = [*TRICKY, prose(0, 140_000), *(prose(seed, 50).title() for seed in range(40))]
     rows = [*enumerate(texts), *ODD_DOCS]
     ids = [(doc_id, tokenizer.encode(text or "", add_special_tokens=False).ids) for doc_id, text in rows]
-    expected = [(doc_id, own, tokenizer.decode(own, skip_special_tokens=False)) for doc_id, own in ids]
+    expected = [
+        (doc_id, own, struct.pack(f"<{len(own)}I", *own), tokenizer.decode(own, skip_special_tokens=False))
+        for doc_id, own in ids
+    ]
     assert_rows(bpe.decode(bpe.encode(docs(rows), tokenizer, block_bytes=100_000), tokenizer), expected)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]])
 def test_tables_without_words(docs, tokenizer, rows):
-    assert_rows(bpe.decode(bpe.encode(docs(rows), tokenizer), tokenizer), [(doc_id, [], "") for doc_id, _ in rows])
+    decoded = bpe.decode(bpe.encode(docs(rows), tokenizer), tokenizer)
+    assert_rows(decoded, [(doc_id, [], b"", "") for doc_id, _ in rows])
+
+
+def test_a_row_is_decoded_across_many_batches(table, tokenizer, setting):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    ids = list(range(500))
+    decoded = bpe.decode(table([(ids,)], ids=pa.list_(pa.int32())), tokenizer)
+    assert_rows(decoded.select("decoded"), [(tokenizer.decode(ids),)])
 
 
 def test_decoding_skips_unknown_ids_and_keeps_other_columns(table, tokenizer):

@@ -145,9 +145,9 @@ def unpack_integers(rows: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return values, np.searchsorted(last_bytes, byte_offsets)
 
 
-def compress(rows: pa.Array) -> pa.Array:
+def compress(rows: pa.Array, level: int = 1) -> pa.Array:
     """Compress each row. Text shrinks about twice as far as under Spark's default shuffle codec."""
-    compressor = zstandard.ZstdCompressor(level=1)
+    compressor = zstandard.ZstdCompressor(level)
     return pa.array([compressor.compress(row.as_buffer()) for row in rows], pa.binary())
 
 

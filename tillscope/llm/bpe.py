@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
-from tillscope.llm.arrays import lengths_of, list_array, offsets_of, slices_of
+from tillscope.llm.arrays import binary_array, lengths_of, list_array, offsets_of, slices_of
 from tillscope.llm.batches import Batches, by_group
 from tillscope.llm.corpus import MEGABYTE, Workspace, text_bytes, texts_of, words_of
 from tillscope.llm.word_blocks import WordBlocks, read_blocks
@@ -57,6 +57,7 @@ def encode_words(words: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 def encode(docs: DataFrame, tokenizer: Tokenizer, block_bytes: int = 32 * MEGABYTE) -> DataFrame:
     """``doc_id`` and the ``ids`` of the whole text, as the tokenizer gives them without adding special tokens.
 
+    ``id_bytes`` holds the same ids as little-endian 32-bit integers, the form in which training loaders read them.
     There is one row for each input row, also where ids are null or repeated. Null, empty and blank texts have
     no ids. Other columns are ignored. The result reads compact tables that stay in the checkpoint folder.
     """
@@ -66,7 +67,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, block_bytes: int = 32 * MEGABY
         blocks = WordBlocks(words, shared_root(spark), text_bytes(docs), block_bytes)
         table = workspace.store(encode_words(blocks.word_counts(), tokenizer))
         joined = blocks.join(table.withColumnRenamed("ids", "values"))
-    return joined.mapInArrow(_ids_by_position, "doc_id long, ids array<int>")
+    return joined.mapInArrow(_ids_by_position, "doc_id long, ids array<int>, id_bytes binary")
 
 
 def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -109,7 +110,13 @@ def _ids_by_position(batches: Batches) -> Batches:
         for first, end in slices_of(offsets, _WORDS_PER_BATCH):
             word_ids = ids_of_code.take(block.codes[offsets[first] : offsets[end]])
             id_offsets = word_ids.offsets.to_numpy()[offsets[first : end + 1] - offsets[first]]
-            yield pa.record_batch({"doc_id": block.doc_ids[first:end], "ids": list_array(word_ids.values, id_offsets)})
+            yield pa.record_batch(
+                {
+                    "doc_id": block.doc_ids[first:end],
+                    "ids": list_array(word_ids.values, id_offsets),
+                    "id_bytes": binary_array(word_ids.values.to_numpy().astype("<u4"), id_offsets),
+                }
+            )
 
 
 def _number_rows(batches: Batches) -> Batches:

@@ -134,13 +134,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's number of BPE tokens, with digests of its ids and of the text that they decode to."""
     tokenizer = bpe.load_tokenizer(word_tokenizer_path(tokenizer_dir))
-    decoded = bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), tokenizer), tokenizer)
-    digested = decoded.select("doc_id", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
-    return digested.select(
+    encoded = bpe.encode(read_table(spark, data_dir, "documents"), tokenizer)
+    digested = encoded.select("doc_id", "ids", F.sha2("id_bytes", 256).alias("ids_sha256"))
+    return bpe.decode(digested, tokenizer).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_digest_ids, "string")("ids").alias("ids_sha256"),
-        "decoded_sha256",
+        "ids_sha256",
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -187,7 +187,3 @@ def _digest_chats(batches: Batches) -> Batches:
     conversations = groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("conv_id"))
     while digests := list(islice(starmap(digest, conversations), 1000)):
         yield pa.RecordBatch.from_pylist(digests, _CHAT_DIGESTS)
-
-
-def _digest_ids(ids: pa.Array) -> pa.Array:
-    return pa.array([hashlib.sha256(row.values.to_numpy().astype("<u4")).hexdigest() for row in ids], pa.string())

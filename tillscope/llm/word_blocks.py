@@ -32,11 +32,12 @@ from tillscope.sources.files import OwnFolder
 
 _TEXTS = "doc_ids array<long>, layout array<binary>"
 _DICTIONARY = "shard int, words string, counts array<int>"
-_MESSAGES = "shard int, block long, words string, sizes binary, values binary"
+_MESSAGES = "shard int, block long, words binary, sizes binary, values binary"
 _REPLIES = "shard int, block long, sizes binary, values binary"
 
 _CORPUS_BYTES_PER_SHARD = 32 * MEGABYTE
 _WORDS_PER_CHUNK = 1 << 18
+_DICTIONARY_COMPRESSION = 5
 
 
 class Block(NamedTuple):
@@ -82,7 +83,8 @@ class WordBlocks:
         Returns one row per ``block``, for :func:`read_blocks`. A word that the table lacks gets no values.
         """
         entries = table.select("word", "values").mapInArrow(partial(_pack_table, self._shards), _MESSAGES)
-        requests = self._read("dictionary", _DICTIONARY).drop("counts")
+        dictionaries = self._read("dictionary", _DICTIONARY).drop("counts")
+        requests = dictionaries.mapInArrow(_compress_words, "block long, shard int, words binary")
         (
             entries.unionByName(requests, allowMissingColumns=True)
             .repartitionById(self._shards, "shard")
@@ -104,19 +106,19 @@ class WordBlocks:
 
 def read_blocks(batches: Batches) -> Iterator[tuple[pa.RecordBatch, Block]]:
     """Inside a task, each row of :meth:`WordBlocks.join` with the block that it holds."""
-    for batch in batches:
-        for index in range(batch.num_rows):
-            row = batch.slice(index, 1)
-            layout = decompress(row["layout"].flatten())
-            lengths, shards, *chunks = (
-                unpack_integers(layout.slice(part, 1))[0].astype(np.int32) for part in range(len(layout))
-            )
-            replies = row["replies"].flatten()
-            sizes, values = (unpack_integers(decompress(replies.field(name)))[0] for name in ("sizes", "values"))
-            reply_of_code = np.empty(len(shards), np.int64)
-            reply_of_code[np.argsort(shards, kind="stable")] = np.arange(len(shards))
-            values = list_array(values, offsets_of(sizes)).take(reply_of_code)
-            yield row, Block(row["doc_ids"].flatten(), lengths, np.concatenate(chunks), values)
+    rows = (batch.slice(index, 1) for batch in batches for index in range(batch.num_rows))
+    return ((row, _read_block(row)) for row in rows)
+
+
+def _read_block(row: pa.RecordBatch) -> Block:
+    layout = decompress(row["layout"].flatten())
+    lengths, shards, *chunks = (unpack_integers(layout.slice(at, 1))[0].astype(np.int32) for at in range(len(layout)))
+    replies = row["replies"].flatten()
+    sizes, values = (unpack_integers(decompress(replies.field(name)))[0] for name in ("sizes", "values"))
+    reply_of_code = np.empty(len(shards), np.int64)
+    reply_of_code[np.argsort(shards, kind="stable")] = np.arange(len(shards))
+    values = list_array(values, offsets_of(sizes)).take(reply_of_code)
+    return Block(row["doc_ids"].flatten(), lengths, np.concatenate(chunks), values)
 
 
 def _shards_of(words: pa.Array, shards: int) -> np.ndarray:
@@ -128,35 +130,40 @@ def _joined(words: pa.Array, offsets: np.ndarray) -> pa.Array:
 
 
 def _pack_blocks(split: Callable | None, block_bytes: int, shards: int, batches: Batches) -> Batches:
-    for batch in by_size(batches, block_bytes):
-        words = split(batch["words"]) if split else batch["words"]
-        encoded = words.flatten().dictionary_encode()
-        indices = encoded.indices.to_numpy()
-        counts = np.bincount(indices).astype(np.int32)
-        shard_of = _shards_of(encoded.dictionary, shards)
-
-        # Frequent words get the small codes. Ties go by shard, so that the list of shards compresses to nearly nothing.
-        by_code = np.lexsort((shard_of, -counts))
-        code_of = np.argsort(by_code)
-        chunks = (code_of[chunk] for chunk in np.array_split(indices, len(indices) // _WORDS_PER_CHUNK + 1))
-        layout = [_one_row(lengths_of(words)), _one_row(shard_of[by_code]), *map(_one_row, chunks)]
-
-        by_shard = by_code[np.argsort(shard_of[by_code], kind="stable")]
-        offsets = run_offsets(shard_of[by_shard])
-        texts = {
-            "part": ["texts"],
-            "block": batch["row"][:1],
-            "doc_ids": list_array(batch["doc_id"], [0, batch.num_rows]),
-            "layout": list_array(pa.concat_arrays(layout), [0, len(layout)]),
-        }
-        dictionary = {
-            "part": pa.repeat("dictionary", len(offsets) - 1),
-            "block": pa.repeat(batch["row"][0], len(offsets) - 1),
-            "shard": shard_of[by_shard[offsets[:-1]]],
-            "words": _joined(encoded.dictionary.take(by_shard), offsets),
-            "counts": list_array(counts[by_shard], offsets),
-        }
-        yield from pa.concat_tables([pa.table(texts), pa.table(dictionary)], promote_options="default").to_batches()
+    for parts in map(partial(_pack_block, split, shards), by_size(batches, block_bytes)):
+        pa.default_memory_pool().release_unused()
+        yield from parts.to_batches()
+
+
+def _pack_block(split: Callable | None, shards: int, batch: pa.RecordBatch) -> pa.Table:
+    words = split(batch["words"]) if split else batch["words"]
+    encoded = words.flatten().dictionary_encode()
+    indices = encoded.indices.to_numpy()
+    counts = np.bincount(indices).astype(np.int32)
+    shard_of = _shards_of(encoded.dictionary, shards)
+
+    # Frequent words get the small codes. Ties go by shard, so that the list of shards compresses to nearly nothing.
+    by_code = np.lexsort((shard_of, -counts))
+    code_of = np.argsort(by_code)
+    chunks = (code_of[chunk] for chunk in np.array_split(indices, len(indices) // _WORDS_PER_CHUNK + 1))
+    layout = [_one_row(lengths_of(words)), _one_row(shard_of[by_code]), *map(_one_row, chunks)]
+
+    by_shard = by_code[np.argsort(shard_of[by_code], kind="stable")]
+    offsets = run_offsets(shard_of[by_shard])
+    texts = {
+        "part": ["texts"],
+        "block": batch["row"][:1],
+        "doc_ids": list_array(batch["doc_id"], [0, batch.num_rows]),
+        "layout": list_array(pa.concat_arrays(layout), [0, len(layout)]),
+    }
+    dictionary = {
+        "part": pa.repeat("dictionary", len(offsets) - 1),
+        "block": pa.repeat(batch["row"][0], len(offsets) - 1),
+        "shard": shard_of[by_shard[offsets[:-1]]],
+        "words": _joined(encoded.dictionary.take(by_shard), offsets),
+        "counts": list_array(counts[by_shard], offsets),
+    }
+    return pa.concat_tables([pa.table(texts), pa.table(dictionary)], promote_options="default")
 
 
 def _one_row(values: np.ndarray) -> pa.Array:
@@ -165,10 +172,13 @@ def _one_row(values: np.ndarray) -> pa.Array:
 
 def _packed_values(values: pa.ListArray, offsets: np.ndarray) -> dict[str, pa.Array]:
     sizes = lengths_of(values)
-    return {
-        "sizes": compress(pack_integers(sizes, offsets)),
-        "values": compress(pack_integers(values.flatten().to_numpy(), offsets_of(sizes)[offsets])),
-    }
+    flat = pack_integers(values.flatten().to_numpy(), offsets_of(sizes)[offsets])
+    return {"sizes": compress(pack_integers(sizes, offsets)), "values": compress(flat, _DICTIONARY_COMPRESSION)}
+
+
+def _compress_words(batches: Batches) -> Batches:
+    for batch in batches:
+        yield batch.drop_columns("words").append_column("words", compress(batch["words"], _DICTIONARY_COMPRESSION))
 
 
 def _pack_table(shards: int, batches: Batches) -> Batches:
@@ -180,7 +190,7 @@ def _pack_table(shards: int, batches: Batches) -> Batches:
             {
                 "shard": shard_of[order[offsets[:-1]]],
                 "block": pa.nulls(len(offsets) - 1, pa.int64()),
-                "words": _joined(batch["word"].take(order), offsets),
+                "words": compress(_joined(batch["word"].take(order), offsets), _DICTIONARY_COMPRESSION),
                 **_packed_values(batch["values"].take(order), offsets),
             }
         )
@@ -188,16 +198,16 @@ def _pack_table(shards: int, batches: Batches) -> Batches:
 
 def _join_shard(batches: Batches) -> Batches:
     """A hash join. The shard's part of the table comes first and is held; the dictionaries stream past it."""
-    words = pa.array([], pa.string())
+    words = pa.array([], pa.binary())
     values = pa.array([], pa.list_(pa.int64()))
-    for batch in by_size(batches, 4 * MEGABYTE):
+    for batch in by_size(batches, 2 * MEGABYTE):
         entries, requests = batch.filter(batch["block"].is_null()), batch.filter(batch["block"].is_valid())
         if entries.num_rows:
             sizes, flat = (unpack_integers(decompress(entries[name]))[0] for name in ("sizes", "values"))
-            words = pa.concat_arrays([words, pc.split_pattern(entries["words"], " ").flatten().cast(pa.string())])
+            words = pa.concat_arrays([words, pc.split_pattern(decompress(entries["words"]), " ").flatten()])
             values = pa.concat_arrays([values, list_array(flat, offsets_of(sizes))])
         if requests.num_rows:
-            asked = pc.split_pattern(requests["words"], " ")
+            asked = pc.split_pattern(decompress(requests["words"]), " ")
             found = values.take(pc.index_in(asked.flatten(), words))
             packed = _packed_values(found, asked.offsets.to_numpy())
             yield pa.record_batch({"shard": requests["shard"], "block": requests["block"], **packed})
