@@ -138,14 +138,15 @@ def _pack_blocks(split: Callable | None, block_bytes: int, shards: int, batches:
 def _pack_block(split: Callable | None, shards: int, batch: pa.RecordBatch) -> pa.Table:
     words = split(batch["words"]) if split else batch["words"]
     encoded = words.flatten().dictionary_encode()
-    indices = encoded.indices.to_numpy()
-    counts = np.bincount(indices).astype(np.int32)
+    pa.default_memory_pool().release_unused()
+    indices = np.array_split(encoded.indices.to_numpy(), len(encoded) // _WORDS_PER_CHUNK + 1)
+    counts = sum(np.bincount(chunk, minlength=len(encoded.dictionary)) for chunk in indices).astype(np.int32)
     shard_of = _shards_of(encoded.dictionary, shards)
 
     # Frequent words get the small codes. Ties go by shard, so that the list of shards compresses to nearly nothing.
     by_code = np.lexsort((shard_of, -counts))
     code_of = np.argsort(by_code)
-    chunks = (code_of[chunk] for chunk in np.array_split(indices, len(indices) // _WORDS_PER_CHUNK + 1))
+    chunks = (code_of[chunk] for chunk in indices)
     layout = [_one_row(lengths_of(words)), _one_row(shard_of[by_code]), *map(_one_row, chunks)]
 
     by_shard = by_code[np.argsort(shard_of[by_code], kind="stable")]
