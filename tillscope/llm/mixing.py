@@ -104,7 +104,8 @@ def place_documents(
     return (
         _copies(epoch.withColumn("start", F.expr("running_size - size - words_before")))
         .withColumn("block", F.expr(f"word div {block_words}"))
-        .join(drawn, ["stream", "block"])
+        # Spark takes the draws for as small as the list of shards, and would broadcast them.
+        .join(drawn.hint("merge"), ["stream", "block"])
         .withColumn("place", F.col("turn") * block_words + F.col("word") % block_words)
         .select(*census.documents.columns, "shard", "place")
     )
