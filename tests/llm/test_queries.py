@@ -98,6 +98,11 @@ def test_mixed_words(spark, data_dir, read):
         assert abs(own.taken.sum() - own.target.iloc[0]) <= own["size"].max() / 2 + 1
 
 
+def test_repeated_rows_share_their_copies(spark, tmp_path):
+    pd.DataFrame({"doc_id": [1, 1], "text": "a b", "source": "web"}).to_parquet(tmp_path / "documents.parquet")
+    assert_rows(queries.mixed_words(spark, str(tmp_path)), [(1, 2, 4, 6.0, 2), (1, 2, 4, 6.0, 4)])
+
+
 def test_nearest_embeddings(spark, data_dir, read):
     points = np.stack(read("embeddings").sort_values("vec_id").embedding).astype(float)
     unit = points / np.linalg.norm(points, axis=1, keepdims=True)

@@ -7,7 +7,7 @@ from itertools import cycle, groupby, islice, starmap
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -145,18 +145,23 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 
 def mixed_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that the standard mix takes of every document, beside the size and the target of its source."""
+    """The words that the standard mix takes of every document, beside the size and the target of its source.
+
+    Repeated rows share their copies evenly.
+    """
     census = mixing.take_census(read_table(spark, data_dir, "documents"))
     targets = standard_targets(census.source_sizes)
-    taken = mixing.place_documents(census, targets).groupBy("key").agg(F.sum("size").alias("taken"))
+    copies = mixing.place_documents(census, targets).groupBy("key", "source").count()
+    twins = Window.partitionBy("key", "source").orderBy("size")
+    own_copies = F.floor((F.coalesce("count", F.lit(0)) + F.row_number().over(twins) - 1) / F.count("*").over(twins))
     sources = spark.createDataFrame(
         [((name,), size, targets[name]) for name, size in census.source_sizes.items()],
         "source struct<name: string>, source_size long, target double",
     )
     return (
         census.documents.join(F.broadcast(sources), "source")
-        .join(taken, "key", "left")
-        .select("key.doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+        .join(copies, ["key", "source"], "left")
+        .select("key.doc_id", "size", "source_size", "target", (own_copies * F.col("size")).alias("taken"))
     )
 
 
