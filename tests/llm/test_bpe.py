@@ -27,6 +27,13 @@ def test_ids_and_decoded_texts_equal_those_of_whole_text_encoding(docs, tokenize
     assert_rows(bpe.decode(bpe.encode(docs(rows), tokenizer, block_bytes=100_000), tokenizer), expected)
 
 
+def test_words_encoded_together_keep_their_own_ids(table, tokenizer):
+    odd = ["\0", "a\0", "\0\0b", "\u3000", "\u0301", "<|endoftext|", ">", "<|endoftext|>", "it", "'s", "ΟΔΟΣ", "Σ"]
+    words = [*odd, *(f"word{number}" for number in range(600))]
+    encoded = bpe.encode_words(table([(word,) for word in words], word=pa.string()), tokenizer)
+    assert_rows(encoded, [(word, tokenizer.encode(word, add_special_tokens=False).ids) for word in words])
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]])
 def test_tables_without_words(docs, tokenizer, rows):
     decoded = bpe.decode(bpe.encode(docs(rows), tokenizer), tokenizer)

@@ -14,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 from tokenizers.models import BPE
 
 from tillscope.llm.arrays import binary_array, lengths_of, list_array, offsets_of, slices_of
@@ -25,6 +25,9 @@ from tillscope.sources.scratch import shared_root
 
 _LARGEST_VOCABULARY = 1 << 21
 _WORDS_PER_BATCH = 1 << 17
+_WORDS_PER_CALL = 128
+# No word holds a space, and the null characters hide it from special tokens that swallow the spaces beside them.
+_WORD_END = "\0 \0"
 _SPACING_PROBE = " One two,\tthree\n\n4  é\r\n"
 
 
@@ -95,12 +98,25 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
 
 def _encode_words(definition: Broadcast, batches: Batches) -> Batches:
+    """A call to the tokenizer costs more than a word does, so words go in together, each closed by an added token.
+
+    The tokenizer cuts its input at added tokens before anything else, so every word is still encoded on its own.
+    """
     # Spark already runs one task per core.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(definition.value)
-    for batch in batches:
-        encodings = tokenizer.encode_batch_fast(batch["word"].to_pylist(), add_special_tokens=False)
-        yield batch.append_column("ids", pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32())))
+    tokenizer.add_tokens([AddedToken(_WORD_END, normalized=False)])
+
+    def ids_of(words: pa.Array) -> np.ndarray:
+        text = _WORD_END.join(words.to_pylist()) + _WORD_END
+        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
+
+    for batch in filter(len, batches):
+        calls = range(0, batch.num_rows, _WORDS_PER_CALL)
+        ids = np.concatenate([ids_of(batch["word"].slice(first, _WORDS_PER_CALL)) for first in calls])
+        ends = np.flatnonzero(ids == tokenizer.token_to_id(_WORD_END))
+        offsets = np.append(0, ends - np.arange(len(ends)))
+        yield batch.append_column("ids", list_array(np.delete(ids, ends), offsets))
 
 
 def _ids_by_position(batches: Batches) -> Batches:
