@@ -1,6 +1,7 @@
 """Regroup the Arrow batches of a task, which Spark cuts by row count, into the units that an operator works on."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +52,23 @@ def group_offsets(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     return run_offsets(*(batch[key].fill_null(0).to_numpy() for key in keys), *nulls)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system: Arrow's own, and that of the C allocator, which numpy uses."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
+def releases_memory(task: Callable[..., Iterator]) -> Callable[..., Iterator]:
+    """Decorate a generator that needs much memory. Spark keeps idle Python workers, and each would keep its peak."""
+
+    @wraps(task)
+    def run(*arguments) -> Iterator:
+        yield from task(*arguments)
+        release_memory()
+
+    return run
+
+
 def _drain(held: list[pa.RecordBatch]) -> pa.RecordBatch:
     """Join the batches and let go of them, so that the larger batches they are slices of can be freed."""
     joined = pa.concat_batches(held)

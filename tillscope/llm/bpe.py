@@ -18,7 +18,7 @@ from tokenizers import AddedToken, Tokenizer
 from tokenizers.models import BPE
 
 from tillscope.llm.arrays import binary_array, lengths_of, list_array, offsets_of, slices_of
-from tillscope.llm.batches import Batches, by_group
+from tillscope.llm.batches import Batches, by_group, releases_memory
 from tillscope.llm.corpus import MEGABYTE, Workspace, text_bytes, texts_of, words_of
 from tillscope.llm.word_blocks import WordBlocks, read_blocks
 from tillscope.sources.scratch import shared_root
@@ -97,6 +97,7 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return tokens.mapInArrow(_place_pieces, schema).select("row.*", "decoded")
 
 
+@releases_memory
 def _encode_words(definition: Broadcast, batches: Batches) -> Batches:
     """A call to the tokenizer costs more than a word does, so words go in together, each closed by an added token.
 
@@ -119,12 +120,12 @@ def _encode_words(definition: Broadcast, batches: Batches) -> Batches:
         yield batch.append_column("ids", list_array(np.delete(ids, ends), offsets))
 
 
+@releases_memory
 def _ids_by_position(batches: Batches) -> Batches:
-    for _, block in read_blocks(batches):
-        ids_of_code = block.values.cast(pa.list_(pa.int32()))
+    for _, block in read_blocks(batches, np.int32):
         offsets = offsets_of(block.lengths)
         for first, end in slices_of(offsets, _WORDS_PER_BATCH):
-            word_ids = ids_of_code.take(block.codes[offsets[first] : offsets[end]])
+            word_ids = block.values.take(block.codes[offsets[first] : offsets[end]])
             id_offsets = word_ids.offsets.to_numpy()[offsets[first : end + 1] - offsets[first]]
             yield pa.record_batch(
                 {
@@ -143,6 +144,7 @@ def _number_rows(batches: Batches) -> Batches:
         yield batch.append_column("number", pa.array(numbers))
 
 
+@releases_memory
 def _place_pieces(batches: Batches) -> Batches:
     for batch in by_group(_number_rows(batches), ["number"], 4 * MEGABYTE):
         rows = batch["row"].flatten()

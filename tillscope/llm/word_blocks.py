@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.llm.arrays import (
+    bytes_of,
     compress,
     decompress,
     hash_strings,
@@ -24,9 +25,10 @@ from tillscope.llm.arrays import (
     offsets_of,
     pack_integers,
     run_offsets,
+    slices_of,
     unpack_integers,
 )
-from tillscope.llm.batches import Batches, by_size
+from tillscope.llm.batches import Batches, by_size, release_memory, releases_memory
 from tillscope.llm.corpus import MEGABYTE, shard_count
 from tillscope.sources.files import OwnFolder
 
@@ -104,21 +106,36 @@ class WordBlocks:
         return self._spark.read.schema(schema).parquet(f"{self._folder.path}/part={part}")
 
 
-def read_blocks(batches: Batches) -> Iterator[tuple[pa.RecordBatch, Block]]:
-    """Inside a task, each row of :meth:`WordBlocks.join` with the block that it holds."""
+def read_blocks(batches: Batches, value_type: type = np.int64) -> Iterator[tuple[pa.RecordBatch, Block]]:
+    """Inside a task, each row of :meth:`WordBlocks.join` with its block, whose values must fit ``value_type``."""
     rows = (batch.slice(index, 1) for batch in batches for index in range(batch.num_rows))
-    return ((row, _read_block(row)) for row in rows)
+    return ((row, _read_block(row, value_type)) for row in rows)
 
 
-def _read_block(row: pa.RecordBatch) -> Block:
+def _read_block(row: pa.RecordBatch, value_type: type) -> Block:
     layout = decompress(row["layout"].flatten())
-    lengths, shards, *chunks = (unpack_integers(layout.slice(at, 1))[0].astype(np.int32) for at in range(len(layout)))
-    replies = row["replies"].flatten()
-    sizes, values = (unpack_integers(decompress(replies.field(name)))[0] for name in ("sizes", "values"))
+    lengths, shards = (_unpacked(layout.slice(at, 1), np.int32) for at in (0, 1))
+    values = _values_by_code(row["replies"].flatten(), shards, value_type)
+    release_memory()
+    return Block(row["doc_ids"].flatten(), lengths, _unpacked(layout.slice(2), np.int32), values)
+
+
+def _values_by_code(replies: pa.StructArray, shards: np.ndarray, value_type: type) -> pa.ListArray:
+    sizes, values = (_unpacked(decompress(replies.field(name)), value_type) for name in ("sizes", "values"))
     reply_of_code = np.empty(len(shards), np.int64)
     reply_of_code[np.argsort(shards, kind="stable")] = np.arange(len(shards))
-    values = list_array(values, offsets_of(sizes)).take(reply_of_code)
-    return Block(row["doc_ids"].flatten(), lengths, np.concatenate(chunks), values)
+    return list_array(values, offsets_of(sizes)).take(reply_of_code)
+
+
+def _unpacked(rows: pa.Array, dtype: type) -> np.ndarray:
+    """The integers of all rows. Unpacking takes many times their room, so it is done for a few rows at a time."""
+    packed, offsets = bytes_of(rows)
+    values, filled = np.empty(np.count_nonzero(packed < 128), dtype), 0
+    for first, end in slices_of(offsets, _WORDS_PER_CHUNK):
+        some, _ = unpack_integers(rows[first:end])
+        values[filled : filled + len(some)] = some
+        filled += len(some)
+    return values
 
 
 def _shards_of(words: pa.Array, shards: int) -> np.ndarray:
@@ -129,16 +146,17 @@ def _joined(words: pa.Array, offsets: np.ndarray) -> pa.Array:
     return pc.binary_join(list_array(words.cast(pa.string()), offsets), " ")
 
 
+@releases_memory
 def _pack_blocks(split: Callable | None, block_bytes: int, shards: int, batches: Batches) -> Batches:
     for parts in map(partial(_pack_block, split, shards), by_size(batches, block_bytes)):
-        pa.default_memory_pool().release_unused()
+        release_memory()
         yield from parts.to_batches()
 
 
 def _pack_block(split: Callable | None, shards: int, batch: pa.RecordBatch) -> pa.Table:
     words = split(batch["words"]) if split else batch["words"]
     encoded = words.flatten().dictionary_encode()
-    pa.default_memory_pool().release_unused()
+    release_memory()
     indices = np.array_split(encoded.indices.to_numpy(), len(encoded) // _WORDS_PER_CHUNK + 1)
     counts = sum(np.bincount(chunk, minlength=len(encoded.dictionary)) for chunk in indices).astype(np.int32)
     shard_of = _shards_of(encoded.dictionary, shards)
@@ -182,6 +200,7 @@ def _compress_words(batches: Batches) -> Batches:
         yield batch.drop_columns("words").append_column("words", compress(batch["words"], _DICTIONARY_COMPRESSION))
 
 
+@releases_memory
 def _pack_table(shards: int, batches: Batches) -> Batches:
     for batch in by_size(batches, 8 * MEGABYTE):
         shard_of = _shards_of(batch["word"], shards)
@@ -197,6 +216,7 @@ def _pack_table(shards: int, batches: Batches) -> Batches:
         )
 
 
+@releases_memory
 def _join_shard(batches: Batches) -> Batches:
     """A hash join. The shard's part of the table comes first and is held; the dictionaries stream past it."""
     words = pa.array([], pa.binary())
