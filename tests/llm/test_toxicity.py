@@ -32,6 +32,27 @@ def test_held_out_texts_are_told_apart_without_any_clean_label(docs):
     assert flagged <= {5, *range(2000, 2500, 5)} and len(flagged) >= 96 and 5 in flagged
 
 
+def test_many_copies_of_one_long_toxic_text_do_not_hide_the_insults(docs):
+    copied = " ".join([*(f"{number}x" for number in range(3000)), *INSULTS])
+    training = [(number, made_up_text(number)) for number in range(1500)]
+    training += [(number, copied) for number in range(5000, 5300)]
+    confirmed = [(number, None) for number in [*range(0, 1500, 15), *range(5001, 5300, 3)]]
+    model = train_toxicity(docs(training), docs(confirmed), prior=1 / 3)
+
+    scores = rows_of(score_toxicity(docs([(number, made_up_text(number)) for number in range(2000, 2500)]), model))
+    flagged = {doc_id for doc_id, score in scores if score >= 0.7}
+    assert flagged <= set(range(2000, 2500, 5)) and len(flagged) >= 96
+    assert len(model.cues) == 2 * len(INSULTS)
+
+
+def test_every_significant_term_gets_a_weight(docs):
+    # Made-up insults, each of which gives a word and a stem.
+    insults = " ".join(f"{number}x" for number in range(1200))
+    training = [(number, f"text {number} {insults if number < 10 else ''}") for number in range(100)]
+    model = train_toxicity(docs(training), docs(training[:10]), prior=0.1)
+    assert len(model.cues) == 2400 and len(model.weights) == 2402
+
+
 @pytest.mark.parametrize("rows", [[], ODD_DOCS])
 def test_without_confirmed_texts_every_score_is_the_prior(docs, rows):
     model = train_toxicity(docs(rows), docs([]), prior=0.25)

@@ -1,8 +1,8 @@
 """Score toxicity with a classifier that needs no clean examples: only confirmed toxic ones, and the corpus.
 
 A text's terms are its words, in lower case and without punctuation, and their five-letter stems. Spark counts
-every term over the whole corpus and picks the cues: terms that are significantly commoner in the confirmed
-texts. Positive-unlabelled learning then weighs the cues against the length of a text.
+every term over the distinct texts of the corpus. The cues are all terms that are significantly commoner in the
+confirmed texts. Positive-unlabelled learning then weighs the cues against the length of a text.
 """
 
 from functools import partial
@@ -11,16 +11,30 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.llm import pu_learning
-from tillscope.llm.arrays import hash_strings, lengths_of, list_array, rows_of, run_offsets, split_words
+from tillscope.llm.arrays import (
+    compress,
+    decompress,
+    hash_strings,
+    lengths_of,
+    list_array,
+    offsets_of,
+    rows_of,
+    run_offsets,
+    slices_of,
+    split_words,
+)
 from tillscope.llm.batches import Batches, by_size
 from tillscope.llm.corpus import MEGABYTE, Workspace, texts_of
 from tillscope.llm.pu_learning import SparseRows
 
 _TERM_BITS = 24
+# Lies beyond the hashes and is counted for every text, so its counts are the totals.
+_EVERY_TEXT = 1 << _TERM_BITS
 _STEM_LETTERS = 5
 _BATCH_BYTES = 4 * MEGABYTE
 # A likelihood-ratio statistic that chance reaches for about one term in a thousand.
@@ -42,15 +56,15 @@ def train_toxicity(
     prior: float,
     max_confirmed: int = 100_000,
     max_unlabelled: int = 200_000,
-    max_cues: int = 2_000,
 ) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` is in ``confirmed``, against all documents as unlabelled text.
 
     ``prior`` is the share of toxic texts in the corpus. At most ``max_confirmed`` ids, chosen by hash, are used and
-    broadcast. Terms are counted over all documents; the weights of the ``max_cues`` strongest cues are fitted on
+    broadcast. Every cue gets a weight; the 24-bit term hash bounds their number. The weights are fitted on
     the confirmed rows and a hashed sample of at most ``max_unlabelled`` rows.
 
-    Null texts are empty, repeated rows count each time, and null or unknown ids in ``confirmed`` are ignored.
+    When cues are chosen, equal texts count once, and as confirmed if any of them is. In the fit they count each time.
+    Null texts are empty, and null or unknown ids in ``confirmed`` are ignored.
     Without a confirmed document, or with a prior of 0 or 1, the model gives every text the prior.
     """
     if not 0 <= prior <= 1:
@@ -67,7 +81,7 @@ def train_toxicity(
         if not n_confirmed or prior in (0, 1):
             return ToxicityModel(np.zeros(0, np.int64), np.array([0.0, intercept]))
 
-        cues = _find_cues(marked, n_confirmed / n_docs, prior, max_cues)
+        cues = _find_cues(marked, prior, workspace)
         sample = workspace.store(
             marked.withColumn("unlabelled", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_docs)) < max_unlabelled)
             .where("confirmed OR unlabelled")
@@ -96,13 +110,19 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return texts_of(docs).mapInArrow(partial(_score_batches, model), "doc_id long, score double")
 
 
-def _find_cues(marked: DataFrame, confirmed_share: float, prior: float, max_cues: int) -> np.ndarray:
-    counts = (
-        marked.mapInArrow(_count_terms, "term int, docs int, confirmed int")
+def _find_cues(marked: DataFrame, prior: float, workspace: Workspace) -> np.ndarray:
+    """Copies are no new evidence: counted each time, they would turn the ordinary words of one text into cues."""
+    docs, confirmed = F.col("docs"), F.col("confirmed")
+    counts = workspace.store(
+        marked.mapInArrow(_compress_texts, "packed binary, confirmed boolean")
+        .groupBy("packed")
+        .agg(F.max("confirmed").alias("confirmed"))
+        .mapInArrow(_count_terms, "term int, docs int, confirmed int")
         .groupBy("term")
         .agg(F.sum("docs").alias("docs"), F.sum("confirmed").alias("confirmed"))
+        .where(confirmed > 0)
     )
-    docs, confirmed = F.col("docs"), F.col("confirmed")
+    confirmed_share = counts.where(F.col("term") == _EVERY_TEXT).select(confirmed / docs).first()[0]
 
     def evidence(observed: Column, share: float) -> Column:
         return F.when(observed > 0, 2 * observed * F.log(F.try_divide(observed, docs * share))).otherwise(0.0)
@@ -111,7 +131,22 @@ def _find_cues(marked: DataFrame, confirmed_share: float, prior: float, max_cues
     # The estimated share of toxic texts among those with the term must be a third of the way from the prior to 1.
     toxic_share = prior * confirmed / docs / confirmed_share
     cues = counts.where((toxic_share >= prior + (1 - prior) / 3) & (strength >= _SIGNIFICANCE))
-    return np.sort([row.term for row in cues.orderBy(strength.desc(), "term").limit(max_cues).collect()]).astype(int)
+    return np.sort(cues.select("term").toArrow()["term"].to_numpy()).astype(int)
+
+
+def _compress_texts(batches: Batches) -> Batches:
+    for batch in by_size(batches, _BATCH_BYTES):
+        yield pa.record_batch({"packed": compress(batch["text"]), "confirmed": batch["confirmed"]})
+
+
+def _decompress_texts(batches: Batches) -> Batches:
+    """Pieces are cut by the size of the texts, since repetitive ones are far larger than their packed form."""
+    for batch in by_size(batches, _BATCH_BYTES):
+        sizes = [zstandard.frame_content_size(row.as_buffer()) for row in batch["packed"]]
+        for first, end in slices_of(offsets_of(sizes), _BATCH_BYTES):
+            piece = batch[first:end]
+            texts = decompress(piece["packed"]).view(pa.string())
+            yield pa.record_batch({"text": texts, "confirmed": piece["confirmed"]})
 
 
 def _terms_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
@@ -130,9 +165,10 @@ def _terms_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]
 def _count_terms(batches: Batches) -> Batches:
     """In how many texts, and how many confirmed ones, each term occurs; summed over the task before it is sent."""
     terms, docs, confirmed = np.zeros((3, 0), np.int32)
-    for batch in by_size(batches, _BATCH_BYTES):
+    for batch in by_size(_decompress_texts(batches), _BATCH_BYTES):
         lengths, codes, kinds = _terms_of(batch["text"])
-        cells = np.sort(np.concatenate([kind[codes] << 32 | rows_of(lengths) for kind in kinds]))
+        cells = [kind[codes] << 32 | rows_of(lengths) for kind in kinds]
+        cells = np.sort(np.concatenate([*cells, _EVERY_TEXT << 32 | np.arange(len(lengths))]))
         cells = cells[run_offsets(cells)[:-1]]
         offsets = run_offsets(cells >> 32)
         is_confirmed = batch["confirmed"].to_numpy(zero_copy_only=False)[cells & 0xFFFFFFFF]
