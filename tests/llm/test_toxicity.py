@@ -5,6 +5,7 @@ import pytest
 
 from tests.llm.texts import ODD_DOCS, prose
 from tests.support import rows_of
+from tillscope.llm import pu_learning
 from tillscope.llm.pu_learning import SparseRows, risk_gradient
 from tillscope.llm.toxicity import score_toxicity, train_toxicity
 
@@ -22,7 +23,7 @@ def made_up_text(number):
 def test_held_out_texts_are_told_apart_without_any_clean_label(docs):
     training = [(number, made_up_text(number)) for number in range(1500)] + ODD_DOCS
     confirmed = [(number, None) for number in [*range(0, 1500, 15), 0, None, 77_777]]
-    model = train_toxicity(docs(training), docs(confirmed), prior=0.2, max_unlabelled=1200)
+    model = train_toxicity(docs(training), docs(confirmed), prior=0.2)
 
     held_out = [(number, made_up_text(number)) for number in range(2000, 2500)]
     long = prose(1, 30_000, 300)
@@ -53,6 +54,36 @@ def test_every_significant_term_gets_a_weight(docs):
     assert len(model.cues) == 2400 and len(model.weights) == 2402
 
 
+def test_the_unlabelled_loss_covers_every_row_of_a_large_corpus(docs, monkeypatch):
+    def first_step(positives, unlabelled, prior, start, decay):
+        losses.append(unlabelled.mean_score(start))
+        return start
+
+    losses = []
+    monkeypatch.setattr(pu_learning, "fit", first_step)
+    texts = [(number, f"{prose(number, number)} {INSULTS[0] if number < 10 else ''}") for number in range(100)]
+    copies = np.array([1] * 10 + [2500] * 90)
+    training = list(enumerate(texts[number][1] for number in np.repeat(range(100), copies)))
+    model = train_toxicity(docs(training), docs(training[:10]), prior=0.1)
+
+    scores = np.array([score for _, score in sorted(rows_of(score_toxicity(docs(texts), model)))])
+    slopes = copies * scores * (1 - scores) / len(training)
+    ((loss, gradient),) = losses
+    assert loss == pytest.approx(np.average(scores, weights=copies), rel=1e-9)
+    assert gradient[[0, 1, -1]] == pytest.approx([slopes[:10].sum(), slopes[:10].sum(), slopes.sum()], rel=1e-9)
+
+
+def test_merged_rows_in_many_tasks_give_the_loss_of_the_plain_rows(spark):
+    def rows(values):
+        return SparseRows(len(values), np.arange(len(values)), values % 2, values / 10)
+
+    values, weights = np.arange(1, 13), np.array([0.5, -2.0])
+    blocks = spark.sparkContext.parallelize([(tuple(rows(part)), part) for part in np.split(values, 6)], 8)
+    loss, gradient = pu_learning.SpreadRows(values.sum(), blocks).mean_score(weights)
+    plain_loss, plain_gradient = rows(np.repeat(values, values)).mean_score(weights)
+    assert loss == pytest.approx(plain_loss) and gradient == pytest.approx(plain_gradient)
+
+
 @pytest.mark.parametrize("rows", [[], ODD_DOCS])
 def test_without_confirmed_texts_every_score_is_the_prior(docs, rows):
     model = train_toxicity(docs(rows), docs([]), prior=0.25)

@@ -9,6 +9,7 @@ fall below zero, which a true risk cannot. It then signals overfitting, and the
 from typing import NamedTuple
 
 import numpy as np
+from pyspark import RDD
 
 
 class SparseRows(NamedTuple):
@@ -25,12 +26,37 @@ class SparseRows(NamedTuple):
 
     def mean_score(self, weights: np.ndarray) -> tuple[float, np.ndarray]:
         """The sigmoid loss of these rows if all were negative, and its gradient."""
+        means = self.score_sums(weights) / self.count
+        return means[0], means[1:]
+
+    def score_sums(self, weights: np.ndarray, copies: np.ndarray | int = 1) -> np.ndarray:
+        """The sum of the scores, followed by its gradient. Each row counts ``copies`` times."""
         scores = self.scores(weights)
-        slopes = scores * (1 - scores) / self.count
-        return scores.mean(), np.bincount(self.columns, self.values * slopes[self.rows], len(weights))
+        slopes = copies * scores * (1 - scores)
+        gradient = np.bincount(self.columns, self.values * slopes[self.rows], len(weights))
+        return np.append((copies * scores).sum(), gradient)
+
+
+class SpreadRows(NamedTuple):
+    """``count`` rows that stay on the executors, as blocks of distinct rows.
+
+    A block is the fields of its :class:`SparseRows` as a plain tuple, and the number of copies of each row.
+    """
+
+    count: int
+    blocks: RDD[tuple[tuple, np.ndarray]]
+
+    def mean_score(self, weights: np.ndarray) -> tuple[float, np.ndarray]:
+        """Like :meth:`SparseRows.mean_score`, in one Spark job that returns only sums."""
+        sums = self.blocks.map(lambda block: SparseRows(*block[0]).score_sums(weights, block[1]))
+        means = sums.treeReduce(np.add) / self.count
+        return means[0], means[1:]
+
+
+Rows = SparseRows | SpreadRows
 
 
-def risk_gradient(positives: SparseRows, unlabelled: SparseRows, prior: float, weights: np.ndarray) -> np.ndarray:
+def risk_gradient(positives: SparseRows, unlabelled: Rows, prior: float, weights: np.ndarray) -> np.ndarray:
     """The gradient of the corrected risk, or of the negative risk's shortfall while that is below zero."""
     positive_score, positive_slope = positives.mean_score(weights)
     unlabelled_score, unlabelled_slope = unlabelled.mean_score(weights)
@@ -41,7 +67,7 @@ def risk_gradient(positives: SparseRows, unlabelled: SparseRows, prior: float, w
 
 
 def fit(
-    positives: SparseRows, unlabelled: SparseRows, prior: float, start: np.ndarray, decay: float, steps: int = 300
+    positives: SparseRows, unlabelled: Rows, prior: float, start: np.ndarray, decay: float, steps: int = 300
 ) -> np.ndarray:
     """Minimise the non-negative risk with weight ``decay``, by full-batch Adam with a falling step size."""
     weights = start.copy()

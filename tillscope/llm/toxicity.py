@@ -5,6 +5,9 @@ every term over the distinct texts of the corpus. The cues are all terms that ar
 confirmed texts. Positive-unlabelled learning then weighs the cues against the length of a text.
 """
 
+import pickle
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 from typing import NamedTuple
 
@@ -12,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,13 +34,14 @@ from tillscope.llm.arrays import (
 )
 from tillscope.llm.batches import Batches, by_size
 from tillscope.llm.corpus import MEGABYTE, Workspace, texts_of
-from tillscope.llm.pu_learning import SparseRows
+from tillscope.llm.pu_learning import SparseRows, SpreadRows
 
 _TERM_BITS = 24
 # Lies beyond the hashes and is counted for every text, so its counts are the totals.
 _EVERY_TEXT = 1 << _TERM_BITS
 _STEM_LETTERS = 5
 _BATCH_BYTES = 4 * MEGABYTE
+_CELLS_PER_TASK = 1 << 21
 # A likelihood-ratio statistic that chance reaches for about one term in a thousand.
 _SIGNIFICANCE = 10.83
 _WEIGHT_DECAY = 0.005
@@ -50,18 +55,12 @@ class ToxicityModel(NamedTuple):
     weights: np.ndarray
 
 
-def train_toxicity(
-    docs: DataFrame,
-    confirmed: DataFrame,
-    prior: float,
-    max_confirmed: int = 100_000,
-    max_unlabelled: int = 200_000,
-) -> ToxicityModel:
+def train_toxicity(docs: DataFrame, confirmed: DataFrame, prior: float, max_confirmed: int = 100_000) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` is in ``confirmed``, against all documents as unlabelled text.
 
     ``prior`` is the share of toxic texts in the corpus. At most ``max_confirmed`` ids, chosen by hash, are used and
     broadcast. Every cue gets a weight; the 24-bit term hash bounds their number. The weights are fitted on
-    the confirmed rows and a hashed sample of at most ``max_unlabelled`` rows.
+    at most ``max_confirmed`` confirmed rows and on all unlabelled ones, whose loss Spark sums at every step.
 
     When cues are chosen, equal texts count once, and as confirmed if any of them is. In the fit they count each time.
     Null texts are empty, and null or unknown ids in ``confirmed`` are ignored.
@@ -82,23 +81,18 @@ def train_toxicity(
             return ToxicityModel(np.zeros(0, np.int64), np.array([0.0, intercept]))
 
         cues = _find_cues(marked, prior, workspace)
-        sample = workspace.store(
-            marked.withColumn("unlabelled", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_docs)) < max_unlabelled)
-            .where("confirmed OR unlabelled")
-            .mapInArrow(
+        described = workspace.store(
+            marked.mapInArrow(
                 partial(_describe_batches, cues),
-                "doc_id long, confirmed boolean, unlabelled boolean, columns array<int>, values array<float>",
+                "doc_id long, confirmed boolean, columns array<int>, values array<float>",
             )
         )
-        positives, unlabelled = (
-            _sparse_rows(sample.where(kind).orderBy(draw, "columns", "values").limit(bound).toArrow())
-            for kind, bound in (("confirmed", max_confirmed), ("unlabelled", max_unlabelled))
-        )
-    start = np.concatenate([np.ones(len(cues)), [0.0, intercept]])
-    if not unlabelled.count:
-        return ToxicityModel(cues, start)
-    decay = _WEIGHT_DECAY * prior / positives.count
-    return ToxicityModel(cues, pu_learning.fit(positives, unlabelled, prior, start, decay))
+        examples = described.where("confirmed").orderBy(draw, "columns", "values").limit(max_confirmed)
+        positives = _sparse_rows(examples.toArrow())
+        start = np.concatenate([np.ones(len(cues)), [0.0, intercept]])
+        decay = _WEIGHT_DECAY * prior / positives.count
+        with _spread_rows(described, n_docs, workspace) as unlabelled:
+            return ToxicityModel(cues, pu_learning.fit(positives, unlabelled, prior, start, decay))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -197,15 +191,36 @@ def _describe_batches(cues: np.ndarray, batches: Batches) -> Batches:
     for batch in by_size(batches, _BATCH_BYTES):
         features = _describe(cues, batch["text"])
         offsets = run_offsets(features.rows)
-        described = batch.select(["doc_id", "confirmed", "unlabelled"])
+        described = batch.select(["doc_id", "confirmed"])
         described = described.append_column("columns", list_array(features.columns, offsets))
         yield described.append_column("values", list_array(features.values, offsets))
 
 
-def _sparse_rows(sample: pa.Table) -> SparseRows:
-    columns, values = (sample[name].combine_chunks() for name in ("columns", "values"))
+def _sparse_rows(described: pa.Table) -> SparseRows:
+    columns, values = (described[name].combine_chunks() for name in ("columns", "values"))
     rows = rows_of(lengths_of(columns))
-    return SparseRows(len(sample), rows, columns.flatten().to_numpy(), values.flatten().to_numpy())
+    return SparseRows(len(described), rows, columns.flatten().to_numpy(), values.flatten().to_numpy())
+
+
+@contextmanager
+def _spread_rows(described: DataFrame, count: int, workspace: Workspace) -> Iterator[SpreadRows]:
+    """Merge equal feature rows, and cache them as an RDD, so that the many steps of a fit plan and parse nothing."""
+    merged = described.groupBy("columns", "values").agg(F.count("*").alias("copies"))
+    merged, cells = workspace.store_and_measure(merged, F.sum(F.size("columns")))
+    # Sorted, so that the rounding of a task's sums does not depend on the order in which shuffled rows arrived.
+    dealt = merged.coalesce(-(-cells // _CELLS_PER_TASK)).sortWithinPartitions("columns", "values")
+    blocks = dealt.mapInArrow(_pack_blocks, "block binary").rdd.map(lambda row: pickle.loads(row.block))
+    try:
+        yield SpreadRows(count, blocks.persist(StorageLevel.MEMORY_AND_DISK))
+    finally:
+        blocks.unpersist()
+
+
+def _pack_blocks(batches: Batches) -> Batches:
+    """Blocks hold only plain tuples and arrays, which executors can unpickle without importing this package."""
+    for batch in by_size(batches, _BATCH_BYTES):
+        block = tuple(_sparse_rows(pa.Table.from_batches([batch]))), batch["copies"].to_numpy()
+        yield pa.record_batch({"block": [pickle.dumps(block)]})
 
 
 def _score_batches(model: ToxicityModel, batches: Batches) -> Batches:
