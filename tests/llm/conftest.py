@@ -30,6 +30,26 @@ def docs(table):
     return lambda rows: table(rows, doc_id=pa.int64(), text=pa.string())
 
 
+@pytest.fixture
+def one_way_tasks(spark, setting, monkeypatch):
+    """Send tiny Arrow batches, and fail any task that returns a result while it still has input to read."""
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    frame = type(spark.range(0))
+    map_in_arrow = frame.mapInArrow
+
+    def watched(rows, task, schema):
+        def run(batches):
+            batches = iter(batches)
+            for result in task(batches):
+                if next(batches, None) is not None:
+                    raise RuntimeError("A result was sent before all input was read.")
+                yield result
+
+        return map_in_arrow(rows, run, schema)
+
+    monkeypatch.setattr(frame, "mapInArrow", watched)
+
+
 @pytest.fixture(scope="session")
 def tokenizer():
     return bpe.load_tokenizer(word_tokenizer_path())

@@ -27,6 +27,19 @@ def test_ids_and_decoded_texts_equal_those_of_whole_text_encoding(docs, tokenize
     assert_rows(bpe.decode(bpe.encode(docs(rows), tokenizer, block_bytes=100_000), tokenizer), expected)
 
 
+def test_encoding_tasks_read_all_input_before_they_answer(docs, tokenizer, one_way_tasks):
+    rows = [(seed, prose(seed, 50)) for seed in range(24)]
+    encoded = bpe.encode(docs(rows), tokenizer, block_bytes=1000).select("doc_id", "ids")
+    assert_rows(encoded, [(doc_id, tokenizer.encode(text, add_special_tokens=False).ids) for doc_id, text in rows])
+
+
+def test_bytes_that_are_not_utf8_are_encoded_as_replacement_characters(table, tokenizer):
+    # The damage to this text is made up for the test.
+    damaged = b"caf\xe9 au \xff\xfe lait \xe5\xb1"
+    encoded = bpe.encode(table([(1, damaged)], doc_id=pa.int64(), text=pa.binary()), tokenizer)
+    assert_rows(encoded.select("ids"), [(tokenizer.encode(damaged.decode(errors="replace")).ids,)])
+
+
 def test_words_encoded_together_keep_their_own_ids(table, tokenizer):
     odd = ["\0", "a\0", "\0\0b", "\u3000", "\u0301", "<|endoftext|", ">", "<|endoftext|>", "it", "'s", "ΟΔΟΣ", "Σ"]
     words = [*odd, *(f"word{number}" for number in range(600))]

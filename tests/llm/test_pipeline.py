@@ -38,6 +38,14 @@ def test_each_stage_takes_odd_rows_and_keeps_the_columns(spark, documents, name,
     assert name == "bpe_tokens" or result.dtypes == table.dtypes
 
 
+def test_tokenising_never_sends_results_past_unread_input(spark, documents, tokenizer, one_way_tasks, setting):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+    text = f"{prose(0, 50)} " * 400
+    ids = tokenizer.encode(text).ids
+    tokens = corpus_pipeline.tokenise(spark, documents([(number, text) for number in range(150)]), "unused")
+    assert rows_of(tokens.groupBy("decoded", "n_tokens").count()) == [(tokenizer.decode(ids), len(ids), 150)]
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, documents, tmp_path):
     documents([]).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

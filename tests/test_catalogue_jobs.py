@@ -27,6 +27,20 @@ def test_a_crawler_confirms_matches_without_being_paired_up(spark, tmp_path):
     assert work["shuffled"] < 10_000
 
 
+def test_a_pair_of_products_is_shuffled_once_for_both_directions(spark, tmp_path, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    # Sessions are the lines of a grid whose side is prime, so two products lie on one of them at most.
+    side, slopes = 31, 6
+    points = [(x, y, slope) for x in range(side) for y in range(side) for slope in range(slopes)]
+    views = "".join(f"view,{slope}/{(y - slope * x) % side},{x}:{y}\n" for x, y, slope in points)
+    (tmp_path / "a.csv").write_text(f"event_type,user_session,product_id\n{views}view,again,0:0\nview,again,1:1\n")
+    sink = FolderSink(spark, tmp_path / "out")
+    with measured_work(spark) as work:
+        jobs.publish_also_viewed(spark, f"{tmp_path}/a.csv", sink)
+    assert_rows(sink.read(jobs.ALSO_VIEWED_TABLE), [("0:0", 1, "1:1", 2, 2 / 7), ("1:1", 1, "0:0", 2, 2 / 7)])
+    assert work["shuffled"] < len(points) * (side - 1)
+
+
 def test_a_day_without_sales_can_be_unusual_and_a_second_run_replaces_the_rows(spark, tmp_path):
     def publish(sales):
         lines = "".join(f"{brand}\t2024-01-{day:02}\t{units}\n" for brand, day, units in sales)

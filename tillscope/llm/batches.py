@@ -1,5 +1,7 @@
 """Regroup the Arrow batches of a task, which Spark cuts by row count, into the units that an operator works on."""
 
+import tempfile
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import wraps
 
@@ -11,6 +13,8 @@ from tillscope.llm.arrays import offsets_of, run_offsets
 
 Batches = Iterable[pa.RecordBatch]
 
+_SPOOL_MEMORY_BYTES = 16 << 20
+
 
 def by_size(batches: Batches, limit: int) -> Iterator[pa.RecordBatch]:
     """Non-empty batches of about ``limit`` bytes. Rows are never cut, so each may be one row longer."""
@@ -52,6 +56,37 @@ def group_offsets(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     return run_offsets(*(batch[key].fill_null(0).to_numpy() for key in keys), *nulls)
 
 
+def spooled(batches: Batches, limit: int = _SPOOL_MEMORY_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same batches, once the last one has come. Those after the first ``limit`` bytes wait in a temporary file."""
+    held, written = deque(), []
+    with tempfile.TemporaryFile() as file:
+        for batch in batches:
+            if limit > 0:
+                held.append(batch)
+                limit -= batch.get_total_buffer_size()
+            else:
+                written.append((file.write(batch.serialize()), batch.schema))
+        while held:
+            yield held.popleft()
+        file.seek(0)
+        for size, schema in written:
+            yield pa.ipc.read_record_batch(pa.py_buffer(file.read(size)), schema)
+
+
+def reads_first(task: Callable[..., Batches]) -> Callable[..., Batches]:
+    """Decorate a generator with large results, so that it takes all its input before it returns any of them.
+
+    Input and results share one socket. A worker that sends megabytes while its unread input fills that socket
+    can stall for good. Where the input is the smaller of the two, pass it through :func:`spooled` instead.
+    """
+
+    @wraps(task)
+    def run(*arguments) -> Batches:
+        return spooled(task(*arguments))
+
+    return run
+
+
 def release_memory() -> None:
     """Hand freed memory back to the system: Arrow's own, and that of the C allocator, which numpy uses."""
     for pool in (pa.default_memory_pool(), pa.system_memory_pool()):

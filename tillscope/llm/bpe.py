@@ -4,22 +4,21 @@ A corpus has far fewer distinct words than words. Spark splits the texts, each d
 and its ids are joined back to every position where it stands.
 """
 
+import json
 import os
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 from tokenizers import AddedToken, Tokenizer
 from tokenizers.models import BPE
 
-from tillscope.llm.arrays import binary_array, lengths_of, list_array, offsets_of, slices_of
-from tillscope.llm.batches import Batches, by_group, releases_memory
-from tillscope.llm.corpus import MEGABYTE, Workspace, text_bytes, texts_of, words_of
+from tillscope.llm.arrays import binary_array, list_array, offsets_of, slices_of, split_words
+from tillscope.llm.batches import Batches, reads_first, releases_memory
+from tillscope.llm.corpus import MEGABYTE, Workspace, let, text_bytes, texts_of
 from tillscope.llm.word_blocks import WordBlocks, read_blocks
 from tillscope.sources.scratch import shared_root
 
@@ -66,8 +65,8 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, block_bytes: int = 32 * MEGABY
     """
     spark = docs.sparkSession
     with Workspace(spark) as workspace:
-        words = texts_of(docs).select("doc_id", words_of(F.col("text")).alias("words"))
-        blocks = WordBlocks(words, shared_root(spark), text_bytes(docs), block_bytes)
+        texts = texts_of(docs).select("doc_id", F.make_valid_utf8("text").alias("words"))
+        blocks = WordBlocks(texts, shared_root(spark), text_bytes(docs), block_bytes, split_words)
         table = workspace.store(encode_words(blocks.word_counts(), tokenizer))
         joined = blocks.join(table.withColumnRenamed("ids", "values"))
     return joined.mapInArrow(_ids_by_position, "doc_id long, ids array<int>, id_bytes binary")
@@ -79,25 +78,23 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     Ids that are null or unknown are skipped, and a null or empty array gives an empty text. Every row and
     column is kept, except that an existing ``decoded`` column is replaced.
     """
-    vocabulary = tokenizer.get_vocab(with_added_tokens=True)
-    pieces = pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)})
-    pieces = encoded.sparkSession.createDataFrame(pieces)
-
-    # Each distinct id of a row is joined once. A broadcast join keeps a row's ids together, so their pieces are
-    # gathered and put in place without a shuffle. The row itself rides along with its first id; the other ids get
-    # an empty list, because Spark is very slow to send null lists.
-    rows = encoded.drop("decoded").select(F.struct("*").alias("row"))
-    opens_row = F.coalesce("position", F.lit(0)) == 0
-    tokens = (
-        rows.select("row", F.posexplode_outer(F.array_distinct("row.ids")).alias("position", "id"))
-        .join(F.broadcast(pieces), "id", "left")
-        .select(F.when(opens_row, F.array("row")).otherwise(F.array()).alias("row"), "id", "piece")
-    )
-    schema = StructType([rows.schema["row"]]).add("decoded", "string").toNullable()
-    return tokens.mapInArrow(_place_pieces, schema).select("row.*", "decoded")
+
+    def text_of(pieces: Column) -> Column:
+        return F.array_join(F.transform("ids", lambda token: F.get(pieces, token)), " ")
+
+    return encoded.drop("decoded").withColumn("decoded", F.coalesce(let(_pieces(tokenizer), text_of), F.lit("")))
+
+
+def _pieces(tokenizer: Tokenizer) -> Column:
+    """The table of pieces, as an array by id. Spark broadcasts it with the plan, so no id needs a row of its own."""
+    by_id = {token: piece for piece, token in tokenizer.get_vocab(with_added_tokens=True).items()}
+    pieces = [by_id.get(token) for token in range(max(by_id, default=0) + 1)]
+    # A list would reach the JVM one element at a time.
+    return F.from_json(F.lit(json.dumps(pieces)), "array<string>")
 
 
 @releases_memory
+@reads_first
 def _encode_words(definition: Broadcast, batches: Batches) -> Batches:
     """A call to the tokenizer costs more than a word does, so words go in together, each closed by an added token.
 
@@ -134,21 +131,3 @@ def _ids_by_position(batches: Batches) -> Batches:
                     "id_bytes": binary_array(word_ids.values.to_numpy().astype("<u4"), id_offsets),
                 }
             )
-
-
-def _number_rows(batches: Batches) -> Batches:
-    number = 0
-    for batch in batches:
-        numbers = number + np.cumsum(lengths_of(batch["row"]))
-        number = numbers[-1]
-        yield batch.append_column("number", pa.array(numbers))
-
-
-@releases_memory
-def _place_pieces(batches: Batches) -> Batches:
-    for batch in by_group(_number_rows(batches), ["number"], 4 * MEGABYTE):
-        rows = batch["row"].flatten()
-        ids = rows.field("ids")
-        pieces = batch["piece"].cast(pa.string()).take(pc.index_in(ids.flatten(), batch["id"]))
-        offsets = offsets_of(pieces.is_valid().to_numpy(zero_copy_only=False))[offsets_of(lengths_of(ids))]
-        yield pa.record_batch({"row": rows, "decoded": pc.binary_join(list_array(pieces.drop_null(), offsets), " ")})

@@ -28,7 +28,7 @@ from tillscope.llm.arrays import (
     slices_of,
     unpack_integers,
 )
-from tillscope.llm.batches import Batches, by_size, release_memory, releases_memory
+from tillscope.llm.batches import Batches, by_size, reads_first, release_memory, releases_memory, spooled
 from tillscope.llm.corpus import MEGABYTE, shard_count
 from tillscope.sources.files import OwnFolder
 
@@ -108,7 +108,7 @@ class WordBlocks:
 
 def read_blocks(batches: Batches, value_type: type = np.int64) -> Iterator[tuple[pa.RecordBatch, Block]]:
     """Inside a task, each row of :meth:`WordBlocks.join` with its block, whose values must fit ``value_type``."""
-    rows = (batch.slice(index, 1) for batch in batches for index in range(batch.num_rows))
+    rows = (batch.slice(index, 1) for batch in spooled(batches) for index in range(batch.num_rows))
     return ((row, _read_block(row, value_type)) for row in rows)
 
 
@@ -147,6 +147,7 @@ def _joined(words: pa.Array, offsets: np.ndarray) -> pa.Array:
 
 
 @releases_memory
+@reads_first
 def _pack_blocks(split: Callable | None, block_bytes: int, shards: int, batches: Batches) -> Batches:
     for parts in map(partial(_pack_block, split, shards), by_size(batches, block_bytes)):
         release_memory()
@@ -195,12 +196,14 @@ def _packed_values(values: pa.ListArray, offsets: np.ndarray) -> dict[str, pa.Ar
     return {"sizes": compress(pack_integers(sizes, offsets)), "values": compress(flat, _DICTIONARY_COMPRESSION)}
 
 
+@reads_first
 def _compress_words(batches: Batches) -> Batches:
     for batch in batches:
         yield batch.drop_columns("words").append_column("words", compress(batch["words"], _DICTIONARY_COMPRESSION))
 
 
 @releases_memory
+@reads_first
 def _pack_table(shards: int, batches: Batches) -> Batches:
     for batch in by_size(batches, 8 * MEGABYTE):
         shard_of = _shards_of(batch["word"], shards)
@@ -217,6 +220,7 @@ def _pack_table(shards: int, batches: Batches) -> Batches:
 
 
 @releases_memory
+@reads_first
 def _join_shard(batches: Batches) -> Batches:
     """A hash join. The shard's part of the table comes first and is held; the dictionaries stream past it."""
     words = pa.array([], pa.binary())

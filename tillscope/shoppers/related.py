@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.operators.joins import find_hot_keys, salted_join, with_group_totals
+from tillscope.operators.joins import find_hot_keys, salted_join
 from tillscope.operators.ranking import top_k_per_group
 from tillscope.sources.scratch import Scratch
 
 _PRODUCTS_PER_CHUNK = 64
+_PAIRS_PER_TASK = 4_000_000
 
 
 def also_viewed(actions: DataFrame, scratch: Scratch, k: int = 10) -> DataFrame:
@@ -16,44 +17,78 @@ def also_viewed(actions: DataFrame, scratch: Scratch, k: int = 10) -> DataFrame:
     ``similarity`` is ``shared_sessions`` over the geometric mean of the two products' sessions. Counts are exact,
     and ties go to the smaller id. The result can be used until ``scratch`` is closed.
 
-    A match must show in some session other than the product's longest, so that one proposes nothing and only
-    confirms. A crawler that views the whole catalogue thus costs a row per view. Other long sessions are met in
-    chunks, by many tasks.
+    A match must show in some session other than the product's longest, so if that one outweighs all its others,
+    it proposes nothing and only confirms. A crawler that views the whole catalogue thus costs a row per view, and
+    at most doubles a product's pairs. Other long sessions are met in chunks, by many tasks.
     """
-    views, size = scratch.store_and_count(
-        actions.where("is_view").select("user_session", "product_id").dropna().distinct()
+    views, products = _numbered_views(actions, scratch)
+    one_way = F.struct("product", "other")
+    other_way = F.struct(F.col("other").alias("product"), F.col("product").alias("other"))
+    others = products.selectExpr("product AS other", "product_id AS other_product_id", "sessions AS other_sessions")
+    pairs = _matches(views, scratch).select(F.inline(F.array(one_way, other_way)), "shared_sessions")
+
+    shared = F.col("shared_sessions").cast("double")
+    # One division of whole numbers, so that equal similarities come out equal; their square roots might not.
+    closest_first = [F.desc(shared * shared / F.col("other_sessions")), F.asc("other_product_id")]
+    similarity = shared / F.sqrt(F.col("sessions").cast("double") * F.col("other_sessions"))
+    closest = top_k_per_group(pairs.join(others, "other"), ["product"], k, closest_first, "similarity_rank")
+    return closest.join(products, "product").select(
+        "product_id", "similarity_rank", "other_product_id", "shared_sessions", similarity.alias("similarity")
     )
-    views = scratch.store(with_group_totals(views, ["user_session"], {"length": F.count("*")}, size))
-    of_product = {"sessions": F.count("*"), "longest": F.max(F.struct("length", "user_session"))["user_session"]}
+
+
+def _numbered_views(actions: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The distinct views that can be part of a match, and their products.
+
+    Pairs far outnumber views, so a ``session`` and a ``product`` are numbers, which shuffle more cheaply than ids.
+    A product's ``longest`` session is null unless it is to confirm only.
+    """
     views, size = scratch.store_and_count(
-        with_group_totals(views, ["product_id"], of_product, size).where("sessions > 1 AND length > 1")
+        actions.where("is_view").select("user_session", "product_id").dropna().distinct()
     )
+    sessions = views.groupBy("user_session").agg(F.count("*").alias("length"))
+    sessions = scratch.store(sessions.withColumn("session", F.monotonically_increasing_id()))
+    views = scratch.store(_look_up(views, sessions, ["user_session"], size).drop("user_session"))
+
+    outweighs = F.max("length") > F.greatest(F.sum("length") - F.max("length"), F.lit(_PRODUCTS_PER_CHUNK))
+    longest = F.when(outweighs, F.max_by("session", "length"))
+    products = views.groupBy("product_id").agg(F.count("*").alias("sessions"), longest.alias("longest"))
+    products = scratch.store(products.where("sessions > 1").withColumn("product", F.monotonically_increasing_id()))
+    views = _look_up(views.where("length > 1"), products, ["product_id"], size)
+    return views.select("session", "length", "product", "longest"), products
+
+
+def _matches(views: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each ``product`` and ``other`` with two ``shared_sessions`` or more, in one direction only."""
+    proposes = ~F.col("session").eqNullSafe(F.col("longest"))
+    views, pair_count = scratch.store_and_measure(views, F.sum(F.when(proposes, F.col("length"))))
+    # Spark would size the tasks by their views, and the counts of their pairs would not fit in memory.
+    tasks = max(views.sparkSession.sparkContext.defaultParallelism, (pair_count or 0) // _PAIRS_PER_TASK)
 
     chunks = F.ceil(F.col("length") / _PRODUCTS_PER_CHUNK)
-    others = views.select(
-        "user_session",
-        F.pmod(F.xxhash64("product_id"), chunks).alias("chunk"),
-        F.col("product_id").alias("other_product_id"),
-        F.col("sessions").alias("other_sessions"),
-    )
-    proposed, size = scratch.store_and_count(
-        views.where("user_session != longest")
+    chunk = F.pmod(F.xxhash64("product"), chunks)
+    others = views.select("session", chunk.alias("chunk"), F.col("product").alias("other"))
+    proposed, size = scratch.store_and_measure(
+        views.where(proposes)
         .withColumn("chunk", F.explode(F.sequence(F.lit(0), chunks - 1)))
-        .repartition("user_session", "chunk")
-        .join(others, ["user_session", "chunk"])
-        .where("product_id != other_product_id")
-        .groupBy("product_id", "sessions", "longest", "other_product_id", "other_sessions")
+        .repartition(tasks, "session", "chunk")
+        .join(others.repartition(tasks, "session", "chunk").hint("merge"), ["session", "chunk"])
+        .where("product < other")
+        .groupBy("product", "longest", "other")
         .count()
+        .where("count > 1 OR longest IS NOT NULL"),
+        F.count("longest"),
     )
 
-    in_longest = ["longest", "other_product_id"]
-    confirmations = others.select(F.col("user_session").alias("longest"), "other_product_id", F.lit(1).alias("also"))
-    pairs = salted_join(proposed, confirmations, in_longest, find_hot_keys(proposed, in_longest, size), "left")
-    shared = F.col("shared_sessions").cast("double")
-    pairs = pairs.withColumn("shared_sessions", F.expr("count + coalesce(also, 0)")).where(shared >= 2)
-    # One division of whole numbers, so that equal similarities come out equal; their square roots might not.
-    closest_first = [F.desc(shared * shared / F.col("other_sessions")), F.asc("other_product_id")]
-    similarity = shared / F.sqrt(F.col("sessions").cast("double") * F.col("other_sessions"))
-    return top_k_per_group(pairs, ["product_id"], k, closest_first, "similarity_rank").select(
-        "product_id", "similarity_rank", "other_product_id", "shared_sessions", similarity.alias("similarity")
+    confirmations = others.select(F.col("session").alias("longest"), "other", F.lit(1).alias("also"))
+    confirmed = _look_up(proposed.where("longest IS NOT NULL"), confirmations, ["longest", "other"], size, "left")
+    return (
+        proposed.where("longest IS NULL")
+        .unionByName(confirmed, allowMissingColumns=True)
+        .selectExpr("product", "other", "count + coalesce(also, 0) AS shared_sessions")
+        .where("shared_sessions >= 2")
     )
+
+
+def _look_up(rows: DataFrame, lookup: DataFrame, keys: list[str], size: int, how: str = "inner") -> DataFrame:
+    return salted_join(rows, lookup, keys, find_hot_keys(rows, keys, size), how)
