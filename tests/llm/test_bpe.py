@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.texts import ODD_DOCS, prose
-from tests.support import assert_rows
+from tests.support import assert_rows, measured_work
 from tillscope.llm import bpe
 
 TRICKY = [
@@ -33,6 +33,14 @@ def test_encoding_tasks_read_all_input_before_they_answer(docs, tokenizer, one_w
     assert_rows(encoded, [(doc_id, tokenizer.encode(text, add_special_tokens=False).ids) for doc_id, text in rows])
 
 
+def test_distinct_words_are_found_without_shuffling_a_row_for_each(spark, docs, tokenizer):
+    rows = [(doc_id, " ".join(f"w{doc_id * 500 + number}" for number in range(1000))) for doc_id in range(10)]
+    with measured_work(spark) as work:
+        encoded = bpe.encode(docs(rows), tokenizer, block_bytes=10_000).select("doc_id", "ids").collect()
+    assert_rows(encoded, [(doc_id, tokenizer.encode(text, add_special_tokens=False).ids) for doc_id, text in rows])
+    assert work["shuffled"] < 500
+
+
 def test_bytes_that_are_not_utf8_are_encoded_as_replacement_characters(table, tokenizer):
     # The damage to this text is made up for the test.
     damaged = b"caf\xe9 au \xff\xfe lait \xe5\xb1"

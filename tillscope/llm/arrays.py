@@ -165,7 +165,7 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
 
 def split_words(texts: pa.Array) -> pa.ListArray:
     """The words of each text: the runs of characters between ASCII white space."""
-    pieces = pc.ascii_split_whitespace(texts)
-    words = pieces.flatten()
-    is_word = pc.binary_length(words).to_numpy() > 0
-    return list_array(words.filter(is_word), offsets_of(is_word)[pieces.offsets.to_numpy()])
+    # Arrow finds an empty word at a blank end and in an empty text, but none in a null text.
+    trimmed = pc.ascii_trim_whitespace(texts)
+    words = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
+    return list_array(words.flatten(), words.offsets.to_numpy())

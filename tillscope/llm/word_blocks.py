@@ -74,10 +74,14 @@ class WordBlocks:
         parts.write.partitionBy("part").parquet(self._folder.path)
 
     def word_counts(self) -> DataFrame:
-        """Each distinct ``word`` with its ``count``."""
+        """Each distinct ``word`` with its ``count``, in one partition per shard.
+
+        A word lies in one shard only, so the dictionaries travel packed, and the tasks do not grow with the corpus.
+        """
         entries = F.arrays_zip(F.split("words", " ").alias("word"), F.col("counts").alias("count"))
-        dictionaries = self._read("dictionary", _DICTIONARY)
-        return dictionaries.select(F.inline(entries)).groupBy("word").agg(F.sum("count").alias("count"))
+        dictionaries = self._read("dictionary", _DICTIONARY).repartitionById(self._shards, "shard")
+        words = dictionaries.select("shard", F.inline(entries))
+        return words.groupBy("shard", "word").agg(F.sum("count").alias("count")).drop("shard")
 
     def join(self, table: DataFrame) -> DataFrame:
         """Join with a table of distinct ``word`` and integer array ``values``, and drop the dictionaries.
