@@ -68,9 +68,14 @@ def measured_work(spark: SparkSession) -> Iterator[Counter]:
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
-    jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(group))
-    for stage in {stage for job in jobs for stage in job.stageIds}:
-        metrics = context._jsc.sc().statusStore().lastStageAttempt(stage)
+    tracker, store, stages = context.statusTracker(), context._jsc.sc().statusStore(), {}
+    for job in map(tracker.getJobInfo, tracker.getJobIdsForGroup(group)):
+        # A long session forgets skipped stages early. They did no work, but every stage that ran must be counted.
+        known = {stage: store.lastStageAttempt(stage) for stage in job.stageIds if tracker.getStageInfo(stage)}
+        completed = sum(metrics.status().name() == "COMPLETE" for metrics in known.values())
+        assert completed >= store.job(job.jobId).numCompletedStages()
+        stages |= known
+    for metrics in stages.values():
         work.update(read=metrics.inputRecords(), shuffled=metrics.shuffleWriteRecords())
 
 
