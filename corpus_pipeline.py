@@ -39,8 +39,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``doc_id``, BPE ``ids``, the text ``decoded`` from them, and ``n_tokens``; a null text has none."""
     tokenizer = bpe.load_tokenizer(word_tokenizer_path())
-    encoded = bpe.encode(docs, tokenizer).select("doc_id", "ids")
-    return bpe.decode(encoded, tokenizer).withColumn("n_tokens", F.size("ids").cast("long"))
+    tokens = bpe.decode(bpe.encode(docs, tokenizer), tokenizer)
+    return tokens.select("doc_id", "ids", "decoded", F.size("ids").cast("long").alias("n_tokens"))
 
 
 STAGES = [

@@ -3,6 +3,9 @@ import struct
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from tests.llm.texts import ODD_DOCS, prose
 from tests.support import assert_rows, measured_work
@@ -41,6 +44,18 @@ def test_distinct_words_are_found_without_shuffling_a_row_for_each(spark, docs,
     assert work["shuffled"] < 500
 
 
+def test_every_block_is_unpacked_by_a_task_of_its_own(docs, tokenizer):
+    encoded = bpe.encode(docs([(seed, prose(seed, 300)) for seed in range(12)]), tokenizer, block_bytes=600)
+    assert sorted(row[0] for row in encoded.select(F.spark_partition_id()).collect()) == list(range(12))
+
+
+def test_ids_are_decoded_by_the_given_tokenizer_also_after_a_selection(docs, tokenizer):
+    encoded = bpe.encode(docs([*enumerate(TRICKY), *ODD_DOCS]), tokenizer)
+    assert_rows(bpe.decode(encoded.select("*"), tokenizer), bpe.decode(encoded, tokenizer))
+    other = Tokenizer(BPE({"end": tokenizer.token_to_id("<|endoftext|>")}, []))
+    assert {row.decoded for row in bpe.decode(encoded, other).collect()} == {"", "end"}
+
+
 def test_bytes_that_are_not_utf8_are_encoded_as_replacement_characters(table, tokenizer):
     # The damage to this text is made up for the test.
     damaged = b"caf\xe9 au \xff\xfe lait \xe5\xb1"

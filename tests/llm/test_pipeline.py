@@ -46,6 +46,12 @@ def test_tokenising_never_sends_results_past_unread_input(spark, documents, toke
     assert rows_of(tokens.groupBy("decoded", "n_tokens").count()) == [(tokenizer.decode(ids), len(ids), 150)]
 
 
+def test_tokens_are_decoded_in_batches_by_the_task_that_makes_them(spark, documents, capsys):
+    corpus_pipeline.tokenise(spark, documents([(1, prose(0, 50))]), "unused").explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("MapInArrow"), plan.count("lambdafunction")) == (1, 0)
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, documents, tmp_path):
     documents([]).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

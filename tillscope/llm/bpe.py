@@ -7,9 +7,11 @@ and its ids are joined back to every position where it stands.
 import json
 import os
 from functools import partial
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +30,10 @@ _WORDS_PER_CALL = 128
 # No word holds a space, and the null characters hide it from special tokens that swallow the spaces beside them.
 _WORD_END = "\0 \0"
 _SPACING_PROBE = " One two,\tthree\n\n4  é\r\n"
+_ENCODED = "doc_id long, ids array<int>, id_bytes binary"
+
+# For each result of ``encode`` that is still in use, the blocks that it reads and the tokenizer behind its ids.
+_origins: WeakKeyDictionary[DataFrame, tuple[DataFrame, Tokenizer]] = WeakKeyDictionary()
 
 
 def load_tokenizer(path: str) -> Tokenizer:
@@ -69,7 +75,9 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, block_bytes: int = 32 * MEGABY
         blocks = WordBlocks(texts, shared_root(spark), text_bytes(docs), block_bytes, split_words)
         table = workspace.store(encode_words(blocks.word_counts(), tokenizer))
         joined = blocks.join(table.withColumnRenamed("ids", "values"))
-    return joined.mapInArrow(_ids_by_position, "doc_id long, ids array<int>, id_bytes binary")
+    encoded = joined.mapInArrow(_ids_by_position, _ENCODED)
+    _origins[encoded] = joined, tokenizer
+    return encoded
 
 
 def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -77,20 +85,28 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     Ids that are null or unknown are skipped, and a null or empty array gives an empty text. Every row and
     column is kept, except that an existing ``decoded`` column is replaced.
+
+    Pass the result of :func:`encode` as it is, and select columns afterwards. Its ids are then decoded a batch at
+    a time by the tasks that make them, which is much faster than Spark's lookup of one id at a time.
     """
+    table = _pieces(tokenizer)
+    blocks, encoder = _origins.get(encoded, (None, None))
+    if encoder is tokenizer:
+        shared = encoded.sparkSession.sparkContext.broadcast(pa.array(table, pa.string()))
+        return blocks.mapInArrow(partial(_decode_blocks, shared), f"{_ENCODED}, decoded string not null")
 
     def text_of(pieces: Column) -> Column:
         return F.array_join(F.transform("ids", lambda token: F.get(pieces, token)), " ")
 
-    return encoded.drop("decoded").withColumn("decoded", F.coalesce(let(_pieces(tokenizer), text_of), F.lit("")))
+    # A list would reach the JVM one element at a time.
+    array = F.from_json(F.lit(json.dumps(table)), "array<string>")
+    return encoded.drop("decoded").withColumn("decoded", F.coalesce(let(array, text_of), F.lit("")))
 
 
-def _pieces(tokenizer: Tokenizer) -> Column:
-    """The table of pieces, as an array by id. Spark broadcasts it with the plan, so no id needs a row of its own."""
+def _pieces(tokenizer: Tokenizer) -> list[str | None]:
+    """The table of pieces, by id. Spark broadcasts it, so no id needs a row of its own."""
     by_id = {token: piece for piece, token in tokenizer.get_vocab(with_added_tokens=True).items()}
-    pieces = [by_id.get(token) for token in range(max(by_id, default=0) + 1)]
-    # A list would reach the JVM one element at a time.
-    return F.from_json(F.lit(json.dumps(pieces)), "array<string>")
+    return [by_id.get(token) for token in range(max(by_id, default=0) + 1)]
 
 
 @releases_memory
@@ -131,3 +147,9 @@ def _ids_by_position(batches: Batches) -> Batches:
                     "id_bytes": binary_array(word_ids.values.to_numpy().astype("<u4"), id_offsets),
                 }
             )
+
+
+def _decode_blocks(pieces: Broadcast, batches: Batches) -> Batches:
+    for batch in _ids_by_position(batches):
+        texts = list_array(pieces.value.take(batch["ids"].values), batch["ids"].offsets.to_numpy())
+        yield batch.append_column("decoded", pc.binary_join(texts, " "))

@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.llm.arrays import (
@@ -99,9 +99,10 @@ class WordBlocks:
             .write.parquet(f"{self._folder.path}/part=replies")
         )
         self._folder.remove("part=dictionary")
-        replies = self._read("replies", "shard int, sizes binary, values binary")
+        texts, replies = self._read("texts", _TEXTS), self._read("replies", "shard int, sizes binary, values binary")
+        texts, replies = _one_block_per_task(texts, replies)
         gathered = F.sort_array(F.collect_list(F.struct("shard", "sizes", "values"))).alias("replies")
-        return self._read("texts", _TEXTS).join(replies.groupBy("block").agg(gathered), "block", "left")
+        return texts.join(replies.groupBy("task").agg(gathered).hint("merge"), "task", "left").drop("task")
 
     def _read(self, part: str, columns: str) -> DataFrame:
         schema = f"block long, {columns}"
@@ -110,6 +111,16 @@ class WordBlocks:
         return self._spark.read.schema(schema).parquet(f"{self._folder.path}/part={part}")
 
 
+def _one_block_per_task(texts: DataFrame, replies: DataFrame) -> list[DataFrame]:
+    """Both tables, dealt by a ``task`` number that each block has to itself.
+
+    A packed block is small for the work it holds. Dealt by hash and merged by size, many would land in one task.
+    """
+    numbers = texts.select("block", F.row_number().over(Window.orderBy("block")).alias("task"))
+    tasks = max(1, texts.count())
+    return [rows.join(F.broadcast(numbers), "block").repartitionById(tasks, "task") for rows in (texts, replies)]
+
+
 def read_blocks(batches: Batches, value_type: type = np.int64) -> Iterator[tuple[pa.RecordBatch, Block]]:
     """Inside a task, each row of :meth:`WordBlocks.join` with its block, whose values must fit ``value_type``."""
     rows = (batch.slice(index, 1) for batch in spooled(batches) for index in range(batch.num_rows))
